@@ -47,7 +47,7 @@ def parse_iso_date(c: Column | str) -> Column:
     """Parse ``yyyy-MM-dd`` text to a date; any other text or layout is NULL."""
     c = _col(c)
     return F.when(c.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"),
-                  F.try_to_date(c, F.lit("yyyy-MM-dd")))
+                  F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def age_years(dob: Column | str, as_of: dt.date | str | Column | None = None) -> Column:

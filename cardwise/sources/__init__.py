@@ -24,10 +24,10 @@ from cardwise.sources.tables import (
     write_table_append,
     write_table_overwrite,
 )
-from cardwise.sources.targets import CatalogTarget, JdbcTarget, LoadTarget
+from cardwise.sources.targets import CatalogTarget, JdbcTarget, LoadTarget, PathTarget
 
 __all__ = [
-    "CatalogTarget", "JdbcConnection", "JdbcTarget", "LoadTarget",
+    "CatalogTarget", "JdbcConnection", "JdbcTarget", "LoadTarget", "PathTarget",
     "export_json_records", "file_inventory", "from_rows", "import_jdbc_to_files",
     "read_csv", "read_jdbc_query", "read_jdbc_table", "read_lines", "read_table",
     "table_exists", "write_csv", "write_jdbc_append", "write_jdbc_overwrite",

@@ -1,9 +1,10 @@
 """Load targets: one interface over catalog tables and JDBC tables.
 
 The load jobs (window loads, snapshot loads, incremental loads) only need
-to overwrite, append, read back and find a high-water mark. Both kinds of
-target offer that; the row count of a write is observed while the write
-runs, with no second pass over the data.
+to overwrite, append, read back and find a high-water mark. Every kind of
+target offers that. Rows written are counted on the target after the write
+(a footer read for Parquet, a ``count(*)`` in a database), never by
+recomputing the batch; appends assume a single writer.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
@@ -24,11 +25,6 @@ from cardwise.sources.jdbc import (
 )
 
 
-def _counted(df: DataFrame) -> tuple[DataFrame, Observation]:
-    obs = Observation()
-    return df.observe(obs, F.count(F.lit(1)).alias("rows")), obs
-
-
 class LoadTarget(ABC):
     """Where a load writes."""
 
@@ -48,17 +44,20 @@ class LoadTarget(ABC):
         """Greatest non-NULL value of ``col`` and its type; None when the
         target is missing, empty or holds only NULLs."""
 
+    def row_count(self) -> int:
+        """Rows held now; 0 for a missing target."""
+        return self.read().count() if self.exists() else 0
+
     def overwrite(self, df: DataFrame) -> int:
         """Replace the contents; return the number of rows written."""
-        counted, obs = _counted(df)
-        self._write(counted, "overwrite")
-        return int(obs.get.get("rows", 0))
+        self._write(df, "overwrite")
+        return self.row_count()
 
     def append(self, df: DataFrame) -> int:
         """Append rows; return the number written."""
-        counted, obs = _counted(df)
-        self._write(counted, "append")
-        return int(obs.get.get("rows", 0))
+        before = self.row_count()
+        self._write(df, "append")
+        return self.row_count() - before
 
 
 def _is_missing_table(exc: AnalysisException) -> bool:
@@ -123,6 +122,12 @@ class JdbcTarget(LoadTarget):
         return read_jdbc_table(self.spark, self.conn, self.table,
                                split_by=self.split_by, partitions=self.partitions)
 
+    def row_count(self) -> int:
+        if not self.exists():
+            return 0
+        return int(read_jdbc_query(self.spark, self.conn,
+                                   f"SELECT COUNT(*) AS n FROM {self.table}").first()[0])
+
     def _write(self, df: DataFrame, mode: str) -> None:
         if mode == "overwrite":
             write_jdbc_overwrite(df, self.conn, self.table)
@@ -138,3 +143,39 @@ class JdbcTarget(LoadTarget):
         if value is None:
             return None
         return value, row.schema[0].dataType
+
+
+class PathTarget(LoadTarget):
+    """A folder of files (Parquet by default) addressed by path."""
+
+    def __init__(self, spark: SparkSession, path: str, fmt: str = "parquet"):
+        self.spark = spark
+        self.path = path
+        self.fmt = fmt
+
+    def exists(self) -> bool:
+        try:
+            self.read().schema
+            return True
+        except AnalysisException as exc:
+            if _is_missing_table(exc):
+                return False
+            raise
+
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.fmt).load(self.path)
+
+    def _write(self, df: DataFrame, mode: str) -> None:
+        df.write.format(self.fmt).mode(mode).save(self.path)
+
+    def max_value(self, col: str):
+        try:
+            table = self.read()
+        except AnalysisException as exc:
+            if _is_missing_table(exc):
+                return None
+            raise
+        value = table.agg(F.max(col)).first()[0]
+        if value is None:
+            return None
+        return value, table.schema[col].dataType
