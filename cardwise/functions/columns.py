@@ -111,7 +111,7 @@ def parse_number(text: Column | str) -> Column:
         .when(lowered.startswith("-"), F.lit(float("-inf")))
         .otherwise(F.lit(float("inf")))
     )
-    plain = F.try_cast(F.regexp_replace(s, "_", ""), "double")
+    plain = F.regexp_replace(s, "_", "").try_cast("double")
     return (F.when(s.rlike(DECIMAL_NUMBER_PATTERN), plain)
             .when(s.rlike(SPECIAL_NUMBER_PATTERN), special))
 

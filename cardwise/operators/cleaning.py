@@ -108,7 +108,7 @@ def fill_mode(df: DataFrame, col: str, source: DataFrame | None = None) -> DataF
 def cast_column(df: DataFrame, col: str, data_type: str, strict: bool = False) -> DataFrame:
     """Change a column's type; bad values become NULL unless ``strict``."""
     c = F.col(col)
-    return df.withColumn(col, c.cast(data_type) if strict else F.try_cast(c, data_type))
+    return df.withColumn(col, c.cast(data_type) if strict else c.try_cast(data_type))
 
 
 def scale_by_max(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
