@@ -151,3 +151,31 @@ def union_all(*dfs: DataFrame) -> DataFrame:
 def union_distinct(*dfs: DataFrame) -> DataFrame:
     """SQL ``UNION``: distinct rows of the concatenation; NULL equals NULL."""
     return union_all(*dfs).distinct()
+
+
+def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool = True,
+                     max_blocks_per_key: int = 1024, min_width: int = 65536) -> DataFrame:
+    """Add ``position``: 1-based place in the order (``key``, then ``id_col``).
+
+    ``key`` sorts descending (or ascending) with NULL last; ``id_col`` breaks
+    ties ascending and must be unique. A global row number would put every
+    row in one task. Here rows are cut into blocks of (key, id range): each
+    block numbers its own rows in parallel, the block sizes (a small table,
+    at most ``max_blocks_per_key`` per key value, broadcast) are summed in
+    order to give each block its offset, and the two are added.
+    """
+    lo = df.agg(F.min(id_col)).scalar()
+    hi = df.agg(F.max(id_col)).scalar()
+    width = F.greatest(F.lit(min_width), F.ceil((hi - lo + 1) / F.lit(max_blocks_per_key)))
+    blocked = df.withColumn("_blk", F.floor((F.col(id_col) - lo) / width))
+    key_order = F.desc_nulls_last(key) if key_descending else F.asc_nulls_last(key)
+    within = Window.partitionBy(key, "_blk").orderBy(id_col)
+    blocked = blocked.withColumn("_in", F.row_number().over(within))
+    sizes = blocked.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(key_order, F.asc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(F.col(key).alias("_okey"), F.col("_blk").alias("_oblk"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = blocked.join(F.broadcast(offsets),
+                          F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_blk") == F.col("_oblk")))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
+                         (F.col("_off") + F.col("_in")).cast("long").alias("position"))
