@@ -16,7 +16,6 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType, LongType
-from pyspark.sql.window import Window
 
 from cardwise.functions.columns import (
     age_years,
@@ -172,30 +171,45 @@ def windowed_backfill(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIM
                       batch_col: str = "batch") -> LoadResult:
     """Load the whole source window by window, one append per batch.
 
-    Batch 1 is the initial window; each later batch is the next window
-    after the greatest time loaded so far, jumping over empty gaps, until no
-    row above it remains. Every row with a time is loaded exactly once. The
-    returned rows carry the number of the batch that loaded them.
+    Batch 1 is ``[start, start + first_days)``. Each later batch is
+    ``(hwm, hwm + days]`` after the greatest time loaded so far; when that
+    window is empty but later rows exist it becomes ``[t, t + days]`` with t
+    the first later time. Every row with a time is loaded exactly once.
+
+    Each batch costs one aggregate (its upper cursor and the next time
+    above it, from a scan that the cursor filter prunes) and one append.
+    The returned rows carry the number of the batch that loaded them.
     """
-    ends: list[object] = []
-    total = initial_window_load(source, target, ts, first_days).written
     dtype = source.schema[ts].dataType
+    col = F.col(ts)
+    start_value = _require_source(source, ts)
+    start = typed_literal(start_value, dtype)
+    window = (col >= start) & (col < _plus_days(start, first_days))
+    ends: list[object] = []
     while True:
-        cursor = target.max_value(ts)
-        if cursor is None:
+        stats = source.filter(window).agg(F.max(ts)).first()[0]
+        if stats is None:
             break
-        ends.append(cursor[0])
-        remaining = source.filter(F.col(ts) > typed_literal(*cursor)).agg(F.min(ts)).first()[0]
-        if remaining is None:
+        target._write(source.filter(window), "overwrite" if not ends else "append")
+        ends.append(stats)
+        hwm = typed_literal(stats, dtype)
+        following = source.filter(col > hwm).agg(
+            F.min(ts).alias("nxt"),
+            F.max(F.when(col <= _plus_days(hwm, days), col)).alias("within")).first()
+        if following["nxt"] is None:
             break
-        total += next_window_load(source, target, ts, days, skip_gaps=True).written
+        if following["within"] is not None:
+            window = (col > hwm) & (col <= _plus_days(hwm, days))
+        else:
+            t = typed_literal(following["nxt"], dtype)
+            window = (col >= t) & (col <= _plus_days(t, days))
     batch = None
     for number, end in enumerate(ends, start=1):
-        cond = F.col(ts) <= typed_literal(end, dtype)
+        cond = col <= typed_literal(end, dtype)
         batch = F.when(cond, F.lit(number)) if batch is None else batch.when(cond, F.lit(number))
-    loaded = target.read()
-    rows = loaded.withColumn(batch_col, (batch if batch is not None else F.lit(None)).cast("int"))
-    return LoadResult(rows, total)
+    rows = target.read().withColumn(
+        batch_col, (batch if batch is not None else F.lit(None)).cast("int"))
+    return LoadResult(rows, target.row_count())
 
 
 # ---------------------------------------------------------------- warehouse loads
@@ -275,14 +289,9 @@ def csv_to_database(spark: SparkSession, path: str, target: LoadTarget,
     return LoadResult(df, target.overwrite(df))
 
 
-def first_time_above(source: DataFrame, ts: str, after) -> object:
-    """Smallest ``ts`` above ``after`` (a scalar), or None."""
-    return source.filter(F.col(ts) > after).agg(F.min(ts)).first()[0]
-
-
 __all__ = [
     "LoadResult", "clean_customers", "clean_transactions", "csv_to_database",
     "full_load", "high_water_mark", "incremental_load", "initial_window_load",
     "latest_version", "next_window_load", "stamp_changes", "typed_literal",
-    "windowed_backfill", "Window",
+    "windowed_backfill",
 ]
