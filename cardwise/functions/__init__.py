@@ -2,6 +2,7 @@
 
 from cardwise.functions.columns import (
     add_days,
+    aggregate_literals,
     age_years,
     clean_category,
     event_date,
@@ -11,11 +12,12 @@ from cardwise.functions.columns import (
     parse_number,
     split_tokens,
     strip_whitespace,
+    typed_literal,
     uniform_int,
 )
 
 __all__ = [
-    "add_days", "age_years", "clean_category", "event_date", "full_name",
+    "add_days", "aggregate_literals", "age_years", "clean_category", "event_date", "full_name",
     "key_hash", "parse_iso_date", "parse_number", "split_tokens",
-    "strip_whitespace", "uniform_int",
+    "strip_whitespace", "typed_literal", "uniform_int",
 ]

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampNTZType
 
 # Unicode white space as Python's str.split() and str.strip() define it:
 # ASCII tab, line feed, vertical tab, form feed, carriage return, the file,
@@ -124,3 +125,22 @@ def key_hash(key: Column | str, seed: int = 42) -> Column:
 def uniform_int(key: Column | str, low: int, high: int, seed: int = 42) -> Column:
     """Integer in ``[low, high)`` drawn from the seeded hash of ``key``."""
     return (F.lit(low) + F.pmod(key_hash(key, seed), F.lit(high - low))).cast("int")
+
+
+def typed_literal(value: object, data_type: DataType) -> Column:
+    """A literal in ``data_type``; zone-free timestamps stay zone-free."""
+    if isinstance(data_type, TimestampNTZType) and isinstance(value, dt.datetime):
+        return F.lit(value.isoformat(sep=" ")).cast(TimestampNTZType())
+    return F.lit(value).cast(data_type)
+
+
+def aggregate_literals(df: DataFrame, **aggregates: Column) -> dict[str, Column]:
+    """Run one global aggregate and return each result as a typed literal.
+
+    Used for table-wide bounds that several expressions need: one job
+    computes them all (Parquet footers answer plain min/max/count), and as
+    literals they can be pushed into scans, unlike a subquery.
+    """
+    result = df.agg(*[c.alias(name) for name, c in aggregates.items()])
+    row = result.first()
+    return {name: typed_literal(row[name], result.schema[name].dataType) for name in aggregates}

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardwise.functions.columns import aggregate_literals
+
 
 def density_by_class(df: DataFrame, value: str, by: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``value`` per class, scaled by class share.
@@ -24,7 +26,7 @@ def density_by_class(df: DataFrame, value: str, by: str, points: int = 200) -> D
     values per grid point with no shuffle of the rows themselves.
     """
     rows = df.filter(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = aggregate_literals(rows, n=F.count(F.lit(1)))["n"]
     stats = (rows.groupBy(by)
              .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_sd"),
                   F.min("_v").alias("_min"), F.max("_v").alias("_max"))
@@ -82,8 +84,8 @@ def scatter_bins(df: DataFrame, x: str, y: str, by: str, bins: int = 50) -> Data
     """
     rows = df.filter(F.col(x).isNotNull() & F.col(y).isNotNull()).select(
         by, F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"))
-    xlo, xhi = rows.agg(F.min("_x")).scalar(), rows.agg(F.max("_x")).scalar()
-    ylo, yhi = rows.agg(F.min("_y")).scalar(), rows.agg(F.max("_y")).scalar()
+    b = aggregate_literals(rows, xlo=F.min("_x"), xhi=F.max("_x"), ylo=F.min("_y"), yhi=F.max("_y"))
+    xlo, xhi, ylo, yhi = b["xlo"], b["xhi"], b["ylo"], b["yhi"]
     return (rows.groupBy(by, _bin(F.col("_x"), xlo, xhi, bins).alias("x_bin"),
                          _bin(F.col("_y"), ylo, yhi, bins).alias("y_bin"))
             .agg(F.count(F.lit(1)).alias("count")))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType, TimestampNTZType, LongType
+from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
 
 from cardwise.functions.columns import (
     age_years,
@@ -23,6 +23,7 @@ from cardwise.functions.columns import (
     event_date,
     full_name,
     parse_iso_date,
+    typed_literal,
     uniform_int,
 )
 from cardwise.operators.cleaning import mode_value, require, uppercase_columns
@@ -32,13 +33,6 @@ from cardwise.sources.targets import LoadTarget
 EVENT_TIME = "trans_date_trans_time"
 
 
-def typed_literal(value: object, data_type: DataType) -> Column:
-    """A literal in ``data_type``; zone-free timestamps stay zone-free."""
-    if isinstance(data_type, TimestampNTZType) and isinstance(value, dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(TimestampNTZType())
-    return F.lit(value).cast(data_type)
-
-
 def _plus_days(value: Column, days: int) -> Column:
     return value + F.make_dt_interval(F.lit(days))
 

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from cardwise.functions.columns import aggregate_literals
+
 
 def _on(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> Column:
     return left[left_on] == right[right_on]
@@ -164,8 +166,8 @@ def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool
     at most ``max_blocks_per_key`` per key value, broadcast) are summed in
     order to give each block its offset, and the two are added.
     """
-    lo = df.agg(F.min(id_col)).scalar()
-    hi = df.agg(F.max(id_col)).scalar()
+    bounds = aggregate_literals(df, lo=F.min(id_col), hi=F.max(id_col))
+    lo, hi = bounds["lo"], bounds["hi"]
     width = F.greatest(F.lit(min_width), F.ceil((hi - lo + 1) / F.lit(max_blocks_per_key)))
     blocked = df.withColumn("_blk", F.floor((F.col(id_col) - lo) / width))
     key_order = F.desc_nulls_last(key) if key_descending else F.asc_nulls_last(key)

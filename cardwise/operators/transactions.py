@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from cardwise.functions.columns import clean_category, event_date
+from cardwise.functions.columns import aggregate_literals, clean_category, event_date
 from cardwise.operators.relational import top_k, top_k_distinct
 
 EVENT_TIME = "trans_date_trans_time"
@@ -111,8 +111,8 @@ def _prior_max_by_blocks(df: DataFrame, order_col: str, value: str, max_blocks:
     maxima (at most ``max_blocks`` rows, so broadcast is safe) are scanned in
     order, and the two are combined.
     """
-    lo = df.agg(F.min(order_col)).scalar()
-    hi = df.agg(F.max(order_col)).scalar()
+    bounds = aggregate_literals(df, lo=F.min(order_col), hi=F.max(order_col))
+    lo, hi = bounds["lo"], bounds["hi"]
     width = F.greatest(F.lit(min_width), F.ceil((hi - lo + 1) / F.lit(max_blocks)))
     blocked = df.withColumn("_blk", F.floor((F.col(order_col) - lo) / width))
     within = (Window.partitionBy("_blk").orderBy(order_col)
@@ -172,8 +172,9 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
         "_valid_to", F.lead(stamp).over(Window.partitionBy(key).orderBy(stamp)))
     ranged = dist.join(nxt, [key, stamp])
 
-    lo_b = txns.agg(F.min(F.floor(_day_number(F.col(ts)) / bucket_days))).scalar()
-    hi_b = txns.agg(F.max(F.floor(_day_number(F.col(ts)) / bucket_days))).scalar()
+    span = aggregate_literals(txns, lo=F.min(ts), hi=F.max(ts))
+    lo_b = F.floor(_day_number(span["lo"]) / bucket_days)
+    hi_b = F.floor(_day_number(span["hi"]) / bucket_days)
     start = F.greatest(F.floor(_day_number(F.col(stamp)) / bucket_days), lo_b)
     end = F.least(F.coalesce(F.floor(_day_number(F.col("_valid_to")) / bucket_days), hi_b), hi_b)
     spans = ranged.withColumn(

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
 from cardwise.operators import explore, loads, metrics, model
 from cardwise.plans.tables import load
 from cardwise.plans.warehouse import AS_OF, CLEAN_TRANSACTIONS_SQL
-from cardwise.session import scratch_database, scratch_path
+from cardwise.session import scratch_database, scratch_path, shared_root
 from cardwise.sources.targets import CatalogTarget
 
 CAP = 10_000
@@ -32,9 +32,14 @@ reb AS (SELECT * FROM c WHERE is_fraud = 1
 
 
 def rebalanced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned transactions, all frauds plus the first 10,000 others by id."""
+    """Cleaned transactions, all frauds plus the first 10,000 others by id.
+
+    The set feeds several aggregates (bounds, class statistics, the main
+    pass), so it is checkpointed to the shared folder once.
+    """
     clean = loads.clean_transactions(load(spark, data_dir, "card_txns"), as_of=AS_OF)
-    return model.cap_majority_class(clean, "is_fraud", "id", CAP)
+    shared_root(spark)
+    return model.cap_majority_class(clean, "is_fraud", "id", CAP).checkpoint()
 
 
 def cap_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +67,7 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = loads.clean_transactions(load(spark, data_dir, "card_txns"), as_of=AS_OF)
     complete = model.drop_incomplete(clean)
     rebalanced = model.cap_majority_class(complete, "is_fraud", "id", CAP)
-    scratch_path(spark, "prepared")
+    shared_root(spark)
     return rebalanced.checkpoint()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.functions.columns import clean_category
+from cardwise.functions.columns import aggregate_literals, clean_category
 from cardwise.operators import transactions as tx
 from cardwise.operators.cleaning import filter_time_range
 from cardwise.operators.relational import count_rows as count_rows_op
@@ -19,7 +19,7 @@ EVENT_TIME = "trans_date_trans_time"
 def first_100_days_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per cleaned category: rows, frauds and spend in the first 100 days."""
     txns = load(spark, data_dir, "card_txns")
-    start = txns.agg(F.min(EVENT_TIME)).scalar()
+    start = aggregate_literals(txns, start=F.min(EVENT_TIME))["start"]
     window = filter_time_range(txns, EVENT_TIME, start,
                                start + F.make_dt_interval(F.lit(100)), closed="left")
     return (window.groupBy(clean_category("category").alias("category"))
