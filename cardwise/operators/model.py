@@ -8,6 +8,7 @@ model scores any DataFrame with the feature columns.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,7 +16,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from cardwise.functions.columns import key_hash
 
@@ -128,3 +129,46 @@ def score_records(model: PipelineModel, records: DataFrame,
 def flagged_rows(scored: DataFrame, prediction: str = "is_fraud_predicted") -> DataFrame:
     """Rows predicted as fraud, all columns, no cap."""
     return scored.filter(F.col(prediction) == 1.0)
+
+
+@dataclass
+class FraudPipelineResult:
+    """What :func:`fraud_pipeline` produced."""
+
+    model: PipelineModel
+    scored: DataFrame
+    evaluation: DataFrame
+
+
+def fraud_pipeline(spark: SparkSession, clean: DataFrame, features: Sequence[str] = FEATURES,
+                   label: str = LABEL, key: str = "id", cap: int = 10_000, seed: int = 42,
+                   max_iter: int = 10, test_fraction: float = 0.2) -> FraudPipelineResult:
+    """Rebalance, split, fit, evaluate and score, end to end.
+
+    Rows with a NULL feature are left out, the majority class is capped,
+    and the rebalanced set is checkpointed (it feeds the split, the fit, the
+    evaluation and the scored table). The model is fitted on the training
+    split; ``evaluation`` is one row of test-split figures (``test_rows``,
+    confusion counts, precision, recall, F1 and ROC AUC of the fraud
+    probability); ``scored`` holds every rebalanced row with its prediction.
+    """
+    from cardwise.operators import metrics
+    from cardwise.session import shared_root
+
+    shared_root(spark)
+    prepared = cap_majority_class(drop_incomplete(clean, features), label, key, cap).checkpoint()
+    train, test = train_test_split(prepared, key, (1 - test_fraction, test_fraction), seed)
+    fitted = train_classifier(train, features, label, max_iter)
+    scored_test = fraud_probability(fitted, test).checkpoint()
+    counts = metrics.confusion_matrix(scored_test, label, "prediction")
+    quality = metrics.classification_metrics(counts)
+    auc = metrics.roc_auc(scored_test, label, "probability").select("auc")
+    c = counts.first()
+    q = quality.first()
+    a = auc.first()
+    schema = StructType([StructField(n, LongType()) for n in ("test_rows", "tp", "fp", "fn", "tn")]
+                        + [StructField(n, DoubleType()) for n in ("precision", "recall", "f1", "auc")])
+    evaluation = spark.createDataFrame(
+        [(c.tp + c.fp + c.fn + c.tn, c.tp, c.fp, c.fn, c.tn, q.precision, q.recall, q.f1, a.auc)],
+        schema)
+    return FraudPipelineResult(fitted, score_table(fitted, prepared, key, label), evaluation)

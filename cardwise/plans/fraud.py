@@ -5,13 +5,6 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StructField,
-    StructType,
-)
-
 from cardwise.operators import explore, loads, metrics, model
 from cardwise.plans.tables import load
 from cardwise.plans.warehouse import AS_OF, CLEAN_TRANSACTIONS_SQL
@@ -85,33 +78,22 @@ def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
 
 
 def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, rebalance, train, evaluate on the test split and write scored rows."""
+    """Load, rebalance, train, evaluate on the test split and write scored rows.
+
+    The cleaned warehouse table is written first and read back; the fitted
+    model is saved under the shared folder and kept for later scoring; every
+    rebalanced row is written with its prediction to a predictions table.
+    """
     db = scratch_database(spark, "fraud")
     warehouse = CatalogTarget(spark, f"{db}.transactions_clean")
     loads.full_load(load(spark, data_dir, "card_txns"), warehouse,
                     lambda df: loads.clean_transactions(df, as_of=AS_OF))
-    complete = model.drop_incomplete(warehouse.read())
-    prepared = model.cap_majority_class(complete, "is_fraud", "id", CAP).checkpoint()
-    train, test = model.train_test_split(prepared, "id", (0.8, 0.2), SEED)
-    fitted = model.train_classifier(train, model.FEATURES, "is_fraud", max_iter=10)
-    fitted.write().overwrite().save(scratch_path(spark, "fraud-model"))
-    _MODELS[data_dir] = fitted
-
-    scored_all = model.score_table(fitted, prepared)
-    CatalogTarget(spark, f"{db}.predictions").overwrite(scored_all)
-
-    scored_test = model.fraud_probability(fitted, test).checkpoint()
-    counts = metrics.confusion_matrix(scored_test, "is_fraud", "prediction").first()
-    quality = metrics.classification_metrics(
-        spark.createDataFrame([counts.asDict()])).first()
-    auc = metrics.roc_auc(scored_test, "is_fraud", "probability").first()["auc"]
-    schema = StructType([StructField(n, LongType()) for n in
-                         ("test_rows", "tp", "fp", "fn", "tn")]
-                        + [StructField(n, DoubleType()) for n in
-                           ("precision", "recall", "f1", "auc")])
-    row = (sum(counts), counts["tp"], counts["fp"], counts["fn"], counts["tn"],
-           quality["precision"], quality["recall"], quality["f1"], auc)
-    return spark.createDataFrame([row], schema)
+    result = model.fraud_pipeline(spark, warehouse.read(), model.FEATURES, "is_fraud", "id",
+                                  CAP, SEED, max_iter=10)
+    result.model.write().overwrite().save(scratch_path(spark, "fraud-model"))
+    _MODELS[data_dir] = result.model
+    CatalogTarget(spark, f"{db}.predictions").overwrite(result.scored)
+    return result.evaluation
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
