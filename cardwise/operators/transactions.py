@@ -209,3 +209,66 @@ def approx_quantiles(df: DataFrame, by: Column, value: str, probs: Sequence[floa
     agg = (df.filter(F.col(value).isNotNull()).groupBy(by.alias("_g"))
            .agg(F.count(value).alias("rows"), q.alias("_q")))
     return agg.select(F.col("_g"), "rows", *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def _micros(c: Column) -> Column:
+    """Zone-free microseconds since 1970-01-01 00:00 of a zone-free timestamp."""
+    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+
+
+def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
+                    windows: Sequence[tuple[str, int]], bucket_seconds: int = 7 * 86400) -> DataFrame:
+    """Per row: count and sum of ``value`` over earlier rows of the same key.
+
+    For each ``(name, seconds)`` in ``windows`` the row gets ``<name>_count``
+    and ``<name>_sum`` over rows with the same ``key`` and a time in
+    ``[ts - seconds, ts)``. A window partitioned by key alone would sort a
+    hot key's rows in one task. Instead time is cut into buckets of
+    ``bucket_seconds``; each row is also copied, as context only, into the
+    next bucket when it lies within the longest window of that bucket's
+    start, and windows run per (key, bucket). Rows without a time get NULLs.
+    """
+    longest = max(seconds for _, seconds in windows)
+    if longest > bucket_seconds:
+        raise ValueError("bucket_seconds must be at least the longest window")
+    step = bucket_seconds * 1_000_000
+    t = df.withColumn("_t", _micros(F.col(ts))).withColumn("_b", F.floor(F.col("_t") / step))
+    own = t.withColumn("_own", F.lit(True))
+    context = (t.filter(F.col("_t") >= (F.col("_b") + 1) * step - longest * 1_000_000)
+               .withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False)))
+    both = own.unionByName(context).filter(F.col("_t").isNotNull())
+    out = both
+    for name, seconds in windows:
+        w = (Window.partitionBy(key, "_b").orderBy("_t")
+             .rangeBetween(-seconds * 1_000_000, -1))
+        out = (out.withColumn(f"{name}_count", F.count(F.col(value)).over(w))
+               .withColumn(f"{name}_sum", F.sum(F.col(value)).over(w)))
+    totals = out.filter(F.col("_own")).drop("_t", "_b", "_own")
+    missing = t.filter(F.col("_t").isNull()).drop("_t", "_b")
+    for name, _ in windows:
+        missing = (missing.withColumn(f"{name}_count", F.lit(None).cast("long"))
+                   .withColumn(f"{name}_sum", F.lit(None).cast("double")))
+    return totals.unionByName(missing)
+
+
+def card_velocity(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
+    """Per distinct transaction: the card's transactions and spend in the
+    preceding hour and the preceding 24 hours (earlier transactions only)."""
+    per_txn = (txns.groupBy("trans_num")
+               .agg(F.max("cc_num").alias("cc_num"), F.max(ts).alias(ts),
+                    F.max("amt").alias("amt"), F.max("is_fraud").alias("is_fraud")))
+    out = trailing_totals(per_txn, "cc_num", ts, "amt", [("hour", 3600), ("day", 86400)])
+    return out.select("trans_num", "cc_num", ts, "amt", "is_fraud",
+                      F.col("hour_count").alias("txns_1h"), F.col("hour_sum").alias("spend_1h"),
+                      F.col("day_count").alias("txns_24h"), F.col("day_sum").alias("spend_24h"))
+
+
+def fraud_rate_by_hour(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
+    """Transactions, frauds and fraud rate per hour of day and cleaned category."""
+    per_txn = (txns.filter(F.col(ts).isNotNull())
+               .groupBy(F.hour(ts).alias("hour"), clean_category("category").alias("category"),
+                        "trans_num")
+               .agg(F.max(_is_fraud()).alias("_f")))
+    return (per_txn.groupBy("hour", "category")
+            .agg(F.count(F.lit(1)).alias("transactions"), F.sum("_f").cast("long").alias("frauds"))
+            .withColumn("fraud_rate", F.col("frauds") / F.col("transactions")))

@@ -247,3 +247,42 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = tx.approx_quantiles(txns, clean_category("category"), "amt",
                               [0.5, 0.9, 0.99], ["p50", "p90", "p99"])
     return out.withColumnRenamed("_g", "category")
+
+
+def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each transaction with its card's activity in the preceding hour and day."""
+    return tx.card_velocity(load(spark, data_dir, "card_txns"))
+
+
+CARD_VELOCITY_SQL = """
+WITH t AS (SELECT trans_num, max(cc_num) AS cc_num, max(trans_date_trans_time) AS ts,
+                  max(amt) AS amt, max(is_fraud) AS is_fraud
+           FROM card_txns GROUP BY trans_num)
+SELECT trans_num, cc_num, ts AS trans_date_trans_time, amt, is_fraud,
+       CASE WHEN ts IS NOT NULL THEN count(amt) OVER h END AS txns_1h,
+       CASE WHEN ts IS NOT NULL THEN sum(amt) OVER h END AS spend_1h,
+       CASE WHEN ts IS NOT NULL THEN count(amt) OVER d END AS txns_24h,
+       CASE WHEN ts IS NOT NULL THEN sum(amt) OVER d END AS spend_24h
+FROM t
+WINDOW h AS (PARTITION BY cc_num ORDER BY ts
+             RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),
+       d AS (PARTITION BY cc_num ORDER BY ts
+             RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING)
+"""
+
+
+def fraud_rate_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate per hour of day and category, copies once."""
+    return tx.fraud_rate_by_hour(load(spark, data_dir, "card_txns"))
+
+
+FRAUD_RATE_BY_HOUR_SQL = """
+WITH t AS (
+  SELECT DISTINCT trans_num, CAST(hour(trans_date_trans_time) AS INTEGER) AS hour,
+         coalesce(category, 'travel') AS category, is_fraud
+  FROM card_txns WHERE trans_date_trans_time IS NOT NULL)
+SELECT hour, category, count(*) AS transactions,
+       count(*) FILTER (WHERE is_fraud = 1) AS frauds,
+       (count(*) FILTER (WHERE is_fraud = 1)) / count(*) AS fraud_rate
+FROM t GROUP BY hour, category
+"""

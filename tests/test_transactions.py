@@ -152,3 +152,26 @@ def test_card_profile_is_exact_for_a_hot_card(spark):
            for r in tx.card_spend_profile(df).collect()}
     assert got["hot"] == (300, 300.0, 20, 9)
     assert got["cold"] == (100, 100.0, 20, 9)
+
+
+def test_trailing_totals_match_brute_force_across_buckets(spark):
+    rnd = random.Random(9)
+    rows = []
+    for i in range(300):
+        key = "hot" if i % 5 else rnd.choice(["a", "b"])
+        ts = None if i % 41 == 0 else BASE + dt.timedelta(seconds=rnd.randint(0, 5 * 3600))
+        rows.append((i, key, ts, float(rnd.randint(1, 9))))
+    df = spark.createDataFrame(rows, f"i long, k string, {TS} timestamp_ntz, v double")
+    out = tx.trailing_totals(df, "k", TS, "v", [("short", 600), ("long", 1800)], bucket_seconds=1800)
+    got = {r.i: (r.short_count, r.short_sum, r.long_count, r.long_sum) for r in out.collect()}
+    assert len(got) == len(rows)
+    for i, k, ts, _ in rows:
+        if ts is None:
+            assert got[i] == (None, None, None, None)
+            continue
+        expected = []
+        for seconds in (600, 1800):
+            vals = [v for _, k2, t2, v in rows
+                    if k2 == k and t2 is not None and ts - dt.timedelta(seconds=seconds) <= t2 < ts]
+            expected += [len(vals), sum(vals) if vals else None]
+        assert got[i] == tuple(expected), i
