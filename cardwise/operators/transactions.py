@@ -88,10 +88,9 @@ def card_spend_profile(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     partial aggregates and the distinct-merchant count is planned by Spark
     as a two-level grouping, so a hot card is spread across tasks.
     """
-    per_txn = (txns.groupBy("trans_num")
-               .agg(F.max("cc_num").alias("cc_num"), F.max("amt").alias("amt"),
-                    F.max(_is_fraud()).alias("_f"), F.max(ts).alias("_ts"),
-                    F.max("merchant").alias("merchant")))
+    per_txn = (txns.select("trans_num", "cc_num", "amt", _is_fraud().alias("_f"),
+                           F.col(ts).alias("_ts"), "merchant")
+               .distinct())
     return per_txn.groupBy("cc_num").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("amt").alias("spend"),
@@ -224,39 +223,36 @@ def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
     and ``<name>_sum`` over rows with the same ``key`` and a time in
     ``[ts - seconds, ts)``. A window partitioned by key alone would sort a
     hot key's rows in one task. Instead time is cut into buckets of
-    ``bucket_seconds``; each row is also copied, as context only, into the
-    next bucket when it lies within the longest window of that bucket's
-    start, and windows run per (key, bucket). Rows without a time get NULLs.
+    ``bucket_seconds``; a row near the end of its bucket is also emitted, as
+    context only, into the next bucket (one ``explode``, no second scan), and
+    the windows run per (key, bucket). Rows without a time get NULLs.
     """
     longest = max(seconds for _, seconds in windows)
     if longest > bucket_seconds:
         raise ValueError("bucket_seconds must be at least the longest window")
     step = bucket_seconds * 1_000_000
-    t = df.withColumn("_t", _micros(F.col(ts))).withColumn("_b", F.floor(F.col("_t") / step))
-    own = t.withColumn("_own", F.lit(True))
-    context = (t.filter(F.col("_t") >= (F.col("_b") + 1) * step - longest * 1_000_000)
-               .withColumn("_b", F.col("_b") + 1).withColumn("_own", F.lit(False)))
-    both = own.unionByName(context).filter(F.col("_t").isNotNull())
-    out = both
+    t = _micros(F.col(ts))
+    b = F.floor(t / step)
+    in_tail = t >= (b + 1) * step - longest * 1_000_000
+    copies = F.when(in_tail, F.array(F.struct(b.alias("b"), F.lit(True).alias("own")),
+                                     F.struct((b + 1).alias("b"), F.lit(False).alias("own"))))
+    copies = copies.otherwise(F.array(F.struct(b.alias("b"), F.lit(True).alias("own"))))
+    spread = df.select("*", t.alias("_t"), F.explode(copies).alias("_c")).select(
+        "*", F.col("_c.b").alias("_b"), F.col("_c.own").alias("_own")).drop("_c")
+    out = spread
     for name, seconds in windows:
         w = (Window.partitionBy(key, "_b").orderBy("_t")
              .rangeBetween(-seconds * 1_000_000, -1))
-        out = (out.withColumn(f"{name}_count", F.count(F.col(value)).over(w))
-               .withColumn(f"{name}_sum", F.sum(F.col(value)).over(w)))
-    totals = out.filter(F.col("_own")).drop("_t", "_b", "_own")
-    missing = t.filter(F.col("_t").isNull()).drop("_t", "_b")
-    for name, _ in windows:
-        missing = (missing.withColumn(f"{name}_count", F.lit(None).cast("long"))
-                   .withColumn(f"{name}_sum", F.lit(None).cast("double")))
-    return totals.unionByName(missing)
+        timed = F.col("_t").isNotNull()
+        out = (out.withColumn(f"{name}_count", F.when(timed, F.count(F.col(value)).over(w)))
+               .withColumn(f"{name}_sum", F.when(timed, F.sum(F.col(value)).over(w))))
+    return out.filter(F.col("_own")).drop("_t", "_b", "_own")
 
 
 def card_velocity(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     """Per distinct transaction: the card's transactions and spend in the
     preceding hour and the preceding 24 hours (earlier transactions only)."""
-    per_txn = (txns.groupBy("trans_num")
-               .agg(F.max("cc_num").alias("cc_num"), F.max(ts).alias(ts),
-                    F.max("amt").alias("amt"), F.max("is_fraud").alias("is_fraud")))
+    per_txn = txns.select("trans_num", "cc_num", ts, "amt", "is_fraud").distinct()
     out = trailing_totals(per_txn, "cc_num", ts, "amt", [("hour", 3600), ("day", 86400)])
     return out.select("trans_num", "cc_num", ts, "amt", "is_fraud",
                       F.col("hour_count").alias("txns_1h"), F.col("hour_sum").alias("spend_1h"),
