@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
 from cardwise.operators import explore, loads, metrics, model
 from cardwise.plans.tables import load
 from cardwise.plans.warehouse import AS_OF, CLEAN_TRANSACTIONS_SQL
@@ -64,17 +65,24 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return rebalanced.checkpoint()
 
 
-_MODELS: dict[str, PipelineModel] = {}
+# Fitted models of this application, by input folder, so the scoring queries
+# reuse the model that the training query fitted.
+_MODELS: dict[tuple[str, str], PipelineModel] = {}
+
+
+def _model_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
+    return spark.sparkContext.applicationId, data_dir
 
 
 def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
     """The classifier fitted on the training split; saved under the shared folder."""
-    if data_dir not in _MODELS:
+    key = _model_key(spark, data_dir)
+    if key not in _MODELS:
         train, _ = model.train_test_split(_prepared(spark, data_dir), "id", (0.8, 0.2), SEED)
         fitted = model.train_classifier(train, model.FEATURES, "is_fraud", max_iter=10)
         fitted.write().overwrite().save(scratch_path(spark, "fraud-model"))
-        _MODELS[data_dir] = fitted
-    return _MODELS[data_dir]
+        _MODELS[key] = fitted
+    return _MODELS[key]
 
 
 def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +99,7 @@ def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = model.fraud_pipeline(spark, warehouse.read(), model.FEATURES, "is_fraud", "id",
                                   CAP, SEED, max_iter=10)
     result.model.write().overwrite().save(scratch_path(spark, "fraud-model"))
-    _MODELS[data_dir] = result.model
+    _MODELS[_model_key(spark, data_dir)] = result.model
     CatalogTarget(spark, f"{db}.predictions").overwrite(result.scored)
     return result.evaluation
 
