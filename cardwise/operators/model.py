@@ -62,6 +62,12 @@ def train_test_split(df: DataFrame, key: str, weights: tuple[float, float] = (0.
     return train, test
 
 
+def assemble_features(df: DataFrame, cols: Sequence[str] = FEATURES,
+                      out: str = "features") -> DataFrame:
+    """Add a feature vector of ``cols``; a NULL feature is an error."""
+    return VectorAssembler(inputCols=list(cols), outputCol=out, handleInvalid="error").transform(df)
+
+
 def index_label(df: DataFrame, col: str, out: str = "label",
                 order: str = "alphabetAsc") -> DataFrame:
     """Class value to a double label index (``alphabetAsc`` or ``frequencyDesc``)."""
@@ -126,9 +132,14 @@ def score_records(model: PipelineModel, records: DataFrame,
     return scored.select(*features, "prediction", verdict.alias("verdict"))
 
 
-def flagged_rows(scored: DataFrame, prediction: str = "is_fraud_predicted") -> DataFrame:
-    """Rows predicted as fraud, all columns, no cap."""
-    return scored.filter(F.col(prediction) == 1.0)
+def flagged_rows(scored: DataFrame, prediction: str = "is_fraud_predicted",
+                 n: int | None = None, order_by: Sequence[F.Column] | None = None) -> DataFrame:
+    """Rows predicted as fraud, all columns; all of them unless ``n`` asks
+    for the first ``n`` (by ``order_by`` when given)."""
+    flagged = scored.filter(F.col(prediction) == 1.0)
+    if n is None:
+        return flagged
+    return flagged.orderBy(*order_by).limit(n) if order_by else flagged.limit(n)
 
 
 @dataclass

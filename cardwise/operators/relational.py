@@ -120,6 +120,11 @@ def sort_rows(df: DataFrame, *keys: Column) -> DataFrame:
     return df.orderBy(*keys)
 
 
+def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows: any ``n`` rows, or the top ``n`` when ordered."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``, with ``rank`` 1..k.
 

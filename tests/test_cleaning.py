@@ -114,3 +114,29 @@ def test_table_writes(spark):
     write_table_overwrite(rows, name)
     write_table_overwrite(rows, name)
     assert spark.table(name).count() == 1
+
+
+def test_limit_rows_plain_and_ordered(orgs):
+    assert rel.limit_rows(orgs, 2).count() == 2
+    top = rel.limit_rows(orgs, 2, [F.desc_nulls_last("employees")]).collect()
+    assert [r.row_index for r in top] == [4, 1]
+
+
+def test_assemble_features_rejects_null(spark):
+    from cardwise.operators.model import assemble_features
+
+    df = spark.createDataFrame([(1.0, 2)], "amt double, zip int")
+    assert list(assemble_features(df, ["amt", "zip"]).first().features) == [1.0, 2.0]
+    with pytest.raises(Exception):
+        assemble_features(spark.createDataFrame([(None, 2)], "amt double, zip int"),
+                          ["amt", "zip"]).collect()
+
+
+def test_added_column_default(spark):
+    from cardwise.operators import tables
+
+    name = f"{scratch_database(spark, 'test')}.t"
+    tables.create_table(spark, name, "id int")
+    tables.insert_rows(from_rows(spark, [(1,)], "id int"), name)
+    tables.add_table_column(spark, name, "bonus", "int", default="5")
+    assert [tuple(r) for r in spark.table(name).collect()] == [(1, 5)]
