@@ -34,11 +34,14 @@ def cap_majority_class(df: DataFrame, label: str = LABEL, key: str = "id",
     """Every row labelled 1 plus the first ``cap`` rows labelled 0 by ``key``.
 
     Rows are counted individually, so a repeated row can take two places.
-    Other labels and NULL drop out. The cap is a per-partition top-k merged
-    in one task, so its cost is the scan plus ``cap`` rows per partition.
+    Other labels and NULL drop out. The capped rows are found below a key
+    cut-off (:func:`~cardwise.operators.relational.smallest_rows`), so no
+    task ever merges more than about ``cap`` rows.
     """
+    from cardwise.operators.relational import smallest_rows
+
     positives = df.filter(F.col(label) == 1)
-    negatives = df.filter(F.col(label) == 0).orderBy(F.asc(key)).limit(cap)
+    negatives = smallest_rows(df.filter(F.col(label) == 0), key, cap)
     return positives.unionByName(negatives)
 
 

@@ -7,13 +7,15 @@ partial on the map side, so a hot key never gathers its rows in one task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, NumericType
 from pyspark.sql.window import Window
 
-from cardwise.functions.columns import aggregate_literals
+from cardwise.functions.columns import aggregate_literals, typed_literal
 
 
 def _on(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> Column:
@@ -125,6 +127,37 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None)
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
+def smallest_rows(df: DataFrame, key: str, n: int, headroom: float = 1.25) -> DataFrame:
+    """The ``n`` rows with the smallest ``key`` (rows counted one by one, NULL last).
+
+    A plain ordered limit merges ``n`` rows from every input partition in one
+    task, which on a large table is far more than ``n``. For a numeric key a
+    cut-off is found first: one aggregate gives the row count and key range,
+    a cut-off is guessed from the key density and checked (and widened if
+    needed) with a one-column count, and only rows at or below it, about
+    ``n * headroom``, are ordered and limited. Every row that an ordered
+    limit over the whole input could return is below the cut-off, so the
+    result is the same.
+    """
+    dtype = df.schema[key].dataType
+    if not isinstance(dtype, NumericType):
+        return df.orderBy(F.asc_nulls_last(key)).limit(n)
+    stats = df.agg(F.count(key).alias("rows"), F.min(key).alias("lo"),
+                   F.max(key).alias("hi")).first()
+    if stats["rows"] <= n:
+        return df.orderBy(F.asc_nulls_last(key)).limit(n)
+    lo, hi = stats["lo"], stats["hi"]
+    integral = isinstance(dtype, IntegralType)
+    step = (hi - lo) * n / stats["rows"] * headroom
+    step = max(1, math.ceil(step)) if integral else step
+    while True:
+        cut = typed_literal(lo + step, dtype)
+        if lo + step >= hi or df.filter(F.col(key) <= cut).count() >= n:
+            break
+        step *= 2
+    return df.filter(F.col(key) <= cut).orderBy(F.asc_nulls_last(key)).limit(n)
+
+
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
     """The first ``k`` rows in ``order``, with ``rank`` 1..k.
 

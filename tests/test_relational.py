@@ -71,3 +71,17 @@ def test_count_rows_in_one_pass(spark):
     row = rel.count_rows(df, {"frauds": F.col("f") == 1, "no_c": F.col("c").isNull()},
                          {"distinct_c": F.count_distinct("c")}).first()
     assert (row.rows, row.frauds, row.no_c, row.distinct_c) == (3, 1, 1, 1)
+
+
+def test_smallest_rows_equals_ordered_limit(spark):
+    import random
+
+    rnd = random.Random(4)
+    keys = [rnd.randint(0, 10_000) for _ in range(3000)] + [5, 5, 5] + [None] * 4
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long").repartition(5)
+    ordered = sorted(k for k in keys if k is not None) + [None] * 4
+    for n in (1, 7, 100, 2999, 3005):
+        got = [r.k for r in rel.smallest_rows(df, "k", n).collect()]
+        assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
+    skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9]], "k double")
+    assert rel.smallest_rows(skewed, "k", 10).count() == 10
