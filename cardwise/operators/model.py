@@ -34,9 +34,9 @@ def cap_majority_class(df: DataFrame, label: str = LABEL, key: str = "id",
     """Every row labelled 1 plus the first ``cap`` rows labelled 0 by ``key``.
 
     Rows are counted individually, so a repeated row can take two places.
-    Other labels and NULL drop out. The capped rows are found below a key
-    cut-off (:func:`~cardwise.operators.relational.smallest_rows`), so no
-    task ever merges more than about ``cap`` rows.
+    Other labels and NULL drop out. The capped rows come from
+    :func:`~cardwise.operators.relational.smallest_rows`, whose final merge
+    stays bounded however many partitions the input has.
     """
     from cardwise.operators.relational import smallest_rows
 
@@ -160,20 +160,20 @@ def fraud_pipeline(spark: SparkSession, clean: DataFrame, features: Sequence[str
     """Rebalance, split, fit, evaluate and score, end to end.
 
     Rows with a NULL feature are left out, the majority class is capped,
-    and the rebalanced set is checkpointed (it feeds the split, the fit, the
-    evaluation and the scored table). The model is fitted on the training
+    and the rebalanced set is written once to the shared folder (it feeds
+    the split, the fit, the evaluation and the scored table). The model is fitted on the training
     split; ``evaluation`` is one row of test-split figures (``test_rows``,
     confusion counts, precision, recall, F1 and ROC AUC of the fraud
     probability); ``scored`` holds every rebalanced row with its prediction.
     """
     from cardwise.operators import metrics
-    from cardwise.session import shared_root
+    from cardwise.session import materialize
 
-    shared_root(spark)
-    prepared = cap_majority_class(drop_incomplete(clean, features), label, key, cap).checkpoint()
+    prepared = materialize(cap_majority_class(drop_incomplete(clean, features), label, key, cap),
+                           "fraud-prepared")
     train, test = train_test_split(prepared, key, (1 - test_fraction, test_fraction), seed)
     fitted = train_classifier(train, features, label, max_iter)
-    scored_test = fraud_probability(fitted, test).checkpoint()
+    scored_test = materialize(fraud_probability(fitted, test), "fraud-test-scores")
     counts = metrics.confusion_matrix(scored_test, label, "prediction")
     quality = metrics.classification_metrics(counts)
     auc = metrics.roc_auc(scored_test, label, "probability").select("auc")

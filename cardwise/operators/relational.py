@@ -127,25 +127,28 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None)
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
-def smallest_rows(df: DataFrame, key: str, n: int, headroom: float = 1.25) -> DataFrame:
+def smallest_rows(df: DataFrame, key: str, n: int, headroom: float = 1.25,
+                  max_merge_rows: int = 2_000_000) -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (rows counted one by one, NULL last).
 
-    A plain ordered limit merges ``n`` rows from every input partition in one
-    task, which on a large table is far more than ``n``. For a numeric key a
-    cut-off is found first: one aggregate gives the row count and key range,
-    a cut-off is guessed from the key density and checked (and widened if
-    needed) with a one-column count, and only rows at or below it, about
-    ``n * headroom``, are ordered and limited. Every row that an ordered
-    limit over the whole input could return is below the cut-off, so the
+    An ordered limit keeps ``n`` rows per input partition and merges them in
+    one task, so its merge holds up to ``partitions * n`` rows. While that
+    bound is at most ``max_merge_rows`` the ordered limit is used as it is.
+    Beyond it, for a numeric key, a cut-off is found first: one aggregate
+    gives the row count and key range, a cut-off is guessed from the key
+    density and checked (and widened if needed) with a one-column count, and
+    only rows at or below it, about ``n * headroom``, are ordered and limited.
+    Every row the ordered limit could return lies below the cut-off, so the
     result is the same.
     """
+    ordered = df.orderBy(F.asc_nulls_last(key))
     dtype = df.schema[key].dataType
-    if not isinstance(dtype, NumericType):
-        return df.orderBy(F.asc_nulls_last(key)).limit(n)
+    if not isinstance(dtype, NumericType) or df.rdd.getNumPartitions() * n <= max_merge_rows:
+        return ordered.limit(n)
     stats = df.agg(F.count(key).alias("rows"), F.min(key).alias("lo"),
                    F.max(key).alias("hi")).first()
     if stats["rows"] <= n:
-        return df.orderBy(F.asc_nulls_last(key)).limit(n)
+        return ordered.limit(n)
     lo, hi = stats["lo"], stats["hi"]
     integral = isinstance(dtype, IntegralType)
     step = (hi - lo) * n / stats["rows"] * headroom

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cardwise.operators import explore, loads, metrics, model
 from cardwise.plans.tables import load
 from cardwise.plans.warehouse import AS_OF, CLEAN_TRANSACTIONS_SQL
-from cardwise.session import scratch_database, scratch_path, shared_root
+from cardwise.session import materialize, scratch_database, scratch_path
 from cardwise.sources.targets import CatalogTarget
 
 CAP = 10_000
@@ -29,11 +29,10 @@ def rebalanced_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned transactions, all frauds plus the first 10,000 others by id.
 
     The set feeds several aggregates (bounds, class statistics, the main
-    pass), so it is checkpointed to the shared folder once.
+    pass), so it is written to the shared folder once and read back.
     """
     clean = loads.clean_transactions(load(spark, data_dir, "card_txns"), as_of=AS_OF)
-    shared_root(spark)
-    return model.cap_majority_class(clean, "is_fraud", "id", CAP).checkpoint()
+    return materialize(model.cap_majority_class(clean, "is_fraud", "id", CAP), "rebalanced")
 
 
 def cap_majority_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,13 +55,11 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned, complete, rebalanced rows, checkpointed: they feed the split,
-    the fit, the evaluation and the scored table."""
+    """Cleaned, complete, rebalanced rows, written once to the shared folder:
+    they feed the split, the fit, the evaluation and the scored table."""
     clean = loads.clean_transactions(load(spark, data_dir, "card_txns"), as_of=AS_OF)
     complete = model.drop_incomplete(clean)
-    rebalanced = model.cap_majority_class(complete, "is_fraud", "id", CAP)
-    shared_root(spark)
-    return rebalanced.checkpoint()
+    return materialize(model.cap_majority_class(complete, "is_fraud", "id", CAP), "prepared")
 
 
 # Fitted models of this application, by input folder, so the scoring queries

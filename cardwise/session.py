@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -88,3 +88,15 @@ def scratch_database(spark: SparkSession, purpose: str) -> str:
     location = scratch_path(spark, f"db-{purpose}")
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}'")
     return name
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint (a lost executor only
+    costs re-reading files) but computes the input once, where
+    ``DataFrame.checkpoint`` computes it a second time to write it.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

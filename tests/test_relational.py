@@ -81,7 +81,8 @@ def test_smallest_rows_equals_ordered_limit(spark):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long").repartition(5)
     ordered = sorted(k for k in keys if k is not None) + [None] * 4
     for n in (1, 7, 100, 2999, 3005):
-        got = [r.k for r in rel.smallest_rows(df, "k", n).collect()]
-        assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
+        for bound in (0, 10**9):
+            got = [r.k for r in rel.smallest_rows(df, "k", n, max_merge_rows=bound).collect()]
+            assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
     skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9]], "k double")
-    assert rel.smallest_rows(skewed, "k", 10).count() == 10
+    assert rel.smallest_rows(skewed, "k", 10, max_merge_rows=0).count() == 10
