@@ -222,3 +222,41 @@ def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool
                           F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_blk") == F.col("_oblk")))
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          (F.col("_off") + F.col("_in")).cast("long").alias("position"))
+
+
+def rank_by(df: DataFrame, col: str, descending: bool = True, out: str = "rank",
+            max_blocks: int = 1024) -> DataFrame:
+    """SQL ``rank()`` over the whole table by numeric ``col``, NULL last.
+
+    A row's rank is 1 plus the number of rows ahead of it (ties share a
+    rank; NULLs share the rank after all values). Rows are first counted per
+    distinct value (a partial aggregate, so a heavily tied value costs one
+    row), the distinct values are cut into at most ``max_blocks`` equal
+    value ranges whose running counts are taken in parallel, the range
+    totals (at most ``max_blocks`` rows, broadcast) give each range its
+    offset, and the ranks are joined back on the value.
+    """
+    counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    bounds = aggregate_literals(counts, lo=F.min(F.col("_v").cast("double")),
+                                hi=F.max(F.col("_v").cast("double")))
+    lo, hi = bounds["lo"], bounds["hi"]
+    width = F.greatest((hi - lo) / F.lit(max_blocks), F.lit(1e-300))
+    x = F.col("_v").cast("double")
+    distance = (hi - x) if descending else (x - lo)
+    blk = F.least(F.floor(distance / width), F.lit(max_blocks - 1))
+    values = counts.filter(F.col("_v").isNotNull()).withColumn("_blk", blk)
+    order = F.desc("_v") if descending else F.asc("_v")
+    within = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    values = values.withColumn("_in", F.coalesce(F.sum("_n").over(within), F.lit(0)))
+    totals = values.groupBy("_blk").agg(F.sum("_n").alias("_bn"))
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col("_blk").alias("_ob"),
+                            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
+    ranked = (values.join(F.broadcast(offsets), values["_blk"] == offsets["_ob"])
+              .select("_v", (F.lit(1) + F.col("_off") + F.col("_in")).alias("_r")))
+    non_null = counts.filter(F.col("_v").isNotNull()).agg(F.sum("_n")).scalar()
+    null_rank = counts.filter(F.col("_v").isNull()).select(
+        F.col("_v"), (F.lit(1) + F.coalesce(non_null, F.lit(0))).alias("_r"))
+    ranks = ranked.unionByName(null_rank)
+    joined = df.join(ranks, df[col].eqNullSafe(ranks["_v"]))
+    return joined.select(*[df[c] for c in df.columns], F.col("_r").cast("long").alias(out))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from cardwise.operators import relational as rel
 from cardwise.operators import tables
@@ -124,17 +123,18 @@ JOIN employees m ON d.manager_id = m.employee_id
 def employee_staff_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IT staff ranked by salary, with the head count and department count.
 
-    The rank is taken within one department's staff, a bounded group;
-    the two table-wide counts are scalar subqueries.
+    IT is the largest department, so the rank is computed by value ranges in
+    parallel rather than in one ordered task; the two table-wide counts are
+    scalar subqueries.
     """
     e = load(spark, data_dir, "employees")
     head_count = e.agg(F.count(F.lit(1))).scalar()
     departments = e.agg(F.count_distinct("department")).scalar()
-    it = e.filter(F.col("department") == "IT")
-    rank = F.rank().over(Window.orderBy(F.desc_nulls_last("salary")))
-    return it.select("employee_id", "first_name", "last_name", "salary",
-                     rank.cast("long").alias("salary_rank"),
-                     head_count.alias("head_count"), departments.alias("departments"))
+    it = e.filter(F.col("department") == "IT").select(
+        "employee_id", "first_name", "last_name", "salary")
+    ranked = rel.rank_by(it, "salary", descending=True, out="salary_rank")
+    return ranked.select("employee_id", "first_name", "last_name", "salary", "salary_rank",
+                         head_count.alias("head_count"), departments.alias("departments"))
 
 
 EMPLOYEE_STAFF_QUERIES_SQL = """

@@ -86,3 +86,18 @@ def test_smallest_rows_equals_ordered_limit(spark):
             assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
     skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9]], "k double")
     assert rel.smallest_rows(skewed, "k", 10, max_merge_rows=0).count() == 10
+
+
+def test_rank_by_matches_sql_rank(spark):
+    import random
+
+    rnd = random.Random(8)
+    values = [rnd.choice([None, 10.0, 20.5, 20.5, 30.0]) if i % 3 else float(rnd.randint(0, 50))
+              for i in range(400)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i long, v double")
+    for descending in (True, False):
+        got = {r.i: r["rank"] for r in rel.rank_by(df, "v", descending, max_blocks=7).collect()}
+        for i, v in enumerate(values):
+            ahead = sum(1 for w in values if w is not None and (
+                v is None or (w > v if descending else w < v)))
+            assert got[i] == 1 + ahead
