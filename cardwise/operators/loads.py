@@ -170,23 +170,23 @@ def windowed_backfill(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIM
     window is empty but later rows exist it becomes ``[t, t + days]`` with t
     the first later time. Every row with a time is loaded exactly once.
 
-    Each batch costs one aggregate (its upper cursor and the next time
-    above it, from a scan that the cursor filter prunes) and one append.
+    Each batch costs one append and one aggregate over the rows above its
+    cursor (a scan the cursor filter prunes), which yields both the next
+    batch's cursor and, across a gap, the next start.
     The returned rows carry the number of the batch that loaded them.
     """
     dtype = source.schema[ts].dataType
     col = F.col(ts)
-    start_value = _require_source(source, ts)
-    start = typed_literal(start_value, dtype)
+    start = typed_literal(_require_source(source, ts), dtype)
     window = (col >= start) & (col < _plus_days(start, first_days))
+    end = source.filter(window).agg(F.max(ts)).first()[0]
     ends: list[object] = []
-    while True:
-        stats = source.filter(window).agg(F.max(ts)).first()[0]
-        if stats is None:
-            break
+    while end is not None:
         target._write(source.filter(window), "overwrite" if not ends else "append")
-        ends.append(stats)
-        hwm = typed_literal(stats, dtype)
+        ends.append(end)
+        hwm = typed_literal(end, dtype)
+        # One pass gives both the next batch's cursor (the greatest time in
+        # the next window) and, for a gap, the first time after it.
         following = source.filter(col > hwm).agg(
             F.min(ts).alias("nxt"),
             F.max(F.when(col <= _plus_days(hwm, days), col)).alias("within")).first()
@@ -194,9 +194,11 @@ def windowed_backfill(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIM
             break
         if following["within"] is not None:
             window = (col > hwm) & (col <= _plus_days(hwm, days))
+            end = following["within"]
         else:
             t = typed_literal(following["nxt"], dtype)
             window = (col >= t) & (col <= _plus_days(t, days))
+            end = source.filter(window).agg(F.max(ts)).first()[0]
     batch = None
     for number, end in enumerate(ends, start=1):
         cond = col <= typed_literal(end, dtype)
