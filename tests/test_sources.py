@@ -59,3 +59,14 @@ def test_file_inventory_counts_files_and_bytes(spark, scratch):
     got = {os.path.basename(r.folder): (r.files, r.bytes) for r in
            file_inventory(spark, f"{scratch}/tree").collect()}
     assert got == {"tree": (2, 15), "sub": (1, 7)}
+
+
+def test_jdbc_connection_hides_its_password():
+    from cardwise.sources import JdbcConnection
+
+    # A made-up connection for the test; no database is contacted.
+    conn = JdbcConnection(url="jdbc:postgresql://db.example/warehouse", user="loader",
+                          password="not-a-real-secret", properties={"sslmode": "require"})
+    assert "not-a-real-secret" not in repr(conn)
+    assert conn.options() == {"url": "jdbc:postgresql://db.example/warehouse", "sslmode": "require",
+                              "user": "loader", "password": "not-a-real-secret"}

@@ -70,7 +70,9 @@ def test_asof_attach_matches_brute_force(spark):
         if not matches:
             expected.append((row_id, None, None))
         expected += [(row_id, v[1], v[2]) for v in matches]
-    key = lambda r: (r[0], str(r[1]), str(r[2]))
+    def key(r):
+        return r[0], str(r[1]), str(r[2])
+
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
