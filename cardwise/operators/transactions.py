@@ -162,13 +162,24 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     ranges are cut into ``bucket_days`` buckets, and the join is an
     equi-join on (key, bucket) with the range as a residual condition. A
     key's versions are therefore only compared with the rows of the same
-    bucket, and a hot key is spread over as many buckets as its time span.
+    bucket, and a hot key is spread over as many buckets as its time span;
+    the next-stamp lookup is bucketed the same way.
     """
     vcols = [key, stamp, *[c for c, _ in carry]]
     dist = versions.select(*vcols).distinct()
-    stamps = dist.select(key, stamp).distinct().filter(F.col(stamp).isNotNull())
-    nxt = stamps.withColumn(
-        "_valid_to", F.lead(stamp).over(Window.partitionBy(key).orderBy(stamp)))
+    # Each stamp's successor: within its (key, bucket) by a window, else the
+    # first stamp of the key's next non-empty bucket. Both windows stay small
+    # for a key with very many versions: one is per bucket, the other has
+    # one row per bucket of the key's time span.
+    stamps = (dist.select(key, stamp).distinct().filter(F.col(stamp).isNotNull())
+              .withColumn("_sb", F.floor(_day_number(F.col(stamp)) / bucket_days)))
+    stamps = stamps.withColumn(
+        "_next_in", F.lead(stamp).over(Window.partitionBy(key, "_sb").orderBy(stamp)))
+    firsts = stamps.groupBy(key, "_sb").agg(F.min(stamp).alias("_first"))
+    firsts = firsts.select(key, "_sb", F.lead("_first").over(
+        Window.partitionBy(key).orderBy("_sb")).alias("_next_bucket"))
+    nxt = (stamps.join(firsts, [key, "_sb"])
+           .select(key, stamp, F.coalesce("_next_in", "_next_bucket").alias("_valid_to")))
     ranged = dist.join(nxt, [key, stamp])
 
     span = aggregate_literals(txns, lo=F.min(ts), hi=F.max(ts))
