@@ -1,8 +1,8 @@
 """Streaming loads: each landed file once, restartable from a checkpoint.
 
 All jobs read a folder (or glob) of landed Parquet files with a declared
-schema, run with ``trigger(availableNow=True)`` (process what has landed,
-then stop) and keep their progress in a checkpoint folder, so a re-run after
+schema, run with ``trigger(availableNow=True)`` (process what has landed, in
+micro-batches of at most ``files_per_trigger`` files, then stop) and keep their progress in a checkpoint folder, so a re-run after
 a stop resumes where it ended and adds nothing twice. State lives in the
 RocksDB state store, which spills to local disk and snapshots to the
 checkpoint, so large key sets do not have to fit in executor memory.
@@ -36,7 +36,7 @@ def _use_rocksdb(spark: SparkSession) -> None:
 def stream_incremental_load(spark: SparkSession, landing: str, schema: StructType, sink: str,
                             checkpoint: str,
                             transform: Callable[[DataFrame], DataFrame] | None = None,
-                            fmt: str = "parquet", files_per_trigger: int | None = None) -> str:
+                            fmt: str = "parquet", files_per_trigger: int | None = 1000) -> str:
     """Append every landed row (through ``transform``) to the files at ``sink``.
 
     The file sink commits each micro-batch in its own log, so readers of
@@ -54,7 +54,7 @@ def stream_incremental_load(spark: SparkSession, landing: str, schema: StructTyp
 
 def stream_dedup(spark: SparkSession, landing: str, schema: StructType, sink: str,
                  checkpoint: str, key: str = "trans_num", fmt: str = "parquet",
-                 files_per_trigger: int | None = None) -> str:
+                 files_per_trigger: int | None = 1000) -> str:
     """Append each ``key`` once, however late its copies land.
 
     Seen keys stay in the state store for good, so a copy arriving days
@@ -75,7 +75,7 @@ def stream_dedup(spark: SparkSession, landing: str, schema: StructType, sink: st
 def stream_hourly_totals(spark: SparkSession, landing: str, schema: StructType, changelog: str,
                          checkpoint: str, ts: str = "trans_date_trans_time",
                          key: str = "trans_num", lateness: str = "30 days",
-                         fmt: str = "parquet", files_per_trigger: int | None = None) -> str:
+                         fmt: str = "parquet", files_per_trigger: int | None = 1000) -> str:
     """Hourly transactions, frauds and amount per cleaned category, by event time.
 
     Copies of a transaction count once. Rows up to ``lateness`` behind the
