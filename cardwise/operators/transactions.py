@@ -154,8 +154,9 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     """Attach to each row the version of its key in effect at its time.
 
     The version in effect is the one with the greatest ``stamp <= ts``;
-    versions sharing that stamp but differing are all attached, exact
-    repeats once; rows with no such version get NULLs. ``carry`` lists
+    versions sharing that stamp but differing in any column are all
+    attached (so a row can appear more than once), exact repeats once; rows
+    with no such version get NULLs. ``carry`` lists
     ``(version column, output name)``.
 
     Each version is valid from its stamp to the key's next stamp. Validity
@@ -165,8 +166,7 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     bucket, and a hot key is spread over as many buckets as its time span;
     the next-stamp lookup is bucketed the same way.
     """
-    vcols = [key, stamp, *[c for c, _ in carry]]
-    dist = versions.select(*vcols).distinct()
+    dist = versions.distinct()
     # Each stamp's successor: within its (key, bucket) by a window, else the
     # first stamp of the key's next non-empty bucket. Both windows stay small
     # for a key with very many versions: one is per bucket, the other has

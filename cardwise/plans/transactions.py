@@ -141,7 +141,7 @@ def txn_cardholder_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TXN_CARDHOLDER_ASOF_SQL = """
-WITH v AS (SELECT DISTINCT cc_num, last_updated, city, job FROM cardholders),
+WITH v AS (SELECT DISTINCT * FROM cardholders),
 m AS (SELECT t.row_id, t.trans_num, t.cc_num, t.trans_date_trans_time, t.amt,
              v.last_updated, v.city, v.job,
              max(v.last_updated) OVER (PARTITION BY t.row_id, t.trans_num, t.cc_num,

@@ -50,13 +50,17 @@ def test_asof_attach_matches_brute_force(spark):
             versions.append((card, stamp, f"city{k}", f"job{k}"))
     versions.append(versions[0])
     versions.append(("hot", versions[1][1], "tied-city", "tied-job"))
+    versions = [(*v, "street") for v in versions]
+    # Same stamp, city and job as another version; only the street differs.
+    versions.append((*versions[2][:4], "other street"))
     txns = []
     for i in range(300):
         card = "hot" if i % 3 else rnd.choice(["b", "c", "none"])
         ts = None if i % 50 == 0 else BASE + dt.timedelta(days=rnd.uniform(-50, 100))
         txns.append((i, f"t{i}", card, ts, float(i)))
     tdf = spark.createDataFrame(txns, f"row_id long, trans_num string, cc_num string, {TS} timestamp_ntz, amt double")
-    vdf = spark.createDataFrame(versions, "cc_num string, last_updated timestamp_ntz, city string, job string")
+    vdf = spark.createDataFrame(versions, "cc_num string, last_updated timestamp_ntz, city string, "
+                                          "job string, street string")
     got = sorted(
         (r["row_id"], r["version_time"], r["holder_city"]) for r in tx.asof_attach(
             tdf, vdf, "cc_num", TS, "last_updated", [("city", "holder_city"), ("job", "holder_job")],
