@@ -2,8 +2,8 @@
 
 A load reads its cursor (the target's high-water mark) as one scalar in the
 column's own type, then filters the source with literals, so the filter is
-pushed into the Parquet scan or the database query. Row counts are observed
-while writing, not recounted.
+pushed into the Parquet scan or the database query. Rows written are
+counted on the target afterwards, never by recomputing the batch.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
 from cardwise.functions.columns import (
     age_years,
@@ -97,11 +97,12 @@ def clean_customers(df: DataFrame, country: str, key: str = "ROW_INDEX",
 
 # ---------------------------------------------------------------- cursors
 
-def high_water_mark(target: LoadTarget, col: str) -> DataFrame:
+def high_water_mark(target: LoadTarget, col: str,
+                    missing_type: DataType = TimestampNTZType()) -> DataFrame:
     """One row: ``hwm`` (greatest ``col``) and ``rows`` of the target.
 
-    A missing table gives ``hwm`` NULL and ``rows`` 0; any other read
-    failure propagates.
+    A missing table gives ``hwm`` NULL (typed ``missing_type``) and ``rows``
+    0; any other read failure propagates.
     """
     try:
         table = target.read()
@@ -109,7 +110,7 @@ def high_water_mark(target: LoadTarget, col: str) -> DataFrame:
     except AnalysisException as exc:
         if "TABLE_OR_VIEW_NOT_FOUND" not in str(exc) and "PATH_NOT_FOUND" not in str(exc):
             raise
-        schema = StructType([StructField("hwm", TimestampNTZType()),
+        schema = StructType([StructField("hwm", missing_type),
                              StructField("rows", LongType(), False)])
         return target.spark.createDataFrame([(None, 0)], schema)
 
@@ -182,7 +183,7 @@ def windowed_backfill(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIM
     end = source.filter(window).agg(F.max(ts)).first()[0]
     ends: list[object] = []
     while end is not None:
-        target._write(source.filter(window), "overwrite" if not ends else "append")
+        target.write(source.filter(window), "overwrite" if not ends else "append")
         ends.append(end)
         hwm = typed_literal(end, dtype)
         # One pass gives both the next batch's cursor (the greatest time in

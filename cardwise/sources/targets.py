@@ -37,7 +37,8 @@ class LoadTarget(ABC):
     def read(self) -> DataFrame: ...
 
     @abstractmethod
-    def _write(self, df: DataFrame, mode: str) -> None: ...
+    def write(self, df: DataFrame, mode: str) -> None:
+        """Write ``df`` with save mode ``mode`` (``overwrite`` or ``append``)."""
 
     @abstractmethod
     def max_value(self, col: str) -> tuple[object, DataType] | None:
@@ -50,13 +51,13 @@ class LoadTarget(ABC):
 
     def overwrite(self, df: DataFrame) -> int:
         """Replace the contents; return the number of rows written."""
-        self._write(df, "overwrite")
+        self.write(df, "overwrite")
         return self.row_count()
 
     def append(self, df: DataFrame) -> int:
         """Append rows; return the number written."""
         before = self.row_count()
-        self._write(df, "append")
+        self.write(df, "append")
         return self.row_count() - before
 
 
@@ -79,7 +80,7 @@ class CatalogTarget(LoadTarget):
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def write(self, df: DataFrame, mode: str) -> None:
         if mode == "append" and self.exists():
             df = df.select(*self.read().columns)
         df.write.format(self.fmt).mode(mode).saveAsTable(self.name)
@@ -128,7 +129,7 @@ class JdbcTarget(LoadTarget):
         return int(read_jdbc_query(self.spark, self.conn,
                                    f"SELECT COUNT(*) AS n FROM {self.table}").first()[0])
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def write(self, df: DataFrame, mode: str) -> None:
         if mode == "overwrite":
             write_jdbc_overwrite(df, self.conn, self.table)
         else:
@@ -165,7 +166,7 @@ class PathTarget(LoadTarget):
     def read(self) -> DataFrame:
         return self.spark.read.format(self.fmt).load(self.path)
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def write(self, df: DataFrame, mode: str) -> None:
         df.write.format(self.fmt).mode(mode).save(self.path)
 
     def max_value(self, col: str):
