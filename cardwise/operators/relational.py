@@ -171,15 +171,44 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
 
 
-def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
+def _log_bucket(c: Column) -> Column:
+    """A bucket number that never decreases as the value grows: 64 buckets
+    per natural-log unit on each side of zero (at most about 90,000 in all)."""
+    mag = F.floor(F.log1p(F.abs(c.cast("double"))) * 64)
+    return F.when(c >= 0, mag).otherwise(-mag - 1)
+
+
+def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column],
+                   value: str | None = None, keys: Sequence[str] = (),
+                   max_merge_rows: int = 2_000_000) -> DataFrame:
     """The first ``k`` distinct ``order`` keys, with ``rank`` 1..k, one row each.
 
-    Copies of a row share its key; a dense rank with a limit is cut per
-    partition before the final merge, so copies never cost a full shuffle.
-    ``order`` must identify a row (end it with a unique key).
+    Copies of a row share its key. A dense rank with a limit is cut per
+    partition before the final merge, which then holds up to ``partitions *
+    k`` rows plus copies. ``order`` must identify a row (end it with a
+    unique key). When ``order`` starts with ``value`` descending, ``keys``
+    names the columns it sorts by, and the merge bound exceeds
+    ``max_merge_rows``, a histogram of ``value`` over log-scale buckets (one
+    pass, a bounded number of rows) picks the lowest bucket that still
+    leaves ``k`` distinct keys above it, and only those rows are ranked; the
+    result is the same.
     """
+    source = df
+    if value is not None and keys and df.rdd.getNumPartitions() * k > max_merge_rows:
+        bucket = _log_bucket(F.col(value))
+        hist = (df.filter(F.col(value).isNotNull()).groupBy(bucket.alias("_b"))
+                .agg(F.count(F.lit(1)).alias("_n")).collect())
+        seen = 0
+        for row in sorted(hist, key=lambda r: -r["_b"]):
+            seen += row["_n"]
+            if seen < k:
+                continue
+            above = df.filter(F.col(value).isNotNull() & (bucket >= F.lit(row["_b"])))
+            if above.select(*keys).distinct().count() >= k:
+                source = above
+                break
     w = Window.orderBy(*order)
-    ranked = df.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
+    ranked = source.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
     return ranked.dropDuplicates(["rank"]).withColumn("rank", F.col("rank").cast("int"))
 
 

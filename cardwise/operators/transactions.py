@@ -60,7 +60,8 @@ def merchant_fraud_ranking(txns: DataFrame, k: int = 20) -> DataFrame:
 def top_transactions(txns: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` largest transactions by amount (ties by ``row_id``); copies once."""
     cols = txns.select("row_id", "trans_num", "cc_num", "merchant", "amt")
-    ranked = top_k_distinct(cols, k, [F.desc_nulls_last("amt"), F.asc("row_id")])
+    ranked = top_k_distinct(cols, k, [F.desc_nulls_last("amt"), F.asc("row_id")], value="amt",
+                            keys=["amt", "row_id"])
     return ranked.select("rank", "row_id", "trans_num", "cc_num", "merchant", "amt")
 
 

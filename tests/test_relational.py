@@ -101,3 +101,18 @@ def test_rank_by_matches_sql_rank(spark):
             ahead = sum(1 for w in values if w is not None and (
                 v is None or (w > v if descending else w < v)))
             assert got[i] == 1 + ahead
+
+
+def test_top_k_distinct_cut_equals_plain(spark):
+    import random
+
+    rnd = random.Random(12)
+    rows = [(i, rnd.choice([None, -5.0, 0.0, round(rnd.lognormvariate(3, 2), 2)])) for i in range(2000)]
+    rows += rows[:300]
+    df = spark.createDataFrame(rows, "row_id long, amt double").repartition(6)
+    order = [F.desc_nulls_last("amt"), F.asc("row_id")]
+    for k in (1, 10, 150, 1990, 2500):
+        plain = rel.top_k_distinct(df, k, order).orderBy("rank").collect()
+        cut = rel.top_k_distinct(df, k, order, value="amt", keys=["amt", "row_id"],
+                                 max_merge_rows=0).orderBy("rank").collect()
+        assert [tuple(r) for r in cut] == [tuple(r) for r in plain]
