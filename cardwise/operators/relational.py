@@ -7,15 +7,14 @@ partial on the map side, so a hot key never gathers its rows in one task.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
-from cardwise.functions.columns import aggregate_literals, typed_literal
+from cardwise.functions.columns import aggregate_literals
 
 
 def _on(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> Column:
@@ -127,38 +126,39 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None)
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
-def smallest_rows(df: DataFrame, key: str, n: int, headroom: float = 1.25,
-                  max_merge_rows: int = 2_000_000) -> DataFrame:
+def _log_bucket(c: Column) -> Column:
+    """A bucket number that never decreases as the value grows: 64 buckets
+    per natural-log unit on each side of zero (at most about 90,000 in all)."""
+    mag = F.floor(F.log1p(F.abs(c.cast("double"))) * 64)
+    return F.when(c >= 0, mag).otherwise(-mag - 1)
+
+
+def smallest_rows(df: DataFrame, key: str, n: int, max_merge_rows: int = 2_000_000) -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (rows counted one by one, NULL last).
 
     An ordered limit keeps ``n`` rows per input partition and merges them in
     one task, so its merge holds up to ``partitions * n`` rows. While that
     bound is at most ``max_merge_rows`` the ordered limit is used as it is.
-    Beyond it, for a numeric key, a cut-off is found first: one aggregate
-    gives the row count and key range, a cut-off is guessed from the key
-    density and checked (and widened if needed) with a one-column count, and
-    only rows at or below it, about ``n * headroom``, are ordered and limited.
-    Every row the ordered limit could return lies below the cut-off, so the
-    result is the same.
+    Beyond it, for a numeric key, one pass counts rows per log-scale bucket
+    of the key (a bounded number of buckets), the lowest buckets that
+    together hold ``n`` rows are kept, and only their rows are ordered and
+    limited. Every row the ordered limit could return lies in those buckets,
+    so the result is the same.
     """
     ordered = df.orderBy(F.asc_nulls_last(key))
     dtype = df.schema[key].dataType
     if not isinstance(dtype, NumericType) or df.rdd.getNumPartitions() * n <= max_merge_rows:
         return ordered.limit(n)
-    stats = df.agg(F.count(key).alias("rows"), F.min(key).alias("lo"),
-                   F.max(key).alias("hi")).first()
-    if stats["rows"] <= n:
-        return ordered.limit(n)
-    lo, hi = stats["lo"], stats["hi"]
-    integral = isinstance(dtype, IntegralType)
-    step = (hi - lo) * n / stats["rows"] * headroom
-    step = max(1, math.ceil(step)) if integral else step
-    while True:
-        cut = typed_literal(lo + step, dtype)
-        if lo + step >= hi or df.filter(F.col(key) <= cut).count() >= n:
-            break
-        step *= 2
-    return df.filter(F.col(key) <= cut).orderBy(F.asc_nulls_last(key)).limit(n)
+    bucket = _log_bucket(F.col(key))
+    hist = (df.filter(F.col(key).isNotNull()).groupBy(bucket.alias("_b"))
+            .agg(F.count(F.lit(1)).alias("_n")).collect())
+    seen = 0
+    for row in sorted(hist, key=lambda r: r["_b"]):
+        seen += row["_n"]
+        if seen >= n:
+            kept = df.filter(F.col(key).isNotNull() & (bucket <= F.lit(row["_b"])))
+            return kept.orderBy(F.asc_nulls_last(key)).limit(n)
+    return ordered.limit(n)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -171,13 +171,6 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")))
 
 
-def _log_bucket(c: Column) -> Column:
-    """A bucket number that never decreases as the value grows: 64 buckets
-    per natural-log unit on each side of zero (at most about 90,000 in all)."""
-    mag = F.floor(F.log1p(F.abs(c.cast("double"))) * 64)
-    return F.when(c >= 0, mag).otherwise(-mag - 1)
-
-
 def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column],
                    value: str | None = None, keys: Sequence[str] = (),
                    max_merge_rows: int = 2_000_000) -> DataFrame:

@@ -84,8 +84,9 @@ def test_smallest_rows_equals_ordered_limit(spark):
         for bound in (0, 10**9):
             got = [r.k for r in rel.smallest_rows(df, "k", n, max_merge_rows=bound).collect()]
             assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
-    skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9]], "k double")
-    assert rel.smallest_rows(skewed, "k", 10, max_merge_rows=0).count() == 10
+    skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9, -3.5, -1e12]], "k double")
+    got = sorted(r.k for r in rel.smallest_rows(skewed, "k", 10, max_merge_rows=0).collect())
+    assert got == [-1e12, -3.5] + [0.0] * 8
 
 
 def test_rank_by_matches_sql_rank(spark):
