@@ -128,9 +128,11 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None)
 
 def _log_bucket(c: Column) -> Column:
     """A bucket number that never decreases as the value grows: 64 buckets
-    per natural-log unit on each side of zero (at most about 90,000 in all)."""
-    mag = F.floor(F.log1p(F.abs(c.cast("double"))) * 64)
-    return F.when(c >= 0, mag).otherwise(-mag - 1)
+    per natural-log unit on each side of zero (at most about 90,000 in all).
+    NULL and NaN get no bucket (NULL)."""
+    d = c.cast("double")
+    mag = F.floor(F.log1p(F.abs(d)) * 64)
+    return F.when(F.isnan(d), F.lit(None)).otherwise(F.when(d >= 0, mag).otherwise(-mag - 1))
 
 
 def smallest_rows(df: DataFrame, key: str, n: int, max_merge_rows: int = 2_000_000) -> DataFrame:
@@ -150,13 +152,13 @@ def smallest_rows(df: DataFrame, key: str, n: int, max_merge_rows: int = 2_000_0
     if not isinstance(dtype, NumericType) or df.rdd.getNumPartitions() * n <= max_merge_rows:
         return ordered.limit(n)
     bucket = _log_bucket(F.col(key))
-    hist = (df.filter(F.col(key).isNotNull()).groupBy(bucket.alias("_b"))
+    hist = (df.filter(bucket.isNotNull()).groupBy(bucket.alias("_b"))
             .agg(F.count(F.lit(1)).alias("_n")).collect())
     seen = 0
     for row in sorted(hist, key=lambda r: r["_b"]):
         seen += row["_n"]
         if seen >= n:
-            kept = df.filter(F.col(key).isNotNull() & (bucket <= F.lit(row["_b"])))
+            kept = df.filter(bucket <= F.lit(row["_b"]))
             return kept.orderBy(F.asc_nulls_last(key)).limit(n)
     return ordered.limit(n)
 
@@ -191,12 +193,14 @@ def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column],
         bucket = _log_bucket(F.col(value))
         hist = (df.filter(F.col(value).isNotNull()).groupBy(bucket.alias("_b"))
                 .agg(F.count(F.lit(1)).alias("_n")).collect())
-        seen = 0
-        for row in sorted(hist, key=lambda r: -r["_b"]):
+        # NaN sorts above every number, so its rows (bucket NULL) come first.
+        seen = sum(r["_n"] for r in hist if r["_b"] is None)
+        is_nan = F.isnan(F.col(value).cast("double"))
+        for row in sorted((r for r in hist if r["_b"] is not None), key=lambda r: -r["_b"]):
             seen += row["_n"]
             if seen < k:
                 continue
-            above = df.filter(F.col(value).isNotNull() & (bucket >= F.lit(row["_b"])))
+            above = df.filter(is_nan | (bucket >= F.lit(row["_b"])))
             if above.select(*keys).distinct().count() >= k:
                 source = above
                 break

@@ -84,7 +84,8 @@ def test_smallest_rows_equals_ordered_limit(spark):
         for bound in (0, 10**9):
             got = [r.k for r in rel.smallest_rows(df, "k", n, max_merge_rows=bound).collect()]
             assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
-    skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9, -3.5, -1e12]], "k double")
+    skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9, -3.5, -1e12, float("nan")]],
+                                   "k double")
     got = sorted(r.k for r in rel.smallest_rows(skewed, "k", 10, max_merge_rows=0).collect())
     assert got == [-1e12, -3.5] + [0.0] * 8
 
@@ -108,7 +109,8 @@ def test_top_k_distinct_cut_equals_plain(spark):
     import random
 
     rnd = random.Random(12)
-    rows = [(i, rnd.choice([None, -5.0, 0.0, round(rnd.lognormvariate(3, 2), 2)])) for i in range(2000)]
+    rows = [(i, rnd.choice([None, -5.0, 0.0, float("nan"), round(rnd.lognormvariate(3, 2), 2)]))
+            for i in range(2000)]
     rows += rows[:300]
     df = spark.createDataFrame(rows, "row_id long, amt double").repartition(6)
     order = [F.desc_nulls_last("amt"), F.asc("row_id")]
@@ -116,4 +118,7 @@ def test_top_k_distinct_cut_equals_plain(spark):
         plain = rel.top_k_distinct(df, k, order).orderBy("rank").collect()
         cut = rel.top_k_distinct(df, k, order, value="amt", keys=["amt", "row_id"],
                                  max_merge_rows=0).orderBy("rank").collect()
-        assert [tuple(r) for r in cut] == [tuple(r) for r in plain]
+        def norm(rows):
+            return [tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in rows]
+
+        assert norm(cut) == norm(plain)
