@@ -179,3 +179,28 @@ def test_source_filter_uses_literal_in_column_type(spark):
     lit = loads.typed_literal(D("2023-01-01 00:00:00.000001"), spark.range(1).select(
         F.lit("2023-01-01").cast("timestamp_ntz").alias("t")).schema["t"].dataType)
     assert spark.range(1).select(lit.alias("v")).first()["v"] == D("2023-01-01 00:00:00.000001")
+
+
+def test_window_load_refuses_a_missing_export(spark, scratch):
+    from cardwise.plans import warehouse
+
+    with pytest.raises(EmptyInputError):
+        warehouse.initial_window_load(spark, f"{scratch}/no-such-folder")
+
+
+def test_high_water_mark_query_of_missing_folder(spark, scratch):
+    from cardwise.plans import warehouse
+
+    row = warehouse.high_water_mark(spark, f"{scratch}/no-such-folder").first()
+    assert row["hwm"] is None and row["rows"] == 0
+
+
+def test_other_read_failures_are_not_an_empty_cursor(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/bad", exist_ok=True)
+    with open(f"{scratch}/bad/part-0.parquet", "w") as handle:
+        handle.write("not parquet")
+    with pytest.raises(Exception) as info:
+        loads.high_water_mark(PathTarget(spark, f"{scratch}/bad"), TS).collect()
+    assert "TABLE_OR_VIEW_NOT_FOUND" not in str(info.value)
