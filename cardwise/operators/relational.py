@@ -229,9 +229,9 @@ def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool
     ``key`` sorts descending (or ascending) with NULL last; ``id_col`` breaks
     ties ascending and must be unique. A global row number would put every
     row in one task. Here rows are cut into blocks of (key, id range): each
-    block numbers its own rows in parallel, the block sizes (a small table,
-    at most ``max_blocks_per_key`` per key value, broadcast) are summed in
-    order to give each block its offset, and the two are added.
+    block numbers its own rows in parallel, the block sizes (at most
+    ``max_blocks_per_key`` rows per key value) are summed in order to give
+    each block its offset, and the two are added.
     """
     bounds = aggregate_literals(df, lo=F.min(id_col), hi=F.max(id_col))
     lo, hi = bounds["lo"], bounds["hi"]
@@ -244,7 +244,9 @@ def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool
     before = Window.orderBy(key_order, F.asc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(F.col(key).alias("_okey"), F.col("_blk").alias("_oblk"),
                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = blocked.join(F.broadcast(offsets),
+    # One offset row per (key value, block): small in practice but not bounded
+    # by construction, so adaptive execution picks the join from its size.
+    joined = blocked.join(offsets,
                           F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_blk") == F.col("_oblk")))
     return joined.select(*[F.col(f"`{c}`") for c in df.columns],
                          (F.col("_off") + F.col("_in")).cast("long").alias("position"))

@@ -80,3 +80,13 @@ def test_correlation_matrix_matches_numpy_and_handles_constants(spark):
                 x, y = np.array(pairs, dtype=float).T
                 assert math.isclose(r, np.corrcoef(x, y)[0, 1], rel_tol=1e-9)
                 assert got[(b, a)][0] == r
+
+
+def test_per_class_statistics_refuse_too_many_classes(spark):
+    import pytest
+
+    df = spark.createDataFrame([(i % 50, float(i)) for i in range(500)], "c int, v double")
+    with pytest.raises(explore.TooManyClassesError):
+        explore.density_by_class(df, "v", "c", max_classes=10)
+    with pytest.raises(explore.TooManyClassesError):
+        explore.box_stats(df, "v", "c", max_classes=10)
