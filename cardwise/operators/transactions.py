@@ -280,3 +280,23 @@ def fraud_rate_by_hour(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     return (per_txn.groupBy("hour", "category")
             .agg(F.count(F.lit(1)).alias("transactions"), F.sum("_f").cast("long").alias("frauds"))
             .withColumn("fraud_rate", F.col("frauds") / F.col("transactions")))
+
+
+def merchant_category_mix(txns: DataFrame) -> DataFrame:
+    """Per merchant and cleaned category: distinct transactions, their share
+    of the merchant's transactions, and the fraud rate.
+
+    Merchants whose category text varies show up with several rows. The
+    merchant totals are a second partial aggregate joined back on the
+    merchant; no window sorts a merchant's rows.
+    """
+    per_txn = (txns.filter(F.col("merchant").isNotNull())
+               .groupBy("merchant", clean_category("category").alias("category"), "trans_num")
+               .agg(F.max(_is_fraud()).alias("_f")))
+    mix = per_txn.groupBy("merchant", "category").agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("_f").cast("long").alias("frauds"))
+    totals = mix.groupBy(F.col("merchant").alias("_m")).agg(F.sum("transactions").alias("_t"))
+    joined = mix.join(totals, mix["merchant"] == totals["_m"])
+    return joined.select("merchant", "category", "transactions",
+                         (F.col("transactions") / F.col("_t")).alias("share"),
+                         (F.col("frauds") / F.col("transactions")).alias("fraud_rate"))

@@ -286,3 +286,20 @@ SELECT hour, category, count(*) AS transactions,
        (count(*) FILTER (WHERE is_fraud = 1)) / count(*) AS fraud_rate
 FROM t GROUP BY hour, category
 """
+
+
+def merchant_category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and category: transactions, share of the merchant, fraud rate."""
+    return tx.merchant_category_mix(load(spark, data_dir, "card_txns"))
+
+
+MERCHANT_CATEGORY_MIX_SQL = """
+WITH t AS (SELECT DISTINCT merchant, coalesce(category, 'travel') AS category, trans_num, is_fraud
+           FROM card_txns WHERE merchant IS NOT NULL),
+m AS (SELECT merchant, category, count(*) AS transactions,
+             count(*) FILTER (WHERE is_fraud = 1) AS frauds FROM t GROUP BY merchant, category)
+SELECT merchant, category, transactions,
+       transactions / sum(transactions) OVER (PARTITION BY merchant) AS share,
+       frauds / transactions AS fraud_rate
+FROM m
+"""
