@@ -33,15 +33,26 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+def _register(spark: SparkSession, table: str | None, sink: str) -> None:
+    """Expose the sink folder as a catalog table; reads of it, like reads of
+    the folder, only see files that the sink's commit log lists."""
+    if table:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{sink}'")
+        spark.catalog.refreshTable(table)
+
+
 def stream_incremental_load(spark: SparkSession, landing: str, schema: StructType, sink: str,
                             checkpoint: str,
                             transform: Callable[[DataFrame], DataFrame] | None = None,
-                            fmt: str = "parquet", files_per_trigger: int | None = 1000) -> str:
+                            fmt: str = "parquet", files_per_trigger: int | None = 1000,
+                            table: str | None = None) -> str:
     """Append every landed row (through ``transform``) to the files at ``sink``.
 
     The file sink commits each micro-batch in its own log, so readers of
     ``sink`` see each row exactly once even after a restart. Rows are never
-    dropped for being late: there is no watermark. Returns ``sink``.
+    dropped for being late: there is no watermark. With ``table``, a catalog
+    table over ``sink`` is registered (once) as the warehouse table.
+    Returns ``sink``.
     """
     rows = _source(spark, landing, schema, fmt, files_per_trigger)
     out = transform(rows) if transform else rows
@@ -49,17 +60,19 @@ def stream_incremental_load(spark: SparkSession, landing: str, schema: StructTyp
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(sink))
     query.awaitTermination()
+    _register(spark, table, sink)
     return sink
 
 
 def stream_dedup(spark: SparkSession, landing: str, schema: StructType, sink: str,
                  checkpoint: str, key: str = "trans_num", fmt: str = "parquet",
-                 files_per_trigger: int | None = 1000) -> str:
+                 files_per_trigger: int | None = 1000, table: str | None = None) -> str:
     """Append each ``key`` once, however late its copies land.
 
     Seen keys stay in the state store for good, so a copy arriving days
     later or after a restart is still suppressed. Rows with a NULL key are
-    all kept. Returns ``sink``.
+    all kept. With ``table``, a catalog table over ``sink`` is registered.
+    Returns ``sink``.
     """
     _use_rocksdb(spark)
     rows = _source(spark, landing, schema, fmt, files_per_trigger)
@@ -69,6 +82,7 @@ def stream_dedup(spark: SparkSession, landing: str, schema: StructType, sink: st
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start(sink))
     query.awaitTermination()
+    _register(spark, table, sink)
     return sink
 
 

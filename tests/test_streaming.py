@@ -30,9 +30,13 @@ def test_incremental_stream_loads_late_rows_once_across_restarts(spark, scratch)
     stream_incremental_load(spark, f"{landing}/f*", schema, sink, ckpt)
     # The second file holds a row 20 days older than everything loaded so far.
     _land(spark, landing, "f2", [_row(3, -20 * 24 * 60), _row(4, 60), _row(4, 60)])
-    stream_incremental_load(spark, f"{landing}/f*", schema, sink, ckpt)
-    stream_incremental_load(spark, f"{landing}/f*", schema, sink, ckpt)
+    from cardwise.session import scratch_database
+
+    table = f"{scratch_database(spark, 'test')}.loaded"
+    stream_incremental_load(spark, f"{landing}/f*", schema, sink, ckpt, table=table)
+    stream_incremental_load(spark, f"{landing}/f*", schema, sink, ckpt, table=table)
     assert sorted(r.row_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3, 4, 4]
+    assert sorted(r.row_id for r in spark.table(table).collect()) == [1, 2, 3, 4, 4]
 
 
 def test_dedup_stream_suppresses_copies_landing_later(spark, scratch):
