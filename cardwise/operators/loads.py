@@ -9,6 +9,7 @@ counted on the target afterwards, never by recomputing the batch.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -32,6 +33,8 @@ from cardwise.sources.targets import LoadTarget
 
 EVENT_TIME = "trans_date_trans_time"
 
+log = logging.getLogger(__name__)
+
 
 def _plus_days(value: Column, days: int) -> Column:
     return value + F.make_dt_interval(F.lit(days))
@@ -134,6 +137,7 @@ def initial_window_load(source: DataFrame, target: LoadTarget, ts: str = EVENT_T
     start = typed_literal(_require_source(source, ts), source.schema[ts].dataType)
     batch = source.filter((F.col(ts) >= start) & (F.col(ts) < _plus_days(start, days)))
     written = target.overwrite(batch)
+    log.info("initial window load: %d rows written", written)
     return LoadResult(batch, written)
 
 
@@ -158,6 +162,7 @@ def next_window_load(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIME
         t = typed_literal(nxt, cursor[1])
         batch = source.filter((F.col(ts) >= t) & (F.col(ts) <= _plus_days(t, days)))
     written = target.append(batch)
+    log.info("next window load: %d rows appended", written)
     return LoadResult(batch, written)
 
 
@@ -206,7 +211,9 @@ def windowed_backfill(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIM
         batch = F.when(cond, F.lit(number)) if batch is None else batch.when(cond, F.lit(number))
     rows = target.read().withColumn(
         batch_col, (batch if batch is not None else F.lit(None)).cast("int"))
-    return LoadResult(rows, target.row_count())
+    total = target.row_count()
+    log.info("backfill: %d batches, %d rows loaded", len(ends), total)
+    return LoadResult(rows, total)
 
 
 # ---------------------------------------------------------------- warehouse loads
@@ -215,7 +222,9 @@ def full_load(source: DataFrame, target: LoadTarget,
               transform: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
     """Snapshot ``source`` (through ``transform``) into the target, replacing it."""
     batch = transform(source) if transform else source
-    return LoadResult(batch, target.overwrite(batch))
+    written = target.overwrite(batch)
+    log.info("full load: %d rows written", written)
+    return LoadResult(batch, written)
 
 
 def incremental_load(source: DataFrame, target: LoadTarget, cursor: str,
@@ -234,8 +243,11 @@ def incremental_load(source: DataFrame, target: LoadTarget, cursor: str,
         batch = source.filter(F.col(cursor) > typed_literal(*mark))
     batch = transform(batch) if transform else batch
     if batch.isEmpty():
+        log.info("incremental load: nothing new, no write")
         return LoadResult(batch, 0)
-    return LoadResult(batch, target.append(batch))
+    written = target.append(batch)
+    log.info("incremental load: %d rows appended", written)
+    return LoadResult(batch, written)
 
 
 def latest_version(df: DataFrame, key: str, cursor: str) -> DataFrame:
@@ -283,7 +295,9 @@ def csv_to_database(spark: SparkSession, path: str, target: LoadTarget,
 
     opts = {k: v for k, v in CSV_ROUND_TRIP_OPTIONS.items() if k != "escape"}
     df = read_csv(spark, path, schema=schema, options=opts)
-    return LoadResult(df, target.overwrite(df))
+    written = target.overwrite(df)
+    log.info("CSV load: %d rows written", written)
+    return LoadResult(df, written)
 
 
 __all__ = [
