@@ -23,6 +23,13 @@ WHITESPACE_CLASS = (
     "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
 )
 
+# The white space Python's float() ignores around a number: the same set
+# without the file, group, record and unit separators.
+NUMBER_WHITESPACE_CLASS = (
+    "[\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}"
+    "\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+)
+
 # Decimal floating-point text as Python's float() accepts it (ASCII digits):
 # optional sign, digits with single underscores between them, optional
 # fraction and exponent; or nan / inf / infinity in any letter case.
@@ -101,11 +108,13 @@ def split_tokens(text: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Parse decimal floating-point text to a double; NULL when it is not one.
 
-    Surrounding white space is ignored. Underscores between digits,
-    ``nan`` and ``inf``/``infinity`` (any case, optional sign) are accepted;
-    hexadecimal, type suffixes (``1d``) and anything else give NULL.
+    Surrounding white space is ignored (as by Python's ``float``, which keeps
+    the file, group, record and unit separators). Underscores between
+    digits, ``nan`` and ``inf``/``infinity`` (any case, optional sign) are
+    accepted; hexadecimal, type suffixes (``1d``) and anything else give NULL.
     """
-    s = strip_whitespace(text)
+    s = F.regexp_replace(
+        _col(text), f"^{NUMBER_WHITESPACE_CLASS}+|{NUMBER_WHITESPACE_CLASS}+$", "")
     lowered = F.lower(s)
     special = (
         F.when(lowered.endswith("nan"), F.lit(float("nan")))

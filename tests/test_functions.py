@@ -47,6 +47,7 @@ def test_tokens_match_python_split_on_mixed_text(spark):
     ("-1e3", -1000.0), ("+2.5E-1", 0.25), ("inf", float("inf")), ("-Infinity", float("-inf")),
     ("1__0", None), ("_1", None), ("1_", None), ("0x1p3", None), ("1d", None), ("abc", None),
     ("", None), ("1.2.3", None), ("1e", None), ("- 1", None), (None, None),
+    ("1\x1c", None), ("\x1f2", None), ("\x852\xa0", 2.0),
 ])
 def test_parse_number_follows_python_float(spark, text, expected):
     got = _one(spark, text, parse_number)
