@@ -7,6 +7,7 @@ code generation with no Python worker.
 from __future__ import annotations
 
 import datetime as dt
+import unicodedata
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +40,12 @@ DECIMAL_NUMBER_PATTERN = (
 )
 SPECIAL_NUMBER_PATTERN = "^(?i)[+-]?(?:nan|inf|infinity)$"
 
+# Python's float() reads any Unicode decimal digit (Arabic-Indic, full-width
+# and so on) as its ASCII value; this table is built from that rule.
+_NON_ASCII_DIGITS = "".join(
+    chr(cp) for cp in range(0x80, 0x110000) if unicodedata.decimal(chr(cp), None) is not None)
+_ASCII_VALUES = "".join(str(unicodedata.decimal(c)) for c in _NON_ASCII_DIGITS)
+
 DEFAULT_CATEGORY = "travel"
 
 
@@ -109,12 +116,14 @@ def parse_number(text: Column | str) -> Column:
     """Parse decimal floating-point text to a double; NULL when it is not one.
 
     Surrounding white space is ignored (as by Python's ``float``, which keeps
-    the file, group, record and unit separators). Underscores between
+    the file, group, record and unit separators), and any Unicode decimal
+    digit counts as its ASCII digit. Underscores between
     digits, ``nan`` and ``inf``/``infinity`` (any case, optional sign) are
     accepted; hexadecimal, type suffixes (``1d``) and anything else give NULL.
     """
     s = F.regexp_replace(
         _col(text), f"^{NUMBER_WHITESPACE_CLASS}+|{NUMBER_WHITESPACE_CLASS}+$", "")
+    s = F.translate(s, _NON_ASCII_DIGITS, _ASCII_VALUES)
     lowered = F.lower(s)
     special = (
         F.when(lowered.endswith("nan"), F.lit(float("nan")))

@@ -48,6 +48,7 @@ def test_tokens_match_python_split_on_mixed_text(spark):
     ("1__0", None), ("_1", None), ("1_", None), ("0x1p3", None), ("1d", None), ("abc", None),
     ("", None), ("1.2.3", None), ("1e", None), ("- 1", None), (None, None),
     ("1\x1c", None), ("\x1f2", None), ("\x852\xa0", 2.0),
+    ("\u0663.5", 3.5), ("\uff11_\uff10", 10.0), ("\u00b2", None),
 ])
 def test_parse_number_follows_python_float(spark, text, expected):
     got = _one(spark, text, parse_number)

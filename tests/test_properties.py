@@ -17,7 +17,7 @@ from cardwise.sources.targets import CatalogTarget
 SETTINGS = settings(max_examples=12, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
 
-NUMBER_ALPHABET = "0123456789_.eE+-nafiINFty \t\x1cx"
+NUMBER_ALPHABET = "0123456789_.eE+-nafiINFty \t\x1cx\u0663\uff15\u09e7\u00b2"
 TEXT_ALPHABET = ("abcXYZ.,!'\u0130\u03a3\u03c3\u03c2\u00df\u00c61 \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0"
                  "\u1680\u2000\u2007\u200a\u200b\u2028\u2029\u202f\u205f\u3000\ufeff")
 
