@@ -31,14 +31,14 @@ def ngram_counts(text: bytes | None) -> np.ndarray | None:
     if not text or not any(map(str.isalpha, lowered := text.decode().lower())):
         return None
     words = b" " + b" ".join(lowered.encode().translate(_TO_LETTERS).split()) + b" "
-    counts = np.zeros(SLOTS, np.int64)
+    counts = np.zeros(SLOTS, np.int32)
     for at in range(0, len(words), BYTES_AT_ONCE):
         codes = np.frombuffer(words, np.uint8, offset=max(0, at - 3))[:BYTES_AT_ONCE + 3].astype(np.uint32)
         gram = codes
         for size in range(2, 5):
             gram = (gram[:-1] << np.uint32(8)) | codes[size - 1:]
             slots = ((gram + np.uint32(size)) * np.uint32(2654435761)) >> np.uint32(19)
-            counts += np.bincount(slots, minlength=SLOTS)
+            counts += np.bincount(slots, minlength=SLOTS).astype(np.int32)
     return counts
 
 
@@ -50,7 +50,7 @@ class LanguageModel:
     least_cosine: float
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
-        return unit(np.log1p(counts) * self.weights)
+        return unit(np.log1p(counts, dtype=np.float32) * self.weights.astype(np.float32))
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -85,7 +85,7 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", clusters: int = 6,
-                  texts_per_language: int = 1500, rejected_share: float = 0.0005) -> LanguageModel:
+                  texts_per_language: int = 1000, rejected_share: float = 0.0005) -> LanguageModel:
     """Learn centroids from rows with a language.
 
     N-gram statistics cover all rows. Centroids are clustered from about
@@ -107,17 +107,17 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
                            for x in (name, int(1_000_000 * min(1.0, texts_per_language / n)))))
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
 
-    def centroids(frame):
-        counts = [c for t in frame["text"] if t is not None and (c := ngram_counts(t.encode())) is not None]
-        if counts:
-            vectors = unit(np.log1p(np.stack(counts)) * weights)
-            found = _cluster(vectors, clusters)
-            reach = np.sort((vectors @ found.T).max(1))[int(rejected_share * len(vectors))]
-            frame = frame.iloc[:len(found)].assign(centroid=[c.tobytes() for c in found], reach=float(reach))
-        else:
-            frame = frame.iloc[:0].assign(centroid=None, reach=0.0)
-        return frame[["lang", "centroid", "reach"]]
-    rows = sorted(sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, reach double").collect())
+    scale = weights.astype(np.float32)
+
+    def centroids(table: pa.Table) -> pa.Table:
+        counts = [c for t in table["text"].cast(pa.binary()) if (c := ngram_counts(t.as_py())) is not None]
+        vectors = unit(np.stack([np.log1p(c, dtype=np.float32) * scale for c in counts])) if counts else None
+        found = _cluster(vectors, clusters) if counts else []
+        reach = np.sort((vectors @ found.T).max(1))[int(rejected_share * len(vectors))] if counts else 0.0
+        return pa.table({"lang": table["lang"][:1].to_pylist() * len(found), "centroid": [c.tobytes() for c in found],
+                         "reach": [float(reach)] * len(found)},
+                        pa.schema([("lang", pa.string()), ("centroid", pa.binary()), ("reach", pa.float64())]))
+    rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, reach double").collect())
     return LanguageModel([r["lang"] for r in rows],
                          np.array([np.frombuffer(r["centroid"], np.float32) for r in rows]).reshape(-1, SLOTS),
                          weights, 0.9 * min((r["reach"] for r in rows), default=0.0))

@@ -29,7 +29,7 @@ SHINGLES_AT_ONCE = 1 << 16
 #: Members compared in one block; larger blocks are cut into pairs of parts.
 BLOCK = 1024
 #: Fingerprint-and-tile comparisons held in memory at once.
-COMPARISONS = 1 << 16
+COMPARISONS = 1 << 14
 
 _ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
 
