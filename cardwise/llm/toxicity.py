@@ -70,8 +70,10 @@ def telling_words(labelled: DataFrame, text_column: str = "text", most: int = 20
     """Words and stems at least ``ratio`` times as frequent in toxic texts as in others, by their number of texts.
 
     The difference must also exceed chance by ``deviations`` standard
-    deviations. At most the ``most`` clearest words are returned.
+    deviations. At most the ``most`` clearest words are returned. Rows without
+    a grade are ignored.
     """
+    labelled = labelled.where(F.col("grade").isNotNull())
     toxic, texts = labelled.agg(F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0)), F.count("*")).first()
     if not 0 < toxic < texts:
         return []
@@ -165,8 +167,8 @@ def score_severity(df: DataFrame, model: SeverityModel, text_column: str = "text
 def grade_by_density(labelled: DataFrame, telling: list[bytes], text_column: str = "text") -> DataFrame:
     """``labelled`` with its toxic texts (``grade`` over 0) graded 1 or 2.
 
-    Grade 2 goes to texts of whose words at least as large a share is telling
-    as in the middle one of the toxic texts that have any.
+    Grade 2 goes to texts of whose words a larger share is telling than in the
+    middle one of the toxic texts that have any.
     """
     def share(texts):
         known: dict[bytes, bool] = {}
@@ -179,5 +181,5 @@ def grade_by_density(labelled: DataFrame, telling: list[bytes], text_column: str
     text = F.when(F.col("grade") > 0, F.col(text_column).cast("string"))
     shares = labelled.withColumn("__share", text_function("double", lambda: share)(text))
     middle = shares.where("__share > 0").agg(F.percentile_approx("__share", 0.5)).first()[0]
-    severe = F.coalesce(F.col("__share") >= F.lit(middle), F.lit(False)).cast("int")
+    severe = F.coalesce(F.col("__share") > F.lit(middle), F.lit(False)).cast("int")
     return shares.withColumn("grade", F.when(F.col("grade") > 0, 1 + severe).otherwise(F.col("grade"))).drop("__share")

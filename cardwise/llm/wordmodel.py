@@ -168,9 +168,13 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
          pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())], ["block", "task", "sums"])
 
 
-def train_classes(texts: DataFrame, rounds: int = 2, rate: float = 0.3) -> np.ndarray:
-    """Class weights from all ``texts`` (one column). Each text is used once, in one of the rounds."""
+def train_classes(texts: DataFrame, shares: np.ndarray, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
+    """Class weights from all ``texts`` (one column), starting from the classes' shares of all words.
+
+    Each text is used once, in one of the rounds.
+    """
     weights = np.zeros((KINDS * ROWS + 1, CLASSES), np.float32)
+    weights[-1] = np.log(shares)
     kind = "block int, task int, sums binary"
     text = F.col(texts.columns[0])
     for part in range(rounds):
@@ -224,7 +228,7 @@ def fit_words(texts: DataFrame) -> tuple[WordModel, DataFrame]:
             break
         least = row["step"]
     frequent = {} if least is None else {bytes(w): n for w, n in counts.where(step >= least).select("word", "n").toLocalIterator()}
-    return WordModel(train_classes(texts), np.log10(sizes), frequent, sum(r["n"] for r in by_class),
+    return WordModel(train_classes(texts, sizes / sizes.sum()), np.log10(sizes), frequent, sum(r["n"] for r in by_class),
                      sum(r["distinct"] for r in by_class)), counts
 
 
