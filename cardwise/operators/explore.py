@@ -16,27 +16,13 @@ from pyspark.sql import functions as F
 from cardwise.functions.columns import aggregate_literals
 
 
-class TooManyClassesError(ValueError):
-    """A per-class statistic was asked for a column with too many values."""
-
-
-def _check_classes(per_class: DataFrame, max_classes: int) -> None:
-    """Refuse more than ``max_classes`` classes: per-class tables are broadcast."""
-    n = per_class.count()
-    if n > max_classes:
-        raise TooManyClassesError(f"{n} classes; at most {max_classes} are supported")
-
-
-def density_by_class(df: DataFrame, value: str, by: str, points: int = 200,
-                     max_classes: int = 1000) -> DataFrame:
+def density_by_class(df: DataFrame, value: str, by: str, points: int = 200) -> DataFrame:
     """Gaussian kernel density of ``value`` per class, scaled by class share.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, sample standard deviation);
     ``points`` grid points from ``min - 3h`` to ``max + 3h`` of the class.
-    Equal values are counted once with a weight, and the grid (classes x
-    points rows, with the class count checked against ``max_classes``) is
-    broadcast, so the work is one pass over the distinct values per grid
-    point with no shuffle of the rows themselves.
+    Equal values are counted once with a weight and meet the grid (classes x
+    points rows) in a join, which Spark broadcasts if the grid is small.
     """
     rows = df.filter(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
     total = aggregate_literals(rows, n=F.count(F.lit(1)))["n"]
@@ -45,7 +31,6 @@ def density_by_class(df: DataFrame, value: str, by: str, points: int = 200,
                   F.min("_v").alias("_min"), F.max("_v").alias("_max"))
              .filter((F.col("_n") >= 2) & (F.col("_sd") > 0))
              .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
-    _check_classes(stats, max_classes)
     lo = F.col("_min") - 3 * F.col("_h")
     hi = F.col("_max") + 3 * F.col("_h")
     grid = stats.select(by, "_h", lo.alias("_lo"), hi.alias("_hi"),
@@ -54,7 +39,7 @@ def density_by_class(df: DataFrame, value: str, by: str, points: int = 200,
                            / F.lit(points - 1))
     weights = rows.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_w"))
     z = (F.col("x") - F.col("_v")) / F.col("_h")
-    contrib = weights.join(F.broadcast(grid), by).select(
+    contrib = weights.join(grid, by).select(
         by, "point", "x", "_h", (F.col("_w") * F.exp(-0.5 * z * z)).alias("_k"))
     norm = F.lit(1.0 / math.sqrt(2 * math.pi))
     return (contrib.groupBy(by, "point", "x", "_h").agg(F.sum("_k").alias("_s"))
@@ -62,13 +47,12 @@ def density_by_class(df: DataFrame, value: str, by: str, points: int = 200,
                     (F.col("_s") * norm / (F.col("_h") * total)).alias("density")))
 
 
-def box_stats(df: DataFrame, value: str, by: str, max_classes: int = 1000) -> DataFrame:
+def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Box-plot figures per class: n, quartiles (linear interpolation),
     Tukey whiskers (furthest values within 1.5 IQR) and outlier count.
 
     Quartiles use Spark's exact percentile, which keeps one counter per
-    distinct value of a group. The per-class fences are broadcast, with the
-    class count checked against ``max_classes``.
+    distinct value of a group. The per-class fences are joined back.
     """
     rows = df.filter(F.col(value).isNotNull()).select(by, value)
     q = (rows.groupBy(by)
@@ -76,11 +60,10 @@ def box_stats(df: DataFrame, value: str, by: str, max_classes: int = 1000) -> Da
               F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
          .select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3")))
-    _check_classes(q, max_classes)
     fences = q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf"))
     v = F.col(value)
-    whiskers = (rows.join(F.broadcast(fences), by).groupBy(by)
+    whiskers = (rows.join(fences, by).groupBy(by)
                 .agg(F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
                      F.max(F.when(v <= F.col("_hf"), v)).alias("upper_whisker"),
                      F.count_if((v < F.col("_lf")) | (v > F.col("_hf"))).alias("outliers")))

@@ -289,12 +289,15 @@ def stamp_changes(previous: DataFrame, current: DataFrame, key: str, at,
 
 
 def csv_to_database(spark: SparkSession, path: str, target: LoadTarget,
-                    schema: StructType | str | None = None) -> LoadResult:
-    """Replace a table with a header CSV export, unchanged."""
+                    schema: StructType | str | None = None, multiline: bool = False) -> LoadResult:
+    """Replace a table with a header CSV export, unchanged.
+
+    ``multiline`` is for exports with line breaks inside quoted fields.
+    """
     from cardwise.sources.files import CSV_ROUND_TRIP_OPTIONS, read_csv
 
     opts = {k: v for k, v in CSV_ROUND_TRIP_OPTIONS.items() if k != "escape"}
-    df = read_csv(spark, path, schema=schema, options=opts)
+    df = read_csv(spark, path, schema=schema, options=opts, multiline=multiline)
     written = target.overwrite(df)
     log.info("CSV load: %d rows written", written)
     return LoadResult(df, written)

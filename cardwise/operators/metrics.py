@@ -52,7 +52,8 @@ def roc_auc(df: DataFrame, label: str, score: str, blocks: int = 1024) -> DataFr
                  .agg(F.count_if(lab == 1).alias("_pos"), F.count_if(lab == 0).alias("_neg")))
     probs = [i / blocks for i in range(1, blocks)]
     cuts = per_score.approxQuantile("_s", probs, 1.0 / (4 * blocks)) if blocks > 1 else []
-    splits = [float("-inf")] + sorted({c for c in cuts if c == c}) + [float("inf")]
+    finite = {c for c in cuts if abs(c) < float("inf")} or {0.0}  # NaN isn't below infinity
+    splits = [float("-inf"), *sorted(finite), float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_blk",
                           handleInvalid="keep").transform(per_score)
     within = (Window.partitionBy("_blk").orderBy("_s")

@@ -126,41 +126,50 @@ def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column] | None = None)
     return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
-def _log_bucket(c: Column) -> Column:
-    """A bucket number that never decreases as the value grows: 64 buckets
-    per natural-log unit on each side of zero (at most about 90,000 in all).
-    NULL and NaN get no bucket (NULL)."""
-    d = c.cast("double")
-    mag = F.floor(F.log1p(F.abs(d)) * 64)
-    return F.when(F.isnan(d), F.lit(None)).otherwise(F.when(d >= 0, mag).otherwise(-mag - 1))
+def order_cut(df: DataFrame, key: str, n: int, descending: bool = False, ranges: int = 1024) -> Column | None:
+    """A filter that keeps the first ``n`` rows in the order of a numeric ``key``, and few others.
+
+    Rows are counted in equal ranges between the smallest and the largest
+    key. The range in which the ``n``-th row lies is divided again, until it
+    holds no more rows than are still wanted from it, twice over, or a single
+    value. Each step is one aggregation with at most ``ranges`` result rows.
+    None if fewer than ``n`` rows have a key. NaN counts as the largest value.
+    """
+    value = F.col(key)
+    number = value.cast("double")
+    usual = ~F.isnan(number) & (F.abs(number) < float("inf"))
+    part, wanted = df.filter(value.isNotNull()), n
+    low, high = part.filter(usual).agg(F.min(value), F.max(value)).first()
+    while True:
+        start = float(low if low is not None else 0)
+        width = (float(high if high is not None else 0) / ranges - start / ranges) or 1.0
+        place = (F.when(F.isnan(number), ranges + 1).when(number == float("inf"), ranges)
+                 .when(number == float("-inf"), -1)
+                 .otherwise(F.least(F.floor(number / width - start / width), F.lit(ranges - 1))))
+        found = part.groupBy(place.alias("place")).agg(
+            F.count(F.lit(1)).alias("rows"), F.min(value).alias("low"), F.max(value).alias("high")).collect()
+        for row in sorted(found, key=lambda r: r["place"], reverse=descending):
+            if row["rows"] >= wanted:
+                break
+            wanted -= row["rows"]
+        else:
+            return None
+        same = row["low"] == row["high"] or not -1 < row["place"] < ranges or (row["low"], row["high"]) == (low, high)
+        if row["rows"] <= 2 * wanted or same:
+            return value >= F.lit(row["low"]) if descending else value <= F.lit(row["high"])
+        low, high = row["low"], row["high"]
+        part = part.filter(value.between(F.lit(low), F.lit(high)))
 
 
-def smallest_rows(df: DataFrame, key: str, n: int, max_merge_rows: int = 2_000_000) -> DataFrame:
+def smallest_rows(df: DataFrame, key: str, n: int) -> DataFrame:
     """The ``n`` rows with the smallest ``key`` (rows counted one by one, NULL last).
 
-    An ordered limit keeps ``n`` rows per input partition and merges them in
-    one task, so its merge holds up to ``partitions * n`` rows. While that
-    bound is at most ``max_merge_rows`` the ordered limit is used as it is.
-    Beyond it, for a numeric key, one pass counts rows per log-scale bucket
-    of the key (a bounded number of buckets), the lowest buckets that
-    together hold ``n`` rows are kept, and only their rows are ordered and
-    limited. Every row the ordered limit could return lies in those buckets,
-    so the result is the same.
+    An ordered limit merges ``n`` rows of every input partition in one task.
+    For a numeric key, rows beyond the cut-off are therefore left out first,
+    so the merge holds few more than ``n`` rows however large the table is.
     """
-    ordered = df.orderBy(F.asc_nulls_last(key))
-    dtype = df.schema[key].dataType
-    if not isinstance(dtype, NumericType) or df.rdd.getNumPartitions() * n <= max_merge_rows:
-        return ordered.limit(n)
-    bucket = _log_bucket(F.col(key))
-    hist = (df.filter(bucket.isNotNull()).groupBy(bucket.alias("_b"))
-            .agg(F.count(F.lit(1)).alias("_n")).collect())
-    seen = 0
-    for row in sorted(hist, key=lambda r: r["_b"]):
-        seen += row["_n"]
-        if seen >= n:
-            kept = df.filter(bucket <= F.lit(row["_b"]))
-            return kept.orderBy(F.asc_nulls_last(key)).limit(n)
-    return ordered.limit(n)
+    cut = order_cut(df, key, n) if isinstance(df.schema[key].dataType, NumericType) else None
+    return (df if cut is None else df.filter(cut)).orderBy(F.asc_nulls_last(key)).limit(n)
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
@@ -174,38 +183,17 @@ def top_k(df: DataFrame, k: int, order: Sequence[Column]) -> DataFrame:
 
 
 def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column],
-                   value: str | None = None, keys: Sequence[str] = (),
-                   max_merge_rows: int = 2_000_000) -> DataFrame:
+                   value: str | None = None, keys: Sequence[str] = ()) -> DataFrame:
     """The first ``k`` distinct ``order`` keys, with ``rank`` 1..k, one row each.
 
-    Copies of a row share its key. A dense rank with a limit is cut per
-    partition before the final merge, which then holds up to ``partitions *
-    k`` rows plus copies. ``order`` must identify a row (end it with a
-    unique key). When ``order`` starts with ``value`` descending, ``keys``
-    names the columns it sorts by, and the merge bound exceeds
-    ``max_merge_rows``, a histogram of ``value`` over log-scale buckets (one
-    pass, a bounded number of rows) picks the lowest bucket that still
-    leaves ``k`` distinct keys above it, and only those rows are ranked; the
-    result is the same.
+    Copies of a row share its key. ``order`` must identify a row (end it with
+    a unique key). When ``order`` starts with the numeric column ``value``
+    descending, ``keys`` names the columns it sorts by; then rows beyond the
+    cut-off value are left out before one task ranks what remains.
     """
-    source = df
-    if value is not None and keys and df.rdd.getNumPartitions() * k > max_merge_rows:
-        bucket = _log_bucket(F.col(value))
-        hist = (df.filter(F.col(value).isNotNull()).groupBy(bucket.alias("_b"))
-                .agg(F.count(F.lit(1)).alias("_n")).collect())
-        # NaN sorts above every number, so its rows (bucket NULL) come first.
-        seen = sum(r["_n"] for r in hist if r["_b"] is None)
-        is_nan = F.isnan(F.col(value).cast("double"))
-        for row in sorted((r for r in hist if r["_b"] is not None), key=lambda r: -r["_b"]):
-            seen += row["_n"]
-            if seen < k:
-                continue
-            above = df.filter(is_nan | (bucket >= F.lit(row["_b"])))
-            if above.select(*keys).distinct().count() >= k:
-                source = above
-                break
+    cut = order_cut(df.select(*keys).distinct(), value, k, descending=True) if value and keys else None
     w = Window.orderBy(*order)
-    ranked = source.withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
+    ranked = (df if cut is None else df.filter(cut)).withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
     return ranked.dropDuplicates(["rank"]).withColumn("rank", F.col("rank").cast("int"))
 
 

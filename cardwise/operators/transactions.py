@@ -18,6 +18,7 @@ from pyspark.sql.window import Window
 
 from cardwise.functions.columns import aggregate_literals, clean_category, event_date
 from cardwise.operators.relational import top_k, top_k_distinct
+from cardwise.session import materialize
 
 EVENT_TIME = "trans_date_trans_time"
 
@@ -70,16 +71,18 @@ def duplicate_transactions(txns: DataFrame, key: str = "trans_num",
     """Transaction numbers held by more than one row.
 
     ``copies`` counts rows, ``variants`` counts distinct whole rows and
-    ``first_row_id`` is the smallest ``row_id``. One hash partitioning on
-    the key serves both groupings, so the table shuffles once.
+    ``first_row_id`` is the smallest ``row_id``. Rows are first counted per
+    number, which each task does for its own rows; only rows of repeated
+    numbers are then compared whole. Rows without a number are one group.
     """
-    by_key = txns.repartition(key)
-    whole = by_key.groupBy(*txns.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return (whole.groupBy(key)
-            .agg(F.sum("_n").cast("long").alias("copies"),
-                 F.count(F.lit(1)).alias("variants"),
-                 F.min(order_key).alias("first_row_id"))
-            .filter(F.col("copies") > 1))
+    counts = (txns.groupBy(key).agg(F.count(F.lit(1)).alias("copies"), F.min(order_key).alias("first_row_id"))
+              .filter(F.col("copies") > 1))
+    counts = materialize(counts, "repeated")  # then Spark knows its size when it plans the joins
+    repeated = counts.select(F.col(key).alias("_key"))
+    variants = (txns.join(repeated, txns[key].eqNullSafe(repeated["_key"]), "left_semi")
+                .distinct().groupBy(F.col(key).alias("_key")).agg(F.count(F.lit(1)).alias("variants")))
+    return (counts.join(variants, counts[key].eqNullSafe(variants["_key"]))
+            .select(key, "copies", "variants", "first_row_id"))
 
 
 def card_spend_profile(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
@@ -228,12 +231,12 @@ def _micros(c: Column) -> Column:
 
 
 def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
-                    windows: Sequence[tuple[str, int]], bucket_seconds: int = 7 * 86400) -> DataFrame:
+                    windows: Sequence[tuple[str, int]], bucket_seconds: int = 2 * 86400) -> DataFrame:
     """Per row: count and sum of ``value`` over earlier rows of the same key.
 
     For each ``(name, seconds)`` in ``windows`` the row gets ``<name>_count``
     and ``<name>_sum`` over rows with the same ``key`` and a time in
-    ``[ts - seconds, ts)``. A window partitioned by key alone would sort a
+    ``[ts - seconds, ts)``; without such rows both are 0. A window partitioned by key alone would sort a
     hot key's rows in one task. Instead time is cut into buckets of
     ``bucket_seconds``; a row near the end of its bucket is also emitted, as
     context only, into the next bucket (one ``explode``, no second scan), and
@@ -251,13 +254,21 @@ def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
     copies = copies.otherwise(F.array(F.struct(b.alias("b"), F.lit(True).alias("own"))))
     spread = df.select("*", t.alias("_t"), F.explode(copies).alias("_c")).select(
         "*", F.col("_c.b").alias("_b"), F.col("_c.own").alias("_own")).drop("_c")
+    # A window that slides is summed anew for every row. Running totals are
+    # not, and the total before ts less that before ts - seconds is the same.
+    # Decimals make the difference exact.
+    def before(micros: int) -> Window:
+        return Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -micros)
+
+    timed, amount = F.col("_t").isNotNull(), F.col(value).cast("decimal(28,6)")
+    zero = F.lit(0).cast("decimal(38,6)")
     out = spread
     for name, seconds in windows:
-        w = (Window.partitionBy(key, "_b").orderBy("_t")
-             .rangeBetween(-seconds * 1_000_000, -1))
-        timed = F.col("_t").isNotNull()
-        out = (out.withColumn(f"{name}_count", F.when(timed, F.count(F.col(value)).over(w)))
-               .withColumn(f"{name}_sum", F.when(timed, F.sum(F.col(value)).over(w))))
+        recent, older = before(1), before(seconds * 1_000_000 + 1)
+        total = F.coalesce(F.sum(amount).over(recent), zero) - F.coalesce(F.sum(amount).over(older), zero)
+        out = (out.withColumn(f"{name}_count", F.when(timed, F.count(F.col(value)).over(recent)
+                                                      - F.count(F.col(value)).over(older)))
+               .withColumn(f"{name}_sum", F.when(timed, total).cast("double")))
     return out.filter(F.col("_own")).drop("_t", "_b", "_own")
 
 

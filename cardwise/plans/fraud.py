@@ -62,31 +62,17 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(model.cap_majority_class(complete, "is_fraud", "id", CAP), "prepared")
 
 
-# Fitted models of this application, by input folder, so the scoring queries
-# reuse the model that the training query fitted.
-_MODELS: dict[tuple[str, str], PipelineModel] = {}
-
-
-def _model_key(spark: SparkSession, data_dir: str) -> tuple[str, str]:
-    return spark.sparkContext.applicationId, data_dir
-
-
 def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The classifier fitted on the training split; saved under the shared folder."""
-    key = _model_key(spark, data_dir)
-    if key not in _MODELS:
-        train, _ = model.train_test_split(_prepared(spark, data_dir), "id", (0.8, 0.2), SEED)
-        fitted = model.train_classifier(train, model.FEATURES, "is_fraud", max_iter=10)
-        fitted.write().overwrite().save(scratch_path(spark, "fraud-model"))
-        _MODELS[key] = fitted
-    return _MODELS[key]
+    """The classifier, fitted on the training split of the table as it is now."""
+    train, _ = model.train_test_split(_prepared(spark, data_dir), "id", (0.8, 0.2), SEED)
+    return model.train_classifier(train, model.FEATURES, "is_fraud", max_iter=10)
 
 
 def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, rebalance, train, evaluate on the test split and write scored rows.
 
     The cleaned warehouse table is written first and read back; the fitted
-    model is saved under the shared folder and kept for later scoring; every
+    model is saved under the shared folder; every
     rebalanced row is written with its prediction to a predictions table.
     """
     db = scratch_database(spark, "fraud")
@@ -96,7 +82,6 @@ def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     result = model.fraud_pipeline(spark, warehouse.read(), model.FEATURES, "is_fraud", "id",
                                   CAP, SEED, max_iter=10)
     result.model.write().overwrite().save(scratch_path(spark, "fraud-model"))
-    _MODELS[_model_key(spark, data_dir)] = result.model
     CatalogTarget(spark, f"{db}.predictions").overwrite(result.scored)
     return result.evaluation
 

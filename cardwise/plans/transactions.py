@@ -260,9 +260,9 @@ WITH t AS (SELECT trans_num, max(cc_num) AS cc_num, max(trans_date_trans_time) A
            FROM card_txns GROUP BY trans_num)
 SELECT trans_num, cc_num, ts AS trans_date_trans_time, amt, is_fraud,
        CASE WHEN ts IS NOT NULL THEN count(amt) OVER h END AS txns_1h,
-       CASE WHEN ts IS NOT NULL THEN sum(amt) OVER h END AS spend_1h,
+       CASE WHEN ts IS NOT NULL THEN coalesce(sum(amt) OVER h, 0) END AS spend_1h,
        CASE WHEN ts IS NOT NULL THEN count(amt) OVER d END AS txns_24h,
-       CASE WHEN ts IS NOT NULL THEN sum(amt) OVER d END AS spend_24h
+       CASE WHEN ts IS NOT NULL THEN coalesce(sum(amt) OVER d, 0) END AS spend_24h
 FROM t
 WINDOW h AS (PARTITION BY cc_num ORDER BY ts
              RANGE BETWEEN INTERVAL 1 HOUR PRECEDING AND INTERVAL 1 MICROSECOND PRECEDING),

@@ -146,7 +146,6 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     def clean(df: DataFrame) -> DataFrame:
         return loads.clean_transactions(df, as_of=AS_OF)
 
-    loads.full_load(source, target, clean)
     loads.full_load(source, target, clean)
     return target.read()
 

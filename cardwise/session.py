@@ -8,7 +8,6 @@ session without that setting gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,10 +75,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the shared folder for one run of one job."""
-    path = f"{shared_root(spark)}/cardwise/{purpose}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return f"{shared_root(spark)}/cardwise/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def scratch_database(spark: SparkSession, purpose: str) -> str:

@@ -98,6 +98,29 @@ class CatalogTarget(LoadTarget):
         return value, table.schema[col].dataType
 
 
+# SQL states for a table that isn't there: PostgreSQL, MySQL and H2 (two versions), SQL Server, Derby, Db2.
+MISSING_TABLE_STATES = {"42P01", "42S02", "42S03", "42S04", "S0002", "42X05", "42704"}
+# Oracle's state is general; its error code says more.
+MISSING_TABLE_CODES = {("42000", 942)}
+
+
+def reports_missing_table(error: BaseException) -> bool:
+    """Whether a database refused a query because its table does not exist.
+
+    Follows the Java causes of an error down to the one with an SQL state. A
+    missing database, a refused login and the like are not a missing table.
+    """
+    cause = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+    while cause is not None:
+        try:
+            state, code = cause.getSQLState(), cause.getErrorCode()
+        except Exception:  # this cause is no SQL error
+            cause = cause.getCause()
+            continue
+        return state in MISSING_TABLE_STATES or (state, code) in MISSING_TABLE_CODES
+    return False
+
+
 class JdbcTarget(LoadTarget):
     """A table in a JDBC database; the aggregate for the cursor runs there."""
 
@@ -114,8 +137,8 @@ class JdbcTarget(LoadTarget):
             read_jdbc_query(self.spark, self.conn,
                             f"SELECT 1 AS one FROM {self.table} WHERE 1 = 0").schema
             return True
-        except Exception as exc:  # the JDBC driver reports a missing table its own way
-            if "not exist" in str(exc).lower() or "not found" in str(exc).lower():
+        except Exception as exc:
+            if reports_missing_table(exc):
                 return False
             raise
 

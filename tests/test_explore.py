@@ -82,11 +82,7 @@ def test_correlation_matrix_matches_numpy_and_handles_constants(spark):
                 assert got[(b, a)][0] == r
 
 
-def test_per_class_statistics_refuse_too_many_classes(spark):
-    import pytest
-
-    df = spark.createDataFrame([(i % 50, float(i)) for i in range(500)], "c int, v double")
-    with pytest.raises(explore.TooManyClassesError):
-        explore.density_by_class(df, "v", "c", max_classes=10)
-    with pytest.raises(explore.TooManyClassesError):
-        explore.box_stats(df, "v", "c", max_classes=10)
+def test_per_class_statistics_take_any_number_of_classes(spark):
+    df = spark.range(6000).selectExpr("id % 1500 AS c", "CAST(id AS double) AS v")
+    assert explore.density_by_class(df, "v", "c", points=2).count() == 3000
+    assert explore.box_stats(df, "v", "c").agg({"n": "sum"}).first()[0] == 6000

@@ -120,9 +120,10 @@ def test_incremental_filter_reaches_the_scan(spark, scratch):
 
 
 def test_clean_transactions_fixture(spark):
-    rows = [("1", None, "4000", "Ann", "Lee", 500, "1980-05-15", D("2023-01-01 12:00:00")),
-            ("2", "shopping", "4001", "Bo", "Kim", 900, "1990-08-25", D("2023-01-02 14:00:00")),
-            ("3", "", "4002", "Cy", "Do", None, "1987-02-30", None)]
+    # Made up: a leap-day birth, a date in another format, missing and empty categories.
+    rows = [("r9", "grocery_pos", "5500", "Ida", "Noor", 12, "1963-11-02", D("2024-02-29 23:59:59")),
+            ("r7", None, "5501", "Odo", "Pell", None, "2000-02-29", D("2023-06-30 00:00:00")),
+            ("r8", "", "5502", None, "Quist", 70, "31/12/1999", None)]
     df = spark.createDataFrame(rows, "id string, category string, cc_num string, first string, "
                                      "last string, city_pop int, dob string, "
                                      f"{TS} timestamp")
@@ -130,8 +131,8 @@ def test_clean_transactions_fixture(spark):
     assert out.columns == ["id", "category", "first_name", "last_name", "population", "dob",
                            TS, "Age", "Date"]
     got = [(r["category"], r["Age"], r["Date"]) for r in out.orderBy("id").collect()]
-    assert got == [("travel", 44, dt.date(2023, 1, 1)), ("shopping", 34, dt.date(2023, 1, 2)),
-                   ("", None, None)]
+    assert got == [("travel", 24, dt.date(2023, 6, 30)), ("", None, None),
+                   ("grocery_pos", 61, dt.date(2024, 2, 29))]
 
 
 def test_latest_version_keeps_tied_distinct_versions(spark):

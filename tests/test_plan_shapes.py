@@ -49,9 +49,10 @@ def test_top_transactions_cut_each_partition_first(spark, data_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
-def test_duplicates_shuffle_once(spark, data_dir):
+def test_duplicates_leave_whole_rows_where_they_are(spark, data_dir):
+    """Only rows of repeated numbers, which the first join picks out, are shuffled whole."""
     plan = _plan(transactions.duplicate_transactions(spark, data_dir))
-    assert plan.count("Exchange hashpartitioning") == 1
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan
 
 
 def test_hot_card_totals_are_partial_aggregates(spark, data_dir):

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from cardwise.operators import relational as rel
 
-# Made-up staff rows for the test.
-EMPLOYEES = [(1, "John", "Doe", "HR", 50000.0), (2, "Jane", "Roe", "Finance", 60000.0),
-             (3, "Max", "Lee", "IT", 70000.0), (4, "Amy", "Kim", "Sales", 55000.0),
-             (5, "Tom", "Ray", "IT", 65000.0)]
-DEPARTMENTS = [(1, "HR", 1), (2, "Finance", 2), (3, "IT", 3), (4, "Sales", 4)]
+# Staff made up for the test: one person manages two departments, one
+# department's manager has left, and one person has no department.
+EMPLOYEES = [(10, "Ada", "Quill", "Lab", 41000.0), (11, "Bela", "Ito", "Lab", None),
+             (12, "Cato", "Ruiz", "Lab", 39500.0), (13, "Dina", "Voss", None, 62000.0)]
+DEPARTMENTS = [(7, "Lab", 12), (8, "Archive", 12), (9, "Field", 99)]
 
 
 @pytest.fixture()
@@ -36,12 +36,12 @@ def _counts(e, d):
 
 
 def test_joins_before_the_delete(staff):
-    assert _counts(*staff) == (4, 5, 4, 5, 20, 2, 4)
+    assert _counts(*staff) == (2, 5, 3, 6, 12, 6, 2)
 
 
 def test_joins_after_the_delete(staff):
     e, d = staff
-    assert _counts(e.filter("employee_id <> 5"), d) == (4, 4, 4, 4, 16, 0, 4)
+    assert _counts(e.filter("employee_id <> 12"), d) == (0, 3, 3, 6, 9, 2, 0)
 
 
 def test_salted_peer_pairs_equal_plain_ones(spark):
@@ -81,12 +81,11 @@ def test_smallest_rows_equals_ordered_limit(spark):
     df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k long, i long").repartition(5)
     ordered = sorted(k for k in keys if k is not None) + [None] * 4
     for n in (1, 7, 100, 2999, 3005):
-        for bound in (0, 10**9):
-            got = [r.k for r in rel.smallest_rows(df, "k", n, max_merge_rows=bound).collect()]
-            assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
+        got = [r.k for r in rel.smallest_rows(df, "k", n).collect()]
+        assert sorted(got, key=lambda k: (k is None, k or 0)) == ordered[:n]
     skewed = spark.createDataFrame([(float(x),) for x in [0.0] * 50 + [1e9, -3.5, -1e12, float("nan")]],
                                    "k double")
-    got = sorted(r.k for r in rel.smallest_rows(skewed, "k", 10, max_merge_rows=0).collect())
+    got = sorted(r.k for r in rel.smallest_rows(skewed, "k", 10).collect())
     assert got == [-1e12, -3.5] + [0.0] * 8
 
 
@@ -116,9 +115,24 @@ def test_top_k_distinct_cut_equals_plain(spark):
     order = [F.desc_nulls_last("amt"), F.asc("row_id")]
     for k in (1, 10, 150, 1990, 2500):
         plain = rel.top_k_distinct(df, k, order).orderBy("rank").collect()
-        cut = rel.top_k_distinct(df, k, order, value="amt", keys=["amt", "row_id"],
-                                 max_merge_rows=0).orderBy("rank").collect()
+        cut = rel.top_k_distinct(df, k, order, value="amt", keys=["amt", "row_id"]).orderBy("rank").collect()
         def norm(rows):
             return [tuple("nan" if isinstance(x, float) and x != x else x for x in r) for r in rows]
 
         assert norm(cut) == norm(plain)
+
+
+def test_order_cut_keeps_few_rows_beyond_the_wanted_ones(spark):
+    from decimal import Decimal
+
+    large = spark.range(10**12, 10**12 + 200_000).withColumnRenamed("id", "k")
+    assert 500 <= large.filter(rel.order_cut(large, "k", 500)).count() <= 1000
+    assert 500 <= large.filter(rel.order_cut(large, "k", 500, descending=True)).count() <= 1000
+    assert rel.order_cut(large, "k", 200_001) is None
+    spread = spark.createDataFrame([(x,) for x in (-2**63, 2**63 - 1, 5, 5, 5, 6, None)], "k long")
+    assert sorted(r.k for r in rel.smallest_rows(spread, "k", 3).collect()) == [-2**63, 5, 5]
+    odd = spark.createDataFrame([(float(x),) for x in ("nan", "inf", "-inf", "1", "nan")], "k double")
+    assert [r.k for r in rel.smallest_rows(odd, "k", 2).collect()] == [float("-inf"), 1.0]
+    exact = spark.createDataFrame([(Decimal(x),) for x in ("1.10", "1.11", "9.00")], "k decimal(10,2)")
+    assert [r.k for r in rel.smallest_rows(exact, "k", 2).collect()] == [Decimal("1.10"), Decimal("1.11")]
+    assert rel.smallest_rows(exact.limit(0), "k", 2).count() == 0

@@ -70,3 +70,43 @@ def test_jdbc_connection_hides_its_password():
     assert "not-a-real-secret" not in repr(conn)
     assert conn.options() == {"url": "jdbc:postgresql://db.example/warehouse", "sslmode": "require",
                               "user": "loader", "password": "not-a-real-secret"}
+
+
+def test_read_csv_matches_columns_by_header_name(spark, scratch):
+    import pytest
+
+    from cardwise.sources.files import read_csv
+
+    # Names and notes made up for the test.
+    spark.createDataFrame([("Moss", "Kay", 3)], "last string, first string, n int").write.csv(f"{scratch}/c", header=True)
+    row = read_csv(spark, f"{scratch}/c", "first string, last string, n int").first()
+    assert tuple(row) == ("Kay", "Moss", 3)
+    with pytest.raises(ValueError, match="header"):
+        read_csv(spark, f"{scratch}/c", "first string, surname string, n int")
+
+
+def test_csv_to_database_keeps_line_breaks_in_fields(spark, scratch):
+    from cardwise.operators.loads import csv_to_database
+    from cardwise.sources.targets import PathTarget
+
+    spark.createDataFrame([(1, "two\nlines"), (2, "one")], "id int, note string").write.csv(f"{scratch}/m", header=True)
+    target = PathTarget(spark, f"{scratch}/loaded")
+    csv_to_database(spark, f"{scratch}/m", target, "id int, note string", multiline=True)
+    assert sorted(map(tuple, target.read().collect())) == [(1, "two\nlines"), (2, "one")]
+
+
+def test_only_a_missing_table_counts_as_missing():
+    from cardwise.sources.targets import reports_missing_table
+
+    class SqlError:  # stands in for a Java exception
+        def __init__(self, state, code=0):
+            self.getSQLState, self.getErrorCode = lambda: state, lambda: code
+
+    class Wrapped(Exception):
+        def __init__(self, cause):
+            self.java_exception = type("Outer", (), {"getCause": lambda _: cause})()
+
+    for state, code, missing in (("42P01", 0, True), ("42S02", 1146, True), ("42000", 942, True),
+                                 ("3D000", 0, False), ("28000", 1045, False), ("42000", 1049, False)):
+        assert reports_missing_table(Wrapped(SqlError(state, code))) is missing
+    assert not reports_missing_table(ValueError("table does not exist"))

@@ -179,5 +179,14 @@ def test_trailing_totals_match_brute_force_across_buckets(spark):
         for seconds in (600, 1800):
             vals = [v for _, k2, t2, v in rows
                     if k2 == k and t2 is not None and ts - dt.timedelta(seconds=seconds) <= t2 < ts]
-            expected += [len(vals), sum(vals) if vals else None]
+            expected += [len(vals), sum(vals)]
         assert got[i] == tuple(expected), i
+
+
+def test_roc_auc_of_empty_and_infinite_scores(spark):
+    from cardwise.operators.metrics import roc_auc
+
+    df = spark.createDataFrame([(1, float("inf")), (0, float("-inf")), (1, float("inf")), (0, float("inf"))],
+                               "y int, s double")
+    assert tuple(roc_auc(df, "y", "s").first()) == (0.75, 2, 2)
+    assert tuple(roc_auc(df.limit(0), "y", "s").first()) == (None, 0, 0)
