@@ -85,13 +85,14 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
 
 
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", clusters: int = 6,
-                  texts_per_language: int = 1000, rejected_share: float = 0.0005) -> LanguageModel:
+                  texts_per_language: int = 1000, least_share: float = 0.075) -> LanguageModel:
     """Learn centroids from rows with a language.
 
     N-gram statistics cover all rows. Centroids are clustered from about
     ``texts_per_language`` texts of each language, chosen by a hash of the
-    text. Texts are rejected below the cosine that all but ``rejected_share``
-    of these reach, less a tenth. Rows without language or letters teach nothing.
+    text. Texts whose largest cosine is below ``least_share`` of what is usual
+    among these are rejected; short texts have few n-grams and small cosines,
+    so the limit is low. Rows without language or letters teach nothing.
     """
     texts = labelled.where(F.col(lang_column).isNotNull()).select(
         F.col(text_column).cast("string").alias("text"), F.col(lang_column).alias("lang"))
@@ -113,14 +114,14 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
         counts = [c for t in table["text"].cast(pa.binary()) if (c := ngram_counts(t.as_py())) is not None]
         vectors = unit(np.stack([np.log1p(c, dtype=np.float32) * scale for c in counts])) if counts else None
         found = _cluster(vectors, clusters) if counts else []
-        reach = np.sort((vectors @ found.T).max(1))[int(rejected_share * len(vectors))] if counts else 0.0
+        reach = np.median((vectors @ found.T).max(1)) if counts else 0.0
         return pa.table({"lang": table["lang"][:1].to_pylist() * len(found), "centroid": [c.tobytes() for c in found],
                          "reach": [float(reach)] * len(found)},
                         pa.schema([("lang", pa.string()), ("centroid", pa.binary()), ("reach", pa.float64())]))
     rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, reach double").collect())
     return LanguageModel([r["lang"] for r in rows],
                          np.array([np.frombuffer(r["centroid"], np.float32) for r in rows]).reshape(-1, SLOTS),
-                         weights, 0.9 * min((r["reach"] for r in rows), default=0.0))
+                         weights, least_share * min((r["reach"] for r in rows), default=0.0))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
