@@ -5,16 +5,26 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Texts handed to a function at once: Arrow batches hold thousands of rows,
 #: and what a function makes of them all should not be in memory together.
 TEXTS_AT_ONCE = 256
 
+#: Rows in an Arrow batch. Spark's usual 10,000 are too many if texts are long.
+BATCH_ROWS = 1000
+
 _RESULT = "__text_result"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Make the session send rows to Python functions in batches of at most ``BATCH_ROWS``."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key, "10000")) <= BATCH_ROWS:
+        spark.conf.set(key, str(BATCH_ROWS))
+
+
 def text_function(returns: str, make: Callable[[], Callable[[list], pa.Array]]) -> Callable[..., Column]:
     """A column function that works on texts in small batches.
 
@@ -23,6 +33,7 @@ def text_function(returns: str, make: Callable[[], Callable[[list], pa.Array]])
     ``returns``. It counts as nondeterministic so that Spark runs it once per
     row even where a filter and a projection both use the result.
     """
+    limit_batches(SparkSession.active())
 
     @F.arrow_udf(returns)
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

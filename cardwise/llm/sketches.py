@@ -12,11 +12,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from cardwise.llm.columns import struct_array, text_function
+from cardwise.llm.columns import limit_batches, struct_array
 
 #: Bytes of text in a shingle.
 SHINGLE = 12
@@ -88,11 +88,15 @@ def read_sketch(text: str) -> np.ndarray:
     return np.frombuffer(bytes.fromhex(text), ">u4").astype(np.uint32)
 
 
+@F.arrow_udf(StringType())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array([write_sketch(sketch_of(t.as_py())) for t in texts.cast(pa.binary())], pa.string())
+
+
 def fingerprint(text: Column) -> Column:
     """A text's sketch as hex digits, eight for each hash; NULL counts as empty."""
-    def make():
-        return lambda texts: pa.array([write_sketch(sketch_of(t)) for t in texts], pa.string())
-    return text_function("string", make)(text.cast("string"))
+    limit_batches(SparkSession.active())
+    return _fingerprints.asNondeterministic()(text.cast("string"))
 
 
 @F.arrow_udf(StructType([StructField(n, DoubleType()) for n in ("resemblance", "left_in_right", "right_in_left")]))
