@@ -31,7 +31,7 @@ from cardwise.llm.columns import text_function
 SPACE = "▁"
 #: Ways to cut an escaped text, finest first. A vocabulary uses the first that splits none of its pieces.
 CUTS = (rf"{SPACE}*(?:[^\W\d_¹²³]+|(?:[^\w{SPACE}]|[\d_¹²³])+)|{SPACE}+", rf"{SPACE}+[^{SPACE}]*|[^{SPACE}]+", r"(?s:.+)")
-REMEMBERED, REMEMBERED_PAIRS, LONGEST_REMEMBERED = 100_000, 200_000, 32
+REMEMBERED, REMEMBERED_PAIRS, LONGEST_REMEMBERED = 250_000, 300_000, 32
 #: Weight of writing a character as bytes, beyond that of any path of pieces over a few characters.
 BYTES_WEIGHT = 1e3
 
