@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
@@ -265,6 +265,26 @@ def latest_version(df: DataFrame, key: str, cursor: str) -> DataFrame:
     return joined.select(*[rows[c] for c in df.columns])
 
 
+def version_history(df: DataFrame, key: str, cursor: str) -> DataFrame:
+    """A change log as one row per key and period in which its record stayed the same.
+
+    ``cursor`` becomes ``valid_from``; ``valid_to`` is the start of the key's
+    next period, NULL for the current one (``is_current``). Of versions with
+    the same key and stamp the smallest row counts, NULL first. A version equal
+    to the one before it starts no period. Each key's versions are read in
+    order by one task, which spills what it can't hold.
+    """
+    rest = [c for c in df.columns if c not in (key, cursor)]
+    versions = df.groupBy(key, cursor).agg(F.min(F.struct(*rest)).alias("_record"))
+    in_order = Window.partitionBy(key).orderBy(cursor)
+    periods = (versions.withColumn("_before", F.lag("_record").over(in_order))
+               .filter(~F.col("_record").eqNullSafe(F.col("_before")))
+               .withColumn("valid_to", F.lead(cursor).over(in_order)))
+    columns = [F.col(key) if c == key else F.col(f"_record.{c}") for c in df.columns if c != cursor]
+    return periods.select(*columns, F.col(cursor).alias("valid_from"), "valid_to",
+                          F.col("valid_to").isNull().alias("is_current"))
+
+
 def stamp_changes(previous: DataFrame, current: DataFrame, key: str, at,
                   cursor: str = "last_updated") -> DataFrame:
     """Status and stamp of each current record against a previous snapshot.
@@ -307,5 +327,6 @@ __all__ = [
     "LoadResult", "clean_customers", "clean_transactions", "csv_to_database",
     "full_load", "high_water_mark", "incremental_load", "initial_window_load",
     "latest_version", "next_window_load", "stamp_changes", "typed_literal",
+    "version_history",
     "windowed_backfill",
 ]

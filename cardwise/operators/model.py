@@ -12,9 +12,9 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
@@ -73,9 +73,16 @@ def assemble_features(df: DataFrame, cols: Sequence[str] = FEATURES,
 
 def index_label(df: DataFrame, col: str, out: str = "label",
                 order: str = "alphabetAsc") -> DataFrame:
-    """Class value to a double label index (``alphabetAsc`` or ``frequencyDesc``)."""
-    indexer = StringIndexer(inputCol=col, outputCol=out, stringOrderType=order)
-    return indexer.fit(df).transform(df)
+    """Number the values of ``col`` from 0.0 in column ``out``.
+
+    ``alphabetAsc`` numbers them in ascending order, ``frequencyDesc`` by
+    their number of rows, most first, and equals in ascending order. NULL gets
+    no number. Only the distinct values are put in order, in one task.
+    """
+    orders = {"alphabetAsc": [F.col("_value")], "frequencyDesc": [F.desc("_n"), F.col("_value")]}
+    counts = df.groupBy(F.col(col).alias("_value")).agg(F.count(F.lit(1)).alias("_n")).filter("_value IS NOT NULL")
+    places = counts.select("_value", (F.row_number().over(Window.orderBy(*orders[order])) - 1).cast("double").alias(out))
+    return df.join(places, df[col] == places["_value"], "left").drop("_value")
 
 
 def classifier_pipeline(features: Sequence[str] = FEATURES, max_iter: int = 10) -> Pipeline:

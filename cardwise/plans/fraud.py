@@ -222,3 +222,65 @@ SELECT 'rebalanced', is_fraud, count(*) FROM (
   (SELECT is_fraud FROM card_txns WHERE is_fraud = 0 ORDER BY row_id LIMIT {CAP}))
 GROUP BY is_fraud
 """
+
+
+def _all_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return loads.clean_transactions(load(spark, data_dir, "card_txns"), as_of=AS_OF)
+
+
+def _over_all_rows(sql: str) -> str:
+    return sql.replace(REBALANCED_SQL, f"WITH reb AS ({CLEAN_TRANSACTIONS_SQL})")
+
+
+def full_amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kernel density of amount per fraud class over all transactions; next to nothing (below 1e-30) reads 0."""
+    curve = explore.density_by_class(_all_transactions(spark, data_dir), "amt", "is_fraud")
+    return curve.withColumn("density", F.when(F.col("density") < 1e-30, 0.0).otherwise(F.col("density")))
+
+
+FULL_AMOUNT_DENSITY_SQL = f"""
+SELECT is_fraud, point, x, CASE WHEN density < 1e-30 THEN 0 ELSE density END AS density
+FROM ({_over_all_rows(AMOUNT_DENSITY_BY_CLASS_SQL)})
+"""
+
+
+def full_age_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot figures of cardholder age per fraud class over all transactions."""
+    return explore.box_stats(_all_transactions(spark, data_dir), "Age", "is_fraud")
+
+
+FULL_AGE_BOX_STATS_SQL = _over_all_rows(AGE_BOX_STATS_SQL)
+
+
+def full_population_amount_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """50 x 50 histogram of city population against amount per fraud class over all transactions."""
+    return explore.scatter_bins(_all_transactions(spark, data_dir), "population", "amt", "is_fraud", bins=50)
+
+
+FULL_POPULATION_AMOUNT_BINS_SQL = _over_all_rows(POPULATION_AMOUNT_BINS_SQL)
+
+
+def full_fraud_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations among label, amount, zip, age and population over all transactions."""
+    return explore.correlation_matrix(_all_transactions(spark, data_dir), CORRELATION_COLUMNS)
+
+
+FULL_FRAUD_CORRELATIONS_SQL = _over_all_rows(FRAUD_CORRELATION_MATRIX_SQL)
+
+
+def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud label and the cleaned category of each transaction as numbers from 0, for a classifier."""
+    txns = load(spark, data_dir, "card_txns").select(
+        "row_id", "is_fraud", F.coalesce("category", F.lit("travel")).alias("category"))
+    labelled = model.index_label(txns, "is_fraud", "label")
+    return (model.index_label(labelled, "category", "category_index", order="frequencyDesc")
+            .select("row_id", "is_fraud", "label", "category", "category_index"))
+
+
+LABEL_INDEX_SQL = """
+WITH t AS (SELECT row_id, is_fraud, coalesce(category, 'travel') AS category FROM card_txns),
+c AS (SELECT category, row_number() OVER (ORDER BY count(*) DESC, category) - 1 AS place FROM t GROUP BY category)
+SELECT row_id, is_fraud, CAST(dense_rank() OVER (ORDER BY is_fraud) - 1 AS DOUBLE) AS label, category,
+       CAST(place AS DOUBLE) AS category_index
+FROM t JOIN c USING (category)
+"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -177,13 +179,8 @@ SELECT * FROM s2 WHERE employee_id <> 5 AND NOT coalesce(salary < 40000.00, fals
 """
 
 
-def insert_only_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An insert-only staff table: two inserts land; update and delete are refused."""
-    e = load(spark, data_dir, "employees")
-    name = f"{scratch_database(spark, 'insert_only')}.employees"
-    tables.insert_only_table(spark, name, e.schema)
-    tables.insert_rows(e.filter(F.col("department") == "IT"), name)
-    tables.insert_rows(e.filter(F.col("department") == "HR"), name)
+def _require_refusals(spark: SparkSession, name: str) -> None:
+    """Fail unless the table refuses an update and a delete."""
     for statement in (lambda: tables.update_where(spark, name, {"salary": F.lit(0)}, F.lit(True)),
                       lambda: tables.delete_where(spark, name, F.lit(True))):
         try:
@@ -191,6 +188,16 @@ def insert_only_table(spark: SparkSession, data_dir: str) -> DataFrame:
         except tables.TableRefusedError:
             continue
         raise RuntimeError(f"{name} accepted a statement it must refuse")
+
+
+def insert_only_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An insert-only staff table: two inserts land; update and delete are refused."""
+    e = load(spark, data_dir, "employees")
+    name = f"{scratch_database(spark, 'insert_only')}.employees"
+    tables.insert_only_table(spark, name, e.schema)
+    tables.insert_rows(e.filter(F.col("department") == "IT"), name)
+    tables.insert_rows(e.filter(F.col("department") == "HR"), name)
+    _require_refusals(spark, name)
     return spark.table(name)
 
 
@@ -201,6 +208,20 @@ SELECT * FROM employees WHERE department = 'HR'
 """
 
 
+def temporary_staff_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff rows staged in a table of this session only: first IT, then all others; it takes inserts alone."""
+    e = load(spark, data_dir, "employees")
+    name = tables.temporary_table(spark, f"staged_staff_{uuid.uuid4().hex[:10]}", e.schema)
+    in_it = F.col("department").eqNullSafe("IT")
+    tables.insert_into_temporary(spark, name, e.filter(in_it))
+    tables.insert_into_temporary(spark, name, e.filter(~in_it))
+    _require_refusals(spark, name)
+    return spark.table(name)
+
+
+TEMPORARY_STAFF_TABLE_SQL = "SELECT * FROM employees"
+
+
 def add_table_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored staff table after adding a ``bonus`` column."""
     name = _stored_staff(spark, data_dir, "staff_bonus")

@@ -163,3 +163,26 @@ SELECT DISTINCT c.* FROM cardholders c
 JOIN (SELECT cc_num, max(last_updated) AS m FROM cardholders GROUP BY cc_num) l
   ON c.cc_num IS NOT DISTINCT FROM l.cc_num AND c.last_updated IS NOT DISTINCT FROM l.m
 """
+
+
+def cardholder_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cardholder change log as a history table: one row per card and unchanged period."""
+    target = CatalogTarget(spark, f"{scratch_database(spark, 'history')}.cardholder_history")
+    target.overwrite(loads.version_history(load(spark, data_dir, "cardholders"), "cc_num", "last_updated"))
+    return target.read()
+
+
+_RECORD = '"first", "last", gender, street, city, state, zip, lat, "long", city_pop, job, dob'
+
+CARDHOLDER_HISTORY_SQL = f"""
+WITH r AS (SELECT cc_num, last_updated, row({_RECORD}) AS record, {_RECORD} FROM cardholders
+           QUALIFY row_number() OVER (PARTITION BY cc_num, last_updated
+                                      ORDER BY {_RECORD.replace(",", " NULLS FIRST,")} NULLS FIRST) = 1),
+p AS (SELECT * FROM r
+      WINDOW w AS (PARTITION BY cc_num ORDER BY last_updated)
+      QUALIFY row_number() OVER w = 1 OR record IS DISTINCT FROM lag(record) OVER w)
+SELECT cc_num, {_RECORD}, last_updated AS valid_from,
+       lead(last_updated) OVER (PARTITION BY cc_num ORDER BY last_updated) AS valid_to,
+       lead(last_updated) OVER (PARTITION BY cc_num ORDER BY last_updated) IS NULL AS is_current
+FROM p
+"""

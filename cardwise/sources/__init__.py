@@ -2,6 +2,7 @@
 
 from cardwise.sources.files import (
     export_json_records,
+    directory_totals,
     file_inventory,
     read_csv,
     read_lines,
@@ -28,7 +29,7 @@ from cardwise.sources.targets import CatalogTarget, JdbcTarget, LoadTarget, Path
 
 __all__ = [
     "CatalogTarget", "JdbcConnection", "JdbcTarget", "LoadTarget", "PathTarget",
-    "export_json_records", "file_inventory", "from_rows", "import_jdbc_to_files",
+    "directory_totals", "export_json_records", "file_inventory", "from_rows", "import_jdbc_to_files",
     "read_csv", "read_jdbc_query", "read_jdbc_table", "read_lines", "read_table",
     "table_exists", "write_csv", "write_jdbc_append", "write_jdbc_overwrite",
     "write_json_records", "write_key_value", "write_table_append",

@@ -205,3 +205,13 @@ def test_other_read_failures_are_not_an_empty_cursor(spark, scratch):
     with pytest.raises(Exception) as info:
         loads.high_water_mark(PathTarget(spark, f"{scratch}/bad"), TS).collect()
     assert "TABLE_OR_VIEW_NOT_FOUND" not in str(info.value)
+
+
+def test_version_history_joins_unchanged_versions(spark):
+    # Made-up log: a copy, two versions with one stamp, an unchanged version, NULLs and a return to old values.
+    rows = [("k", 1, "x", None), ("k", 1, "x", None), ("k", 2, "x", None), ("k", 3, "y", 5), ("k", 3, "y", None),
+            ("k", 4, "x", None), ("m", 9, None, None)]
+    log = spark.createDataFrame(rows, "id string, at int, name string, size int")
+    got = sorted((tuple(r) for r in loads.version_history(log, "id", "at").collect()), key=lambda r: (r[0], r[3]))
+    assert got == [("k", "x", None, 1, 3, False), ("k", "y", None, 3, 4, False), ("k", "x", None, 4, None, True),
+                   ("m", None, None, 9, None, True)]

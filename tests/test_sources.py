@@ -10,6 +10,7 @@ import pytest
 from cardwise.sources.files import (
     EmptyInputError,
     export_json_records,
+    directory_totals,
     file_inventory,
     read_csv,
     read_lines,
@@ -110,3 +111,12 @@ def test_only_a_missing_table_counts_as_missing():
                                  ("3D000", 0, False), ("28000", 1045, False), ("42000", 1049, False)):
         assert reports_missing_table(Wrapped(SqlError(state, code))) is missing
     assert not reports_missing_table(ValueError("table does not exist"))
+
+
+def test_directory_totals_count_files_at_any_depth(spark, scratch):
+    root = f"{scratch}/depths"
+    for folder, text in (("/a/b c", "four"), ("/a", "sixsix"), ("/d", "")):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.text(f"{root}{folder}/x")
+    got = {r.directory: (r.files, r.bytes) for r in directory_totals(spark, f"{root}/").collect()}
+    assert got["/"] == (3, 13) and got["/a"] == (2, 12)
+    assert got["/a/b c"] == got["/a/b c/x"] == (1, 5) and got["/d"] == (1, 1)
