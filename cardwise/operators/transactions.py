@@ -306,6 +306,7 @@ def merchant_category_mix(txns: DataFrame) -> DataFrame:
                .agg(F.max(_is_fraud()).alias("_f")))
     mix = per_txn.groupBy("merchant", "category").agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("_f").cast("long").alias("frauds"))
+    mix = materialize(mix, "merchant-mix")  # read twice below
     totals = mix.groupBy(F.col("merchant").alias("_m")).agg(F.sum("transactions").alias("_t"))
     joined = mix.join(totals, mix["merchant"] == totals["_m"])
     return joined.select("merchant", "category", "transactions",
