@@ -3,7 +3,8 @@
 Texts become normalised TF-IDF vectors of letter n-grams. Each language is
 described by several centroids, since its texts may fall into different
 kinds, and a text gets the language of the centroid of largest cosine. Texts
-far from every centroid are marked as rejected.
+further from every centroid than known texts of like length are marked as
+rejected: the fewer n-grams a text has, the smaller its cosines are anyway.
 """
 
 from __future__ import annotations
@@ -23,6 +24,12 @@ UNDETERMINED = "und"
 #: Hash slots of n-grams of 1 to 4 bytes.
 SLOTS = 1 << 13
 BYTES_AT_ONCE = 1 << 20
+#: Characters of the beginnings that show what short texts reach.
+BEGINNINGS = [1 << k for k in range(3, 13)]
+#: Share of known texts that may lie below the limit, before ``SLACK`` lowers it.
+BELOW_LIMIT, SLACK = 0.001, 0.9
+#: Texts of like length that a limit needs.
+LEAST_TEXTS = 20
 _TO_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
 
@@ -47,11 +54,16 @@ class LanguageModel:
     languages: list[str]  #: one per centroid
     centroids: np.ndarray  #: centroid rows of length 1
     weights: np.ndarray  #: inverse document frequency per slot
-    least_cosine: float
+    least_cosines: np.ndarray  #: for texts with 1, 2, 4, ... different n-grams, up to ``SLOTS``
 
     def vector(self, counts: np.ndarray) -> np.ndarray:
         return unit(np.log1p(counts, dtype=np.float32) * self.weights.astype(np.float32))
 
+    def least_cosine(self, counts: np.ndarray) -> np.ndarray:
+        """The limit for each row of counts."""
+        grams = np.count_nonzero(counts, axis=-1)
+        return np.interp(np.log2(np.maximum(grams, 1)), np.arange(len(self.least_cosines)), self.least_cosines)
+
 
 def unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), 1e-12)).astype(np.float32)
@@ -84,15 +96,37 @@ def _cluster(vectors: np.ndarray, clusters: int, rounds: int = 12) -> np.ndarray
     return centres
 
 
+def _reach(texts: list[bytes], centroids: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """The cosine that nearly all texts of like length reach, by doublings of their different n-grams.
+
+    Texts count whole and by their beginnings. Infinite where there are too few.
+    """
+    cosines: list[list[float]] = [[] for _ in range(SLOTS.bit_length())]
+    for text in texts:
+        whole = text.decode()
+        starts = [whole[:n].rpartition(" ")[0] or whole[:n] for n in BEGINNINGS if n < len(whole)]
+        for part in (*starts, whole):
+            if (counts := ngram_counts(part.encode())) is not None:
+                there = np.flatnonzero(counts)
+                vector = unit(np.log1p(counts[there], dtype=np.float32) * weights[there])
+                cosines[round(np.log2(len(there)))].append(float((centroids[:, there] @ vector).max()))
+    return np.array([np.quantile(c, BELOW_LIMIT) if len(c) >= LEAST_TEXTS else np.inf for c in cosines])
+
+
+def _limits(reaches: list[np.ndarray]) -> np.ndarray:
+    """Limits that suit every language; a length without one takes that of shorter texts."""
+    least = np.min(reaches, axis=0)
+    return SLACK * np.maximum.accumulate(np.where(np.isfinite(least), least, 0.0))
+
+
 def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", clusters: int = 6,
-                  texts_per_language: int = 1000, least_share: float = 0.075) -> LanguageModel:
+                  texts_per_language: int = 1000) -> LanguageModel:
     """Learn centroids from rows with a language.
 
     N-gram statistics cover all rows. Centroids are clustered from about
     ``texts_per_language`` texts of each language, chosen by a hash of the
-    text. Texts whose largest cosine is below ``least_share`` of what is usual
-    among these are rejected; short texts have few n-grams and small cosines,
-    so the limit is low. Rows without language or letters teach nothing.
+    text; these texts and their beginnings also show which cosine a text of some
+    length reaches at least. Rows without language or letters teach nothing.
     """
     texts = labelled.where(F.col(lang_column).isNotNull()).select(
         F.col(text_column).cast("string").alias("text"), F.col(lang_column).alias("lang"))
@@ -103,7 +137,7 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     weights = np.log((1 + seen[-1]) / (1 + seen[:-1]))
     sizes = dict(texts.groupBy("lang").count().collect())
     if not sizes:
-        return LanguageModel([], np.zeros((0, SLOTS), np.float32), weights, 0.0)
+        return LanguageModel([], np.zeros((0, SLOTS), np.float32), weights, np.zeros(1))
     share = F.create_map(*(F.lit(x) for name, n in sizes.items()
                            for x in (name, int(1_000_000 * min(1.0, texts_per_language / n)))))
     sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
@@ -111,17 +145,18 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     scale = weights.astype(np.float32)
 
     def centroids(table: pa.Table) -> pa.Table:
-        counts = [c for t in table["text"].cast(pa.binary()) if (c := ngram_counts(t.as_py())) is not None]
+        known = [t for t in table["text"].cast(pa.binary()).to_pylist() if t]
+        counts = [c for t in known if (c := ngram_counts(t)) is not None]
         vectors = unit(np.stack([np.log1p(c, dtype=np.float32) * scale for c in counts])) if counts else None
         found = _cluster(vectors, clusters) if counts else []
-        reach = np.median((vectors @ found.T).max(1)) if counts else 0.0
+        reach = _reach(known, found, scale).tobytes() if counts else b""
         return pa.table({"lang": table["lang"][:1].to_pylist() * len(found), "centroid": [c.tobytes() for c in found],
-                         "reach": [float(reach)] * len(found)},
-                        pa.schema([("lang", pa.string()), ("centroid", pa.binary()), ("reach", pa.float64())]))
-    rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, reach double").collect())
+                         "reach": [reach] * len(found)},
+                        pa.schema([("lang", pa.string()), ("centroid", pa.binary()), ("reach", pa.binary())]))
+    rows = sorted(sample.groupBy("lang").applyInArrow(centroids, "lang string, centroid binary, reach binary").collect())
     return LanguageModel([r["lang"] for r in rows],
                          np.array([np.frombuffer(r["centroid"], np.float32) for r in rows]).reshape(-1, SLOTS),
-                         weights, least_share * min((r["reach"] for r in rows), default=0.0))
+                         weights, _limits([np.frombuffer(r["reach"]) for r in rows]) if rows else np.zeros(1))
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:
@@ -139,13 +174,15 @@ def identify_language(df: DataFrame, model: LanguageModel, text_column: str = "t
         def work(texts):
             counts = [ngram_counts(t) if len(model.languages) else None for t in texts]
             there = [i for i, c in enumerate(counts) if c is not None]
-            names, scores = [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            names, scores, least = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
             if there:
-                cosines = model.vector(np.stack([counts[i] for i in there])) @ model.centroids.T
+                rows = np.stack([counts[i] for i in there])
+                cosines = model.vector(rows) @ model.centroids.T
                 scores[there] = np.clip(cosines.max(1), 0, 1)
+                least[there] = model.least_cosine(rows)
                 for i, best in zip(there, cosines.argmax(1)):
                     names[i] = model.languages[best]
-            rejected = [n == UNDETERMINED or s < model.least_cosine for n, s in zip(names, scores)]
+            rejected = [n == UNDETERMINED or s < limit for n, s, limit in zip(names, scores, least)]
             return struct_array(lang_pred=pa.array(names, pa.string()), score=pa.array(scores),
                                 rejected=pa.array(rejected, pa.bool_()))
         return work

@@ -43,6 +43,20 @@ def test_language_of_unseen_texts(spark, rnd):
     assert language.identify_language(df, empty).where("lang_pred = 'und' and rejected").count() == 100
 
 
+def test_texts_in_no_known_language_are_rejected(spark, rnd):
+    known = [(lang, _text(rnd, lang, rnd.randint(1, 80))) for lang in SYLLABLES for _ in range(300)]
+    model = language.fit_languages(spark.createDataFrame(known, "lang string, text string"), clusters=3)
+    tests = [("clean", _text(rnd, lang, words)) for lang in SYLLABLES for words in (1, 2, 5, 15, 60) for _ in range(20)]
+    # Made up for the test: known letters in an order that no known language has.
+    for words in (5, 15, 60):
+        for text in (_text(rnd, "aa", words) for _ in range(20)):
+            letters = iter(rnd.sample(text.replace(" ", ""), len(text.replace(" ", ""))))
+            tests.append(("jumbled", "".join(c if c == " " else next(letters) for c in text)))
+    found = language.identify_language(spark.createDataFrame(tests, "kind string, text string"), model)
+    rejected = Counter(r.kind for r in found.where("rejected").collect())
+    assert rejected["clean"] <= 2 and rejected["jumbled"] == 60
+
+
 def test_quality_of_unseen_texts(spark, rnd):
     def sample(n):
         return [(good, t if good else " ".join(w + "##" for w in t.upper().split()))
