@@ -27,6 +27,7 @@ _MARKUP = re.compile(
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-zA-Z][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
+_MAIN_ROLE = re.compile(r"""\brole\s*=\s*["']?main\b""", re.IGNORECASE)
 _TOKEN = re.compile(r"[a-z]+")
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
@@ -46,24 +47,31 @@ NAME_WEIGHTS = {w: 3.0 for w in ("article", "content", "entry", "main", "post",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "promoted", "related", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget")} | {"header": -7.0}
+#: Names of what a list of other articles is; a wrapper with any other name may just tell what is beside its article.
+OTHER_ARTICLES = {"comment", "comments", "disqus", "promo", "promoted", "related", "sponsor", "sponsored", "widget"}
 SECTIONS = {"article", "aside", "body", "div", "footer", "form", "header", "main", "nav", "section", "table", "ul", "ol"}
 BIAS, PER_LOG_WORD, LINKS, SENTENCE = -1.0, 0.5, -4.0, 0.7
 NEXT_TO, SAME_SECTION = 0.4, 0.6
 
 
-@dataclass
+@dataclass(slots=True)
 class _Element:
     name: str
-    weight: float
+    rest: str
+    above: _Element | None
     section: int
+    main: bool = False
+    articles: int = 0  #: in it, itself included
+    holds_main: bool = False
+    expected: int = 0  #: articles in the part of the page that holds the main text
+    weight: float = 0.0
 
 
 @dataclass
 class Block:
     """A run of text without a block boundary inside."""
 
-    weight: float  #: what its surroundings say
-    section: int
+    element: _Element
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
@@ -71,7 +79,7 @@ class Block:
         """Log odds of being content."""
         words = self.text.count(" ") + 1
         linked = min(1.0, self.linked / max(1, len(self.text)))
-        return (BIAS + self.weight + PER_LOG_WORD * log1p(words) + LINKS * linked
+        return (BIAS + self.element.weight + PER_LOG_WORD * log1p(words) + LINKS * linked
                 + SENTENCE * (self.text[-1] in ".!?…。"))
 
     def close(self) -> Block:
@@ -79,20 +87,40 @@ class Block:
         return self
 
 
-def _own_weight(name: str, rest: str, inside_content: bool) -> float:
+def _own_weight(element: _Element, inside_content: bool) -> float:
+    name, rest = element.name, element.rest
+    if name == "header" and inside_content:
+        return 0.0  # an article's own header holds its title
     weight = ELEMENT_WEIGHTS.get(name, 0.0)
     if rest and "=" in rest:
-        told = [NAME_WEIGHTS.get(t, 0.0) for m in _NAMES.finditer(rest)
-                for t in _TOKEN.findall((m[1] or m[2] or m[3] or "").lower())]
-        weight += min(told, default=0.0) or max(told, default=0.0)
-    # An article's own header holds its title.
-    return 0.0 if inside_content and name == "header" and weight == ELEMENT_WEIGHTS["header"] else weight
+        words = [t for m in _NAMES.finditer(rest) for t in _TOKEN.findall((m[1] or m[2] or m[3] or "").lower())]
+        told = [NAME_WEIGHTS.get(t, 0.0) for t in words if not (inside_content and t == "header")]
+        least = min(told, default=0.0)
+        # Wrappers are often named after what lies beside the main text, or is missing there.
+        if least < 0 and name not in ELEMENT_WEIGHTS and (
+                name in ("html", "body") or element.holds_main
+                or 0 < element.articles == element.above.expected and OTHER_ARTICLES.isdisjoint(words)):
+            least = 0.0
+        weight += least if least < 0 else max(told, default=0.0)
+    return weight
+
+
+def _weigh(elements: list[_Element]) -> None:
+    """Sets what each element and those around it say; ``elements`` are in page order, the root first."""
+    for element in reversed(elements[1:]):
+        element.above.holds_main |= element.main or element.holds_main
+        element.above.articles += element.articles
+    elements[0].expected = 0 if elements[0].holds_main else elements[0].articles
+    for element in elements[1:]:
+        above = element.above
+        element.expected = element.articles if element.main else above.expected
+        element.weight = above.weight + _own_weight(element, above.weight > 0)
 
 
 def read_blocks(html: str) -> list[Block]:
     """The page's blocks with text, in page order. Scripts, styles, comments and the head hold none."""
-    root = _Element("", 0.0, 0)
-    stack, blocks, links, sections = [root], [], 0, 0
+    root = _Element("", "", None, 0)
+    elements, stack, blocks, links, sections = [root], [root], [], 0, 0
     block = None
 
     def add(text: str) -> None:
@@ -100,7 +128,7 @@ def read_blocks(html: str) -> list[Block]:
         if block is None:
             if text.isspace():
                 return
-            block = Block(stack[-1].weight, stack[-1].section)
+            block = Block(stack[-1])
         block.parts.append(text)
         if links:
             block.linked += len(text)
@@ -141,12 +169,15 @@ def read_blocks(html: str) -> list[Block]:
                 break
         above = stack[-1]
         sections += name in SECTIONS
-        stack.append(_Element(name, above.weight + _own_weight(name, m["rest"], above.weight > 0),
-                              sections if name in SECTIONS else above.section))
+        element = _Element(name, m["rest"], above, sections if name in SECTIONS else above.section,
+                           name == "main" or _MAIN_ROLE.search(m["rest"]) is not None, int(name == "article"))
+        elements.append(element)
+        stack.append(element)
         links += name == "a"
     if at < len(html):
         add(html[at:])
     finish()
+    _weigh(elements)
     return blocks
 
 
@@ -201,9 +232,9 @@ def main_text(html: str) -> str:
     for i, block in enumerate(blocks):
         if i:
             edges.append((i - 1, i, NEXT_TO))
-        if block.section in last:
-            edges.append((last[block.section], i, SAME_SECTION))
-        last[block.section] = i
+        if block.element.section in last:
+            edges.append((last[block.element.section], i, SAME_SECTION))
+        last[block.element.section] = i
     scores = [b.score() for b in blocks]
     content = minimum_cut([_cost(s) - _cost(-s) for s in scores], edges)
     return "\n".join(b.text for b, kept in zip(blocks, content) if kept)

@@ -52,6 +52,19 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 def test_main_text(spark):
     want = "A title\nOne & two three bold.\nShort.\nFirst\nSecond"
     assert pages.main_text(PAGE) == want
+    # Pages made up for the test: wrappers named after what is beside the article.
+    words = " ".join(["word"] * 60)
+    title = '<header class="entry-header"><h1>A title</h1></header>'
+    side = '<div class="sidebar"><p>More stories are here.</p></div>'
+    for start in ('<body class="has-sidebar"><article>', '<body class="no-sidebar"><div><article>',
+                  '<body><div class="content-sidebar-wrap"><main>', '<div class="with-nav"><div role="main"><article>',
+                  '<main><div class="no-sidebar"><article>'):
+        end = "".join(f"</{e}>" for e in reversed([t.split()[0] for t in start[1:].replace(">", "").split("<")]) if e != "body")
+        assert pages.main_text(f"{start}{title}<p>{words}</p>{end}{side}") == f"A title\n{words}"
+    teaser = '<div class="{}"><article><p>Another story is here.</p></article></div>'
+    for other in ("sidebar", "related-posts"):
+        assert pages.main_text(f"<div><main><p>{words}</p></main>{teaser.format(other)}</div>") == words
+    assert pages.main_text(f"<main><p>{words}</p>{teaser.format('related-posts')}</main>") == words
     long = "<article>" + "".join(f"<p>Paragraph {i} &lt;of&gt; many.</p>" for i in range(3000)) + "</article>"
     rows = spark.createDataFrame([(PAGE,), (None,), ("",), ("<p",), (long,), ("<div " + '"' * 5000,)], "html string")
     texts = [r[0] for r in rows.select(pages.extract_text(F.col("html"))).collect()]
