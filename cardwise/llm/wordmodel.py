@@ -1,11 +1,11 @@
 """Scoring texts with a hashed maximum-entropy word model.
 
-The probability of a word is that of its class, given the words before it,
-times that of the word within its class. Classes are formed by how words end.
-The first factor is a softmax over classes whose weights belong to hashed
-n-gram and skip features of the preceding words. The second is a softmax with
-one feature, the word itself, for which the best weights are known: they give
-each word its smoothed share of the class. A document's end counts as a word.
+A word is reached by a few choices, one after the other: the first by how it
+ends, the others by its hash. Each choice is a softmax whose weights belong to
+hashed n-gram and skip features of the preceding words, joined with the choices
+made so far. The words that share all choices form a class; within it each has
+its smoothed share, the best weight of a feature that is the word itself. A
+document's end counts as a word.
 
 Word counts come from all training texts and are never gathered in one place,
 except for a bounded number of the most frequent ones. Class weights are
@@ -28,12 +28,19 @@ from pyspark.sql import functions as F
 from cardwise.llm.columns import struct_array, text_function
 from cardwise.session import materialize
 
-CLASSES = 16
-#: Rows of weights for each of the four kinds of context feature.
-ROWS = 1 << 12
+#: Options of a choice, choices for a word, and classes that these lead to.
+OPTIONS, CHOICES = 16, 2
+CLASSES = OPTIONS ** CHOICES
+#: Choices that differ in what was chosen before.
+NODES = (CLASSES - 1) // (OPTIONS - 1)
 KINDS = 4
+#: Rows of weights for each of the four kinds of context feature: one per ``WORDS_PER_ROW`` words within these
+#: bounds. Every task sends its rows, so many more would outweigh the texts.
+LEAST_ROWS, MOST_ROWS, WORDS_PER_ROW = 1 << 12, 1 << 15, 8
 #: Stands for a document's end; this byte does not occur in UTF-8.
 END = b"\xff"
+#: Words that a training task has at least, about, so that the rows it sends stay in proportion.
+WORDS_PER_TASK = 3_000_000
 #: Frequent words whose counts are sent to all tasks, at most.
 FREQUENT = 200_000
 WORDS_COUNTED = 400_000
@@ -52,10 +59,6 @@ def words_of(text: bytes | None) -> list[bytes]:
     return [*(text or b"").lower().split(), END]
 
 
-def word_class(word: bytes) -> int:
-    return (7 * word[-1] + (word[-2] if len(word) > 1 else 32)) % CLASSES
-
-
 def read_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Of all words of some texts, ends included: a hash, the class, and the place within its text.
 
@@ -73,43 +76,62 @@ def read_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     closing = np.flatnonzero(last == END[0])
     sizes = np.diff(closing, prepend=-1)
     place = np.arange(len(starts)) - np.repeat(closing - sizes + 1, sizes)
-    return hashes.astype(np.int64), (7 * last + before) % CLASSES, place
+    hashes = hashes.astype(np.int64)
+    return hashes, (7 * last + before) % OPTIONS * (CLASSES // OPTIONS) + hashes % (CLASSES // OPTIONS), place
 
 
 @dataclass
 class WordModel:
-    weights: np.ndarray  #: (KINDS x ROWS + 1) x CLASSES; the last row always applies
+    weights: np.ndarray  #: ``OPTIONS`` columns; a row per choice, then equally many for each kind of feature
     class_sizes: np.ndarray  #: log10 of each class's words, distinct words and one unseen word
     frequent: dict[bytes, int]
     tokens: int
     distinct: int
 
 
-def context_rows(words: np.ndarray, place: np.ndarray) -> np.ndarray:
-    """Rows of weights that apply to each word: the one before, both before, and the second and third before."""
+def context_features(words: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """What precedes each word: the one before, both before, and the second and third before."""
     one, two, three = (np.where(place >= k, np.concatenate((words[:k], words[:-k]))[:len(words)], 0) for k in (1, 2, 3))
-    return np.stack([(((x + k) * 0x9E3779B1 & 0xFFFFFFFF) >> 20) + k * ROWS
-                     for k, x in enumerate((one, one * 31 + two, two, three))])
+    return np.stack([one, one * 31 + two, two, three])
+
+
+def choice_rows(features: np.ndarray, classes: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """For all words' first choices, then all second ones and so on: the rows of weights that apply, and the option taken."""
+    found, taken, first = [], [], 0
+    kinds = np.arange(KINDS)[:, None]
+    for k in range(CHOICES):
+        below = OPTIONS ** (CHOICES - k)
+        node = first + classes // below
+        mixed = (features + kinds + node * 0x2545F491) * 0x9E3779B1 & 0xFFFFFFFF
+        found.append(np.vstack((node, NODES + kinds * rows + (mixed * rows >> 32))))
+        taken.append(classes % below // (below // OPTIONS))
+        first += OPTIONS ** k
+    return np.hstack(found), np.concatenate(taken)
 
 
-def class_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Natural logs of the class probabilities, a line per word."""
+def choice_odds(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Natural logs of the options' probabilities, a line per choice."""
     scores = np.take(weights, rows[0], axis=0)
     for kind in rows[1:]:
         scores += np.take(weights, kind, axis=0)
-    scores += weights[-1]
     np.clip(scores, -60, 60, out=scores)  # exp stays within range
     scores -= np.log(np.exp(scores) @ np.ones(scores.shape[1], np.float32))[:, None]
     return scores
 
 
+def class_odds(weights: np.ndarray, features: np.ndarray, classes: np.ndarray) -> np.ndarray:
+    """Natural log of the probability of each word's class."""
+    rows, taken = choice_rows(features, classes, (len(weights) - NODES) // KINDS)
+    return choice_odds(weights, rows)[np.arange(len(taken)), taken].reshape(CHOICES, -1).sum(0)
+
+
 def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Context rows and classes of whole texts, in steps of up to ``POSITIONS_AT_ONCE`` words."""
+    """Context features and classes of whole texts, in steps of up to ``POSITIONS_AT_ONCE`` words."""
     for texts in _some_texts(t.as_py() for b in batches for t in b.column(0).cast(pa.binary())):
         words, classes, place = read_words(texts)
-        rows = context_rows(words, place)
+        features = context_features(words, place)
         for at in range(0, len(words), POSITIONS_AT_ONCE):
-            yield rows[:, at:at + POSITIONS_AT_ONCE], classes[at:at + POSITIONS_AT_ONCE]
+            yield features[:, at:at + POSITIONS_AT_ONCE], classes[at:at + POSITIONS_AT_ONCE]
 
 
 def _some_texts(texts: Iterable[bytes | None]) -> Iterator[list[bytes | None]]:
@@ -130,21 +152,25 @@ def _train(shared, rate: float):
         weights = shared.value.copy()
         slopes = np.ones(weights.shape, np.float32)
         used = np.zeros(len(weights))
-        for rows, classes in _steps(batches):
-            slope = np.exp(class_odds(weights, rows))
-            slope[np.arange(len(classes)), classes] -= 1
-            slope, column = slope.ravel(), np.arange(CLASSES)
-            for k, kind in enumerate(rows):
-                own = slice(k * ROWS, (k + 1) * ROWS)
-                place = ((kind - k * ROWS)[:, None] * CLASSES + column).ravel()
-                total = np.bincount(place, slope, ROWS * CLASSES).reshape(ROWS, CLASSES).astype(np.float32)
-                slopes[own] += total * total
-                weights[own] -= rate * total / np.sqrt(slopes[own])
-                used[own] += np.bincount(kind - k * ROWS, minlength=ROWS)
-            total = slope.reshape(-1, CLASSES).sum(0)
-            slopes[-1] += total * total
-            weights[-1] -= rate * total / np.sqrt(slopes[-1])
-            used[-1] += len(classes)
+        column = np.arange(OPTIONS)
+        for features, classes in _steps(batches):
+            rows, taken = choice_rows(features, classes, (len(weights) - NODES) // KINDS)
+            slope = np.exp(choice_odds(weights, rows))
+            slope[np.arange(len(taken)), taken] -= 1
+            slope = slope.ravel()
+            for kind in rows:
+                first = kind.min()
+                times = np.bincount(kind - first)
+                own = np.flatnonzero(times)
+                order = np.zeros(len(times), np.int64)
+                order[own] = np.arange(0, len(own) * OPTIONS, OPTIONS)
+                total = np.bincount((order[kind - first][:, None] + column).ravel(), slope, len(own) * OPTIONS)
+                total = total.reshape(-1, OPTIONS).astype(np.float32)
+                times, own = times[own], own + first
+                used[own] += times
+                size = np.take(slopes, own, axis=0) + total * total
+                slopes[own] = size
+                weights[own] = np.take(weights, own, axis=0) - np.float32(rate) * total / np.sqrt(size)
         context = TaskContext.get()
         yield from _blocks(np.column_stack((weights * used[:, None], used)), context.partitionId() if context else 0)
     return run
@@ -168,13 +194,21 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
          pa.array([s.astype(np.float32).tobytes() for s in sums.values()], pa.binary())], ["block", "task", "sums"])
 
 
-def train_classes(texts: DataFrame, shares: np.ndarray, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
-    """Class weights from all ``texts`` (one column), starting from the classes' shares of all words.
+def first_weights(sizes: np.ndarray, rows: int) -> np.ndarray:
+    """Weights that give each class its share of all words in any context."""
+    weights = np.zeros((NODES + KINDS * rows, OPTIONS), np.float32)
+    first = 0
+    for k in range(CHOICES):
+        weights[first:first + OPTIONS ** k] = np.log(sizes.reshape(OPTIONS ** k, OPTIONS, -1).sum(2))
+        first += OPTIONS ** k
+    return weights - weights.max(1, keepdims=True)
+
+
+def train_classes(texts: DataFrame, weights: np.ndarray, rounds: int = 2, rate: float = 0.1) -> np.ndarray:
+    """``weights`` after learning from all ``texts`` (one column).
 
     Each text is used once, in one of the rounds.
     """
-    weights = np.zeros((KINDS * ROWS + 1, CLASSES), np.float32)
-    weights[-1] = np.log(shares)
     kind = "block int, task int, sums binary"
     text = F.col(texts.columns[0])
     for part in range(rounds):
@@ -185,7 +219,7 @@ def train_classes(texts: DataFrame, shares: np.ndarray, rounds: int = 2, rate: f
         sums = sums.repartition("block", F.col("task") % 16).mapInArrow(_add_blocks, kind)
         weights = weights.copy()
         for at, _, packed in sums.repartition("block").mapInArrow(_add_blocks, kind).toLocalIterator():
-            table = np.frombuffer(packed, np.float32).reshape(-1, CLASSES + 1)
+            table = np.frombuffer(packed, np.float32).reshape(-1, OPTIONS + 1)
             seen = np.flatnonzero(table[:, -1])
             weights[at + seen] = table[seen, :-1] / table[seen, -1:]
     return weights
@@ -207,7 +241,7 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def _counted(counts: Counter[bytes]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(list(counts), pa.binary()), pa.array(map(word_class, counts), pa.int32()),
+        [pa.array(list(counts), pa.binary()), pa.array(read_words([b" ".join(counts)])[1][:-1], pa.int32()),
          pa.array(list(counts.values()), pa.int64())], ["word", "class", "n"])
 
 
@@ -228,7 +262,10 @@ def fit_words(texts: DataFrame) -> tuple[WordModel, DataFrame]:
             break
         least = row["step"]
     frequent = {} if least is None else {bytes(w): n for w, n in counts.where(step >= least).select("word", "n").toLocalIterator()}
-    return WordModel(train_classes(texts, sizes / sizes.sum()), np.log10(sizes), frequent, sum(r["n"] for r in by_class),
+    tokens = sum(r["n"] for r in by_class)
+    rows = min(MOST_ROWS, max(LEAST_ROWS, tokens // WORDS_PER_ROW))
+    texts = texts.coalesce(max(1, tokens // WORDS_PER_TASK))
+    return WordModel(train_classes(texts, first_weights(sizes, rows)), np.log10(sizes), frequent, tokens,
                      sum(r["distinct"] for r in by_class)), counts
 
 
@@ -247,11 +284,10 @@ def _score_parts(shared):
             found = []
             for some in _some_texts(texts):
                 words, classes, place = read_words(some)
-                rows, own = context_rows(words, place), np.empty(len(words))
+                features, own = context_features(words, place), np.empty(len(words))
                 for at in range(0, len(words), POSITIONS_AT_ONCE):
                     now = slice(at, at + POSITIONS_AT_ONCE)
-                    odds = class_odds(model.weights, rows[:, now])
-                    own[now] = odds[np.arange(len(odds)), classes[now]]
+                    own[now] = class_odds(model.weights, features[:, now], classes[now])
                 found.append(np.add.reduceat(own / np.log(10) - model.class_sizes[classes], np.flatnonzero(place == 0)))
             return np.concatenate(found) if found else np.zeros(0)
 

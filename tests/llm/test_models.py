@@ -131,9 +131,20 @@ def test_word_probabilities_add_up_to_one(spark, rnd):
     texts = spark.createDataFrame([(_text(rnd, "bb", 8),) for _ in range(40)], "text string")
     model, counts = wordmodel.fit_words(texts)
     words, classes, place = wordmodel.read_words([b"ung ach ver"])
-    odds = np.exp(wordmodel.class_odds(model.weights, wordmodel.context_rows(words, place)))
+    features, every = wordmodel.context_features(words, place), np.arange(wordmodel.CLASSES)
+    odds = np.array([np.exp(wordmodel.class_odds(model.weights, np.repeat(f[:, None], len(every), 1), every)) for f in features.T])
     sizes = 10 ** model.class_sizes
     shares = np.full(wordmodel.CLASSES, 1.0)
     for row in counts.collect():
         shares[row["class"]] += row["n"] + 1
     assert np.allclose(shares / sizes, 1) and np.allclose(odds.sum(1), 1, atol=1e-4)
+
+
+def test_word_order_counts_among_words_of_one_ending(spark, rnd):
+    words = [f"{first}{second}en" for first in "bdfgkl" for second in "aeo"]
+    in_order = lambda start, step: " ".join(words[(start + step * k) % len(words)] for k in range(30))
+    train = [(in_order(rnd.randrange(len(words)), 1),) for _ in range(2000)]
+    model, counts = wordmodel.fit_words(spark.createDataFrame(train, "text string").repartition(2))
+    df = spark.createDataFrame([(step, in_order(k, step)) for k in range(len(words)) for step in (1, -1)], "step int, text string")
+    mean = dict(wordmodel.score_texts(df, model, counts).groupBy("step").agg(F.avg("score")).collect())
+    assert mean[1] > mean[-1] + 10
