@@ -3,6 +3,7 @@
 Each module holds one operator over ordinary DataFrames: chat formatting,
 main-text extraction, language identification, language-model scoring,
 benchmark decontamination, quality and toxicity scoring, subword encoding,
-near-duplicate groups and document fingerprints. ``queries`` applies them to
+near-duplicate groups, document fingerprints, removal of shared lines, the trie
+of conversation beginnings and the alignment of two tokenizers. ``queries`` applies them to
 the tables of a data folder.
 """

@@ -6,10 +6,13 @@ Each function takes ``(spark, data_dir)``; ``data_dir`` holds ``documents``,
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.llm import decontaminate, language, pages, pieces, quality, simhash, toxicity, wordmodel
+from cardwise.llm import (alignment, decontaminate, language, lines, pages, pieces, quality, simhash, toxicity,
+                          wordmodel)
 from cardwise.llm.columns import hash_part
 from cardwise.session import materialize
 
@@ -104,3 +107,17 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(labelled_sample(docs, labels, NEIGHBOURS))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(docs, F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines each document loses because many documents have them, and a digest of what is left."""
+    kept = lines.drop_shared_lines(_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped",
+                       F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"), "most_docs")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens and SentencePiece tokens lie over each other."""
+    vocabularies = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    index = alignment.index_links(_table(spark, data_dir, "documents"), *vocabularies)
+    return alignment.document_alignment(index, alignment.pair_totals(index))
