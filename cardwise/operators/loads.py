@@ -14,7 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType, StructField, StructType, TimestampNTZType
 
@@ -28,6 +28,8 @@ from cardwise.functions.columns import (
     uniform_int,
 )
 from cardwise.operators.cleaning import mode_value, require, uppercase_columns
+from cardwise.operators.transactions import with_neighbour
+from cardwise.session import materialize
 from cardwise.sources.files import EmptyInputError
 from cardwise.sources.targets import LoadTarget
 
@@ -250,6 +252,34 @@ def incremental_load(source: DataFrame, target: LoadTarget, cursor: str,
     return LoadResult(batch, written)
 
 
+def repair_gaps(source: DataFrame, target: LoadTarget, key: str, target_key: str | None = None,
+                transform: Callable[[DataFrame], DataFrame] | None = None) -> LoadResult:
+    """Append the source rows whose ``key`` the target lacks, however old they are.
+
+    A load that follows a cursor never sees rows that arrive behind it. This
+    one compares keys. Only keys are matched against the target; a missing key's
+    rows are appended as often as the source has them, through ``transform``.
+    A NULL key is a key like any other. Nothing missing means no write; a
+    missing target lacks every key.
+
+    The rows are written to the shared folder before the append, since what is
+    missing can't be worked out again after it.
+    """
+    missing = source
+    if target.exists():
+        held = target.read().select(F.col(target_key or key).alias("_held")).distinct()
+        keys = source.select(F.col(key).alias("_key")).distinct()
+        lacking = keys.join(held, F.col("_key").eqNullSafe(F.col("_held")), "left_anti")
+        missing = source.join(lacking, source[key].eqNullSafe(F.col("_key")), "left_semi")
+    batch = materialize(transform(missing) if transform else missing, "missing-rows")
+    if batch.isEmpty():
+        log.info("gap repair: nothing missing, no write")
+        return LoadResult(batch, 0)
+    written = target.append(batch)
+    log.info("gap repair: %d rows appended", written)
+    return LoadResult(batch, written)
+
+
 def latest_version(df: DataFrame, key: str, cursor: str) -> DataFrame:
     """Each key's rows with the greatest ``cursor``, distinct.
 
@@ -271,15 +301,18 @@ def version_history(df: DataFrame, key: str, cursor: str) -> DataFrame:
     ``cursor`` becomes ``valid_from``; ``valid_to`` is the start of the key's
     next period, NULL for the current one (``is_current``). Of versions with
     the same key and stamp the smallest row counts, NULL first. A version equal
-    to the one before it starts no period. Each key's versions are read in
-    order by one task, which spills what it can't hold.
+    to the one before it starts no period. A key with very many versions is
+    split by time (see ``with_neighbour``).
     """
     rest = [c for c in df.columns if c not in (key, cursor)]
     versions = df.groupBy(key, cursor).agg(F.min(F.struct(*rest)).alias("_record"))
-    in_order = Window.partitionBy(key).orderBy(cursor)
-    periods = (versions.withColumn("_before", F.lag("_record").over(in_order))
-               .filter(~F.col("_record").eqNullSafe(F.col("_before")))
-               .withColumn("valid_to", F.lead(cursor).over(in_order)))
+    # Read twice below.
+    versions = materialize(versions, "versions")
+    periods = (with_neighbour(versions, key, cursor, [cursor], ["_record"], "_before")
+               .filter(F.col("_before").isNull() | ~F.col("_record").eqNullSafe(F.col("_before._record")))
+               .drop("_before"))
+    periods = (with_neighbour(periods, key, cursor, [cursor], [cursor], "_after", following=True)
+               .withColumn("valid_to", F.col(f"_after.{cursor}")))
     columns = [F.col(key) if c == key else F.col(f"_record.{c}") for c in df.columns if c != cursor]
     return periods.select(*columns, F.col(cursor).alias("valid_from"), "valid_to",
                           F.col("valid_to").isNull().alias("is_current"))
@@ -327,6 +360,7 @@ __all__ = [
     "LoadResult", "clean_customers", "clean_transactions", "csv_to_database",
     "full_load", "high_water_mark", "incremental_load", "initial_window_load",
     "latest_version", "next_window_load", "stamp_changes", "typed_literal",
+    "repair_gaps",
     "version_history",
     "windowed_backfill",
 ]

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,22 +85,38 @@ def index_label(df: DataFrame, col: str, out: str = "label",
     return df.join(places, df[col] == places["_value"], "left").drop("_value")
 
 
-def classifier_pipeline(features: Sequence[str] = FEATURES, max_iter: int = 10) -> Pipeline:
+def classifier_pipeline(features: Sequence[str] = FEATURES, max_iter: int = 10,
+                        categories: Sequence[str] = (), weight: str | None = None) -> Pipeline:
     """Feature assembly plus binary logistic regression: intercept, no
-    penalty, standardized features, threshold 0.5."""
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features",
+    penalty, standardized features, threshold 0.5.
+
+    ``categories`` are whole numbers from 0 of which each gets a coefficient
+    of its own; ``weight`` names a column of row weights.
+    """
+    encoded = [f"{c}_is" for c in categories]
+    encoder = [OneHotEncoder(inputCols=list(categories), outputCols=encoded, handleInvalid="keep")] if encoded else []
+    assembler = VectorAssembler(inputCols=[*features, *encoded], outputCol="features",
                                 handleInvalid="error")
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                             standardization=True, threshold=0.5, family="binomial")
-    return Pipeline(stages=[assembler, lr])
+    return Pipeline(stages=[*encoder, assembler, lr.setWeightCol(weight) if weight else lr])
 
 
 def train_classifier(train: DataFrame, features: Sequence[str] = FEATURES,
-                     label: str = LABEL, max_iter: int = 10) -> PipelineModel:
+                     label: str = LABEL, max_iter: int = 10, categories: Sequence[str] = (),
+                     weight: str | None = None) -> PipelineModel:
     """Fit the pipeline on rows with a 0/1 label (cast to the double ``label``)."""
     data = train.withColumn("label", F.col(label).cast("double"))
-    return classifier_pipeline(features, max_iter).fit(data)
+    return classifier_pipeline(features, max_iter, categories, weight).fit(data)
+
+
+def equal_class_weights(df: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:
+    """Row weights under which labels 0 and 1 weigh the same in total, and all rows as much as before."""
+    counts = df.agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")).first()
+    half = (counts.ones + counts.zeros) / 2
+    share = lambda n: F.lit(half / max(n, 1))
+    return df.withColumn(out, F.when(F.col(label) == 1, share(counts.ones)).otherwise(share(counts.zeros)))
 
 
 def coefficients(spark: SparkSession, model: PipelineModel,
@@ -126,6 +142,21 @@ def fraud_probability(model: PipelineModel, df: DataFrame) -> DataFrame:
         F.col("_p").alias("probability"))
 
 
+def probability_or_null(model: PipelineModel, df: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """``df`` plus ``probability`` of fraud, NULL for rows with a NULL feature.
+
+    It keeps every row, so it also serves streams, where nothing may get lost.
+    """
+    complete = F.lit(True)
+    for name in features:
+        complete = complete & F.col(name).isNotNull()
+    marked = df.select("*", complete.alias("_complete"), *(F.col(c).alias(f"_was_{c}") for c in features))
+    filled = marked.withColumns({c: F.coalesce(F.col(c), F.lit(0)) for c in features})
+    scored = fraud_probability(model, filled)
+    return scored.select(*(F.col(f"_was_{c}").alias(c) if c in features else F.col(f"`{c}`") for c in df.columns),
+                         F.when(F.col("_complete"), F.col("probability")).alias("probability"))
+
+
 def score_table(model: PipelineModel, df: DataFrame, id_col: str = "id",
                 label: str = LABEL) -> DataFrame:
     """``id``, label, ``is_fraud_predicted`` and fraud ``probability`` per row."""

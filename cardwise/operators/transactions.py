@@ -12,8 +12,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
 from cardwise.functions.columns import aggregate_literals, clean_category, event_date
@@ -104,33 +106,35 @@ def card_spend_profile(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
         F.count_distinct("merchant").alias("merchants"))
 
 
-def _prior_max_by_blocks(df: DataFrame, order_col: str, value: str, max_blocks: int,
-                         min_width: int) -> DataFrame:
-    """Add ``_prior``: max of ``value`` over rows with a smaller ``order_col``.
+def greatest_before(df: DataFrame, order_col: str, value: str, name: str, own: bool = False,
+                    blocks: int = 1024) -> DataFrame:
+    """Add ``name``: the greatest ``value`` over rows with a smaller ``order_col``.
 
-    A running maximum over one global order would run in a single task.
-    Instead ``order_col`` is cut into at most ``max_blocks`` equal ranges:
-    each block computes its own running maximum in parallel, the block
-    maxima (at most ``max_blocks`` rows, so broadcast is safe) are scanned in
-    order, and the two are combined.
+    With ``own``, rows with an equal ``order_col`` count too. A running
+    maximum over one global order would run in a single task. Instead
+    ``order_col`` (a number) is cut at approximate quantiles, so that an
+    extreme value doesn't put nearly all rows into one range: each range
+    computes its own running maximum in parallel, the ranges' maxima (at most
+    ``blocks`` rows, so broadcast is safe) are scanned in order, and the two
+    are combined.
     """
-    bounds = aggregate_literals(df, lo=F.min(order_col), hi=F.max(order_col))
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = F.greatest(F.lit(min_width), F.ceil((hi - lo + 1) / F.lit(max_blocks)))
-    blocked = df.withColumn("_blk", F.floor((F.col(order_col) - lo) / width))
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = df.approxQuantile(order_col, probs, 1.0 / (4 * blocks)) if blocks > 1 else []
+    splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
+    blocked = Bucketizer(splits=splits, inputCol="_order", outputCol="_blk", handleInvalid="keep").transform(
+        df.withColumn("_order", F.col(order_col).cast("double")))
     within = (Window.partitionBy("_blk").orderBy(order_col)
-              .rangeBetween(Window.unboundedPreceding, -1))
+              .rangeBetween(Window.unboundedPreceding, 0 if own else -1))
     blocked = blocked.withColumn("_in", F.max(value).over(within))
     block_max = blocked.groupBy("_blk").agg(F.max(value).alias("_bm"))
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     block_prior = block_max.select("_blk", F.max("_bm").over(before).alias("_bp"))
     joined = blocked.join(F.broadcast(block_prior), "_blk")
-    return joined.withColumn("_prior", F.greatest("_in", "_bp")).drop("_in", "_bp", "_blk")
+    return joined.withColumn(name, F.greatest("_in", "_bp")).drop("_order", "_in", "_bp", "_blk")
 
 
 def late_arrivals(txns: DataFrame, min_lag_seconds: int = 3600, ts: str = EVENT_TIME,
-                  order_col: str = "row_id", max_blocks: int = 8192,
-                  min_width: int = 65536) -> DataFrame:
+                  order_col: str = "row_id", blocks: int = 1024) -> DataFrame:
     """Rows that arrived at least ``min_lag_seconds`` behind a later event.
 
     Arrival order is ``order_col``; ``seen_before`` is the greatest event
@@ -139,7 +143,7 @@ def late_arrivals(txns: DataFrame, min_lag_seconds: int = 3600, ts: str = EVENT_
     late and never raise ``seen_before``.
     """
     rows = txns.select(order_col, ts)
-    marked = _prior_max_by_blocks(rows, order_col, ts, max_blocks, min_width)
+    marked = greatest_before(rows, order_col, ts, "_prior", blocks=blocks)
     lag = F.expr(f"timestampdiff(SECOND, `{ts}`, _prior)")
     late = (marked.filter(F.col(ts).isNotNull() & F.col("_prior").isNotNull())
             .filter(F.col("_prior") >= F.col(ts) + F.make_dt_interval(secs=F.lit(min_lag_seconds))))
@@ -236,7 +240,8 @@ def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
 
     For each ``(name, seconds)`` in ``windows`` the row gets ``<name>_count``
     and ``<name>_sum`` over rows with the same ``key`` and a time in
-    ``[ts - seconds, ts)``; without such rows both are 0. A window partitioned by key alone would sort a
+    ``[ts - seconds, ts)``; without such rows both are 0. Sums are exact to six
+    decimals and may reach 10^32; beyond that the job fails. A window partitioned by key alone would sort a
     hot key's rows in one task. Instead time is cut into buckets of
     ``bucket_seconds``; a row near the end of its bucket is also emitted, as
     context only, into the next bucket (one ``explode``, no second scan), and
@@ -260,7 +265,7 @@ def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
     def before(micros: int) -> Window:
         return Window.partitionBy(key, "_b").orderBy("_t").rangeBetween(Window.unboundedPreceding, -micros)
 
-    timed, amount = F.col("_t").isNotNull(), F.col(value).cast("decimal(28,6)")
+    timed, amount = F.col("_t").isNotNull(), F.col(value).cast("decimal(38,6)")
     zero = F.lit(0).cast("decimal(38,6)")
     out = spread
     for name, seconds in windows:
@@ -272,6 +277,57 @@ def trailing_totals(df: DataFrame, key: str, ts: str, value: str,
     return out.filter(F.col("_own")).drop("_t", "_b", "_own")
 
 
+def with_neighbour(df: DataFrame, key: str, ts: str, order: Sequence[str], values: Sequence[str],
+                   name: str, following: bool = False, range_days: int = 30) -> DataFrame:
+    """``df`` plus ``name``: ``values`` of the row directly before (or ``following``) within its key.
+
+    Rows are ordered by ``order``, which starts with the time ``ts`` (or a
+    number, in days); NULL comes first. ``name`` is a struct, NULL where there is no such row. A window
+    over the key alone would order a hot key's rows in one task. Instead time
+    is cut into ranges of ``range_days``, and the last (or first) row of each
+    range is handed on to the key's next (or previous) range that has rows.
+    """
+    day = F.col(ts) if isinstance(df.schema[ts].dataType, NumericType) else _day_number(F.col(ts))
+    # Rows without a time have a range of their own, before all others.
+    at = F.coalesce(F.floor(day / range_days), F.lit(-(1 << 40)))
+    kept = [key, *dict.fromkeys([*order, *values])]
+    rows = df.withColumn("_range", at)
+    last, other = (F.min_by, F.lag) if following else (F.max_by, F.lead)
+    edges = rows.groupBy(key, "_range").agg(last(F.struct(*(c for c in kept if c != key)), F.struct(*order)).alias("_row"))
+    handed = (edges.select(key, other("_range").over(Window.partitionBy(key).orderBy("_range")).alias("_range"), "_row.*")
+              .filter(F.col("_range").isNotNull()).withColumn("_own", F.lit(False)))
+    both = rows.withColumn("_own", F.lit(True)).unionByName(handed, allowMissingColumns=True)
+    beside = (F.lead if following else F.lag)(F.struct(*values)).over(Window.partitionBy(key, "_range").orderBy(*order))
+    return both.withColumn(name, beside).filter("_own").drop("_own", "_range")
+
+
+def kilometres(lat: Column, long: Column, lat_2: Column, long_2: Column, radius: float = 6371.0) -> Column:
+    """Great-circle distance of two places in degrees, NULL if part of one is missing.
+
+    The haversine formula is exact for near places too.
+    """
+    half = lambda a, b: F.pow(F.sin(F.radians(b - a) / 2), 2)
+    chord = half(lat, lat_2) + F.cos(F.radians(lat)) * F.cos(F.radians(lat_2)) * half(long, long_2)
+    return 2 * radius * F.asin(F.sqrt(F.when(chord > 1, F.lit(1.0)).otherwise(chord)))
+
+
+def card_travel_speed(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
+    """Distance and speed from a card's previous purchase, by where the merchants are.
+
+    One row per transaction (``row_id``; copies count once) that isn't its
+    card's first. ``km`` and ``speed_kmh`` are NULL if a coordinate is missing,
+    and the speed also if no time has passed.
+    """
+    rows = txns.select("row_id", "cc_num", ts, "merch_lat", "merch_long").dropDuplicates(["row_id"])
+    found = with_neighbour(rows, "cc_num", ts, [ts, "row_id"], ["row_id", ts, "merch_lat", "merch_long"], "_from")
+    before = lambda c: F.col(f"_from.{c}")
+    seconds = (_micros(F.col(ts)) - _micros(before(ts))) / 1e6
+    km = kilometres(before("merch_lat"), before("merch_long"), F.col("merch_lat"), F.col("merch_long"))
+    return (found.filter(F.col("_from").isNotNull())
+            .select("row_id", "cc_num", before("row_id").alias("previous_row_id"), seconds.alias("seconds"), km.alias("km"))
+            .withColumn("speed_kmh", F.when(F.col("seconds") != 0, F.col("km") / (F.col("seconds") / 3600))))
+
+
 def card_velocity(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     """Per distinct transaction: the card's transactions and spend in the
     preceding hour and the preceding 24 hours (earlier transactions only)."""

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Callable
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardwise.operators import explore, loads, metrics, model
+from cardwise.operators import transactions as tx
 from cardwise.plans.tables import load
 from cardwise.plans.warehouse import AS_OF, CLEAN_TRANSACTIONS_SQL
 from cardwise.session import materialize, scratch_database, scratch_path
@@ -62,10 +66,17 @@ def _prepared(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(model.cap_majority_class(complete, "is_fraud", "id", CAP), "prepared")
 
 
-def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
-    """The classifier, fitted on the training split of the table as it is now."""
+def save_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the classifier on the training split of the table as it is now; returns where it is saved."""
     train, _ = model.train_test_split(_prepared(spark, data_dir), "id", (0.8, 0.2), SEED)
-    return model.train_classifier(train, model.FEATURES, "is_fraud", max_iter=10)
+    path = scratch_path(spark, "fraud-model")
+    model.train_classifier(train, model.FEATURES, "is_fraud", max_iter=10).save(path)
+    return path
+
+
+def fitted_model(spark: SparkSession, data_dir: str) -> PipelineModel:
+    """The saved classifier."""
+    return PipelineModel.load(save_model(spark, data_dir))
 
 
 def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +98,7 @@ def fraud_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Intercept and coefficients of the fitted fraud classifier."""
+    """Fit and save the fraud classifier; returns its intercept and coefficients."""
     return model.coefficients(spark, fitted_model(spark, data_dir))
 
 
@@ -100,6 +111,46 @@ def score_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
+def alert_scores(fitted: PipelineModel, as_of: dt.date) -> Callable[[DataFrame], DataFrame]:
+    """For raw transactions, batch or stream: the fraud probability and whether it calls for an alert."""
+    def score(txns: DataFrame) -> DataFrame:
+        scored = model.probability_or_null(fitted, loads.clean_transactions(txns, as_of=as_of))
+        return scored.select("id", "trans_num", loads.EVENT_TIME, "amt", "probability",
+                             (F.col("probability") > 0.5).alias("alert"))
+    return score
+
+
+#: What a card did in the hour and the day before a transaction, as features.
+BEHAVIOUR = ("hour_count", "hour_sum", "day_count", "day_sum")
+
+
+def fraud_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does it help to know the time of day and what the card did before?
+
+    Two classifiers learn from the same training rows, all of them, with
+    classes of equal weight: 'base' from the usual features, 'behaviour' also
+    from the hour and the card's transactions and spend in the hour and day
+    before. One row of figures each, on the same test rows. Both are saved.
+    """
+    txns = load(spark, data_dir, "card_txns").dropDuplicates(["row_id"])
+    moves = tx.trailing_totals(txns, "cc_num", loads.EVENT_TIME, "amt", [("hour", 3600), ("day", 86400)])
+    clean = loads.clean_transactions(moves, as_of=AS_OF).withColumn("hour", F.hour(loads.EVENT_TIME))
+    complete = model.drop_incomplete(clean, [*model.FEATURES, "hour", *BEHAVIOUR]).select(
+        "id", "is_fraud", *model.FEATURES, "hour", *BEHAVIOUR)
+    train, test = model.train_test_split(materialize(complete, "behaviour"), "id", (0.8, 0.2), SEED)
+    weighted = model.equal_class_weights(train)
+    found = []
+    for name, features, categories in (("base", model.FEATURES, ()), ("behaviour", (*model.FEATURES, *BEHAVIOUR), ("hour",))):
+        fitted = model.train_classifier(weighted, features, max_iter=50, categories=categories, weight="weight")
+        fitted.save(scratch_path(spark, f"fraud-model-{name}"))
+        scored = materialize(model.fraud_probability(fitted, test).select("is_fraud", "prediction", "probability"), "scores")
+        counts = metrics.confusion_matrix(scored, "is_fraud", "prediction")
+        # Three tables of one row each.
+        found.append(counts.join(metrics.classification_metrics(counts)).join(
+            metrics.roc_auc(scored, "is_fraud", "probability").select("auc")).select(F.lit(name).alias("model"), "*"))
+    return found[0].unionByName(found[1])
+
+
 def flagged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored transactions predicted as fraud."""
     return model.flagged_rows(score_table(spark, data_dir))

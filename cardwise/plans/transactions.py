@@ -249,6 +249,25 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumnRenamed("_g", "category")
 
 
+def card_travel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance and speed from the card's previous purchase; spots cards used in two distant places."""
+    return tx.card_travel_speed(load(spark, data_dir, "card_txns"))
+
+
+CARD_TRAVEL_SPEED_SQL = """
+WITH t AS (SELECT row_id, any_value(cc_num) AS cc_num, any_value(trans_date_trans_time) AS ts,
+                  any_value(merch_lat) AS lat, any_value(merch_long) AS long FROM card_txns GROUP BY row_id),
+p AS (SELECT *, lag(row_id) OVER w AS previous_row_id, lag(ts) OVER w AS ts_0, lag(lat) OVER w AS lat_0,
+             lag(long) OVER w AS long_0 FROM t WINDOW w AS (PARTITION BY cc_num ORDER BY ts, row_id)),
+c AS (SELECT *, pow(sin(radians(lat - lat_0) / 2), 2)
+               + cos(radians(lat_0)) * cos(radians(lat)) * pow(sin(radians(long - long_0) / 2), 2) AS chord
+      FROM p WHERE previous_row_id IS NOT NULL),
+d AS (SELECT row_id, cc_num, previous_row_id, date_diff('microsecond', ts_0, ts) / 1e6 AS seconds,
+             2 * 6371 * asin(sqrt(CASE WHEN chord > 1 THEN 1 ELSE chord END)) AS km FROM c)
+SELECT *, CASE WHEN seconds <> 0 THEN km / (seconds / 3600) END AS speed_kmh FROM d
+"""
+
+
 def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its card's activity in the preceding hour and day."""
     return tx.card_velocity(load(spark, data_dir, "card_txns"))

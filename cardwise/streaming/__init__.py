@@ -5,6 +5,8 @@ from cardwise.streaming.loads import (
     stream_dedup,
     stream_hourly_totals,
     stream_incremental_load,
+    stream_scores,
 )
 
-__all__ = ["latest_totals", "stream_dedup", "stream_hourly_totals", "stream_incremental_load"]
+__all__ = ["latest_totals", "stream_dedup", "stream_hourly_totals", "stream_incremental_load",
+           "stream_scores"]

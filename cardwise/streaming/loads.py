@@ -33,6 +33,14 @@ def _use_rocksdb(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
 
+def _append(rows: DataFrame, sink: str, checkpoint: str) -> None:
+    """Append what has landed to the files at ``sink``, then stop."""
+    query = (rows.writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start(sink))
+    query.awaitTermination()
+
+
 def _register(spark: SparkSession, table: str | None, sink: str) -> None:
     """Expose the sink folder as a catalog table; reads of it, like reads of
     the folder, only see files that the sink's commit log lists."""
@@ -56,10 +64,7 @@ def stream_incremental_load(spark: SparkSession, landing: str, schema: StructTyp
     """
     rows = _source(spark, landing, schema, fmt, files_per_trigger)
     out = transform(rows) if transform else rows
-    query = (out.writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(sink))
-    query.awaitTermination()
+    _append(out, sink, checkpoint)
     _register(spark, table, sink)
     return sink
 
@@ -78,14 +83,32 @@ def stream_dedup(spark: SparkSession, landing: str, schema: StructType, sink: st
     rows = _source(spark, landing, schema, fmt, files_per_trigger)
     first = rows.filter(F.col(key).isNotNull()).dropDuplicates([key])
     keyless = rows.filter(F.col(key).isNull())
-    query = (first.unionByName(keyless).writeStream.format("parquet").outputMode("append")
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start(sink))
-    query.awaitTermination()
+    _append(first.unionByName(keyless), sink, checkpoint)
     _register(spark, table, sink)
     return sink
 
 
+def stream_scores(spark: SparkSession, landing: str, schema: StructType, score: Callable[[DataFrame], DataFrame],
+                  scores: str, alerts: str, checkpoint: str, key: str = "row_id", alert: str = "alert",
+                  fmt: str = "parquet", files_per_trigger: int | None = 1000) -> None:
+    """Score landed rows once each, and keep those that call for action in a folder of their own.
+
+    The first copy of each ``key`` passes through ``score`` to the files at
+    ``scores``; keys stay in the state store for good, so a copy that lands
+    much later is still left out. ``alerts`` follows ``scores``: a second
+    stream reads what the first has committed and appends the rows whose
+    ``alert`` is true. Each stream keeps its own progress below ``checkpoint``,
+    so that a stop between the two, or within one, neither loses nor repeats
+    an alert.
+    """
+    _use_rocksdb(spark)
+    rows = _source(spark, landing, schema, fmt, files_per_trigger).dropDuplicates([key])
+    scored = score(rows)
+    _append(scored, scores, f"{checkpoint}/scores")
+    committed = _source(spark, scores, scored.schema, "parquet", files_per_trigger)
+    _append(committed.filter(F.col(alert)), alerts, f"{checkpoint}/alerts")
+
+
 def stream_hourly_totals(spark: SparkSession, landing: str, schema: StructType, changelog: str,
                          checkpoint: str, ts: str = "trans_date_trans_time",
                          key: str = "trans_num", lateness: str = "30 days",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -215,3 +216,49 @@ def test_version_history_joins_unchanged_versions(spark):
     got = sorted((tuple(r) for r in loads.version_history(log, "id", "at").collect()), key=lambda r: (r[0], r[3]))
     assert got == [("k", "x", None, 1, 3, False), ("k", "y", None, 3, 4, False), ("k", "x", None, 4, None, True),
                    ("m", None, None, 9, None, True)]
+
+
+def test_version_history_of_a_hot_key_equals_brute_force(spark):
+    rnd = random.Random(6)
+    t0 = dt.datetime(2020, 1, 1)
+    log = [(rnd.choice(["hot"] * 9 + ["x"]), rnd.choice("ab"), t0 + dt.timedelta(days=rnd.randint(0, 900))) for _ in range(800)]
+    df = spark.createDataFrame(log, "id string, name string, at timestamp_ntz")
+    got = sorted(tuple(r) for r in loads.version_history(df, "id", "at").select("id", "name", "valid_from", "valid_to").collect())
+    want = []
+    for key in ("hot", "x"):
+        at = {}
+        for k, name, stamp in log:
+            if k == key:
+                at[stamp] = min(name, at.get(stamp, name))
+        periods = []
+        for stamp in sorted(at):
+            if not periods or periods[-1][0] != at[stamp]:
+                periods.append((at[stamp], stamp))
+        want += [(key, name, start, following[1] if following else None)
+                 for (name, start), following in zip(periods, [*periods[1:], None])]
+    assert [r[:3] for r in got] == [r[:3] for r in sorted(want, key=lambda r: r[:3])]
+    assert {r[:3]: r[3] for r in got} == {r[:3]: r[3] for r in want}
+
+
+def test_gap_repair_appends_what_the_table_lacks(spark):
+    schema = "row_id long, v string"
+    target = CatalogTarget(spark, f"{scratch_database(spark, 'gaps')}.t")
+    source = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (3, "c"), (None, "n"), (4, "d")], schema)
+    rename = lambda df: df.withColumnRenamed("row_id", "id")
+    target.overwrite(rename(source.filter("row_id IN (1, 4)")))
+    before = set(target.read().inputFiles())
+    found = loads.repair_gaps(source, target, "row_id", "id", rename)
+    assert found.written == 4
+    assert sorted(map(tuple, found.rows.collect()), key=repr) == sorted([(2, "b"), (2, "b"), (3, "c"), (None, "n")], key=repr)
+    assert before < set(target.read().inputFiles())  # what was there stays untouched
+    after = set(target.read().inputFiles())
+    again = loads.repair_gaps(source, target, "row_id", "id", rename)
+    assert again.written == 0 and again.rows.count() == 0 and set(target.read().inputFiles()) == after
+    assert sorted(map(tuple, target.read().collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
+
+
+def test_gap_repair_of_a_missing_table_loads_all(spark):
+    target = CatalogTarget(spark, f"{scratch_database(spark, 'gaps')}.t")
+    source = spark.createDataFrame([(1,), (1,)], "row_id long")
+    assert loads.repair_gaps(source.limit(0), target, "row_id").written == 0 and not target.exists()
+    assert loads.repair_gaps(source, target, "row_id").written == 2

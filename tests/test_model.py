@@ -86,3 +86,30 @@ def test_fraud_job_laws(spark, data_root):
     assert row.auc > 0.5
     coef = {r.term: r.coefficient for r in train_classifier(spark, f"{data_root}/sf0.01").collect()}
     assert coef["amt"] > 0
+
+
+def test_classes_of_equal_weight(spark):
+    df = spark.createDataFrame([(1,)] * 3 + [(0,)] * 9, "is_fraud int")
+    sums = {r.is_fraud: r.w for r in model.equal_class_weights(df).groupBy("is_fraud").agg(F.sum("weight").alias("w")).collect()}
+    assert all(abs(w - 6) < 1e-9 for w in sums.values())
+    assert model.equal_class_weights(df.filter("is_fraud = 0")).count() == 9
+
+
+def test_weighted_classifier_with_categories(spark):
+    # Frauds happen at hour 3 only; they are rare, so that only weights make them likelier than not.
+    rows = [(i, float(i % 7), 3 if i % 20 < 2 else i % 24, int(i % 20 == 0)) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, amt double, hour int, is_fraud int")
+    fitted = model.train_classifier(model.equal_class_weights(df), ["amt"], categories=["hour"], weight="weight", max_iter=30)
+    scored = model.fraud_probability(fitted, df)
+    assert scored.filter("is_fraud = 1 AND prediction = 0").count() == 0
+    assert scored.filter("hour <> 3 AND prediction = 1").count() == 0
+
+
+def test_rows_without_a_feature_stay_without_probability(spark):
+    df = spark.createDataFrame([(1, 5.0, 0), (2, 50.0, 1), (3, 7.0, 0), (4, 45.0, 0), (5, 6.0, 1)], "id long, amt double, is_fraud int")
+    fitted = model.train_classifier(df, ["amt"])
+    mixed = df.unionByName(spark.createDataFrame([(9, None, 1)], df.schema))
+    got = {r.id: r for r in model.probability_or_null(fitted, mixed, ["amt"]).collect()}
+    assert got[9].probability is None and got[9].amt is None
+    want = {r.id: r.probability for r in model.fraud_probability(fitted, df).collect()}
+    assert {i: got[i].probability for i in want} == want

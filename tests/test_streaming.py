@@ -4,7 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from cardwise.streaming import latest_totals, stream_dedup, stream_hourly_totals, stream_incremental_load
+from pyspark.sql import functions as F
+
+from cardwise.streaming import (
+    latest_totals,
+    loads,
+    stream_dedup,
+    stream_hourly_totals,
+    stream_incremental_load,
+    stream_scores,
+)
 
 SCHEMA = ("row_id long, trans_date_trans_time timestamp_ntz, category string, amt double, "
           "trans_num string, is_fraud int")
@@ -65,3 +74,35 @@ def test_hourly_totals_count_late_rows_and_copies_once(spark, scratch):
         (T0 + dt.timedelta(hours=1), "travel"): (1, 0, 3.0),
         (T0 + dt.timedelta(days=1), "food"): (1, 0, 4.0),
     }
+
+
+def test_scores_and_alerts_across_restarts(spark, scratch):
+    landing, scores, alerts, ckpt = (f"{scratch}/{name}" for name in ("landing", "scores", "alerts", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    score = lambda df: df.select("row_id", "amt", (F.col("amt") > 2).alias("alert"))
+    run = lambda: stream_scores(spark, f"{landing}/f*", schema, score, scores, alerts, ckpt)
+    no_amount = (6, T0, "food", None, "n6", 0)
+    _land(spark, landing, "f1", [_row(1, 0), _row(3, 5), _row(3, 5), no_amount])
+    run()
+    assert [r.row_id for r in spark.read.parquet(alerts).collect()] == [3]
+    # Copies of both earlier rows come after the restart, in files of their own.
+    _land(spark, landing, "f2", [_row(3, 5), _row(4, -9000)])
+    _land(spark, landing, "f3", [_row(1, 0), _row(2, 1)])
+    run()
+    run()
+    assert sorted((r.row_id, r.alert) for r in spark.read.parquet(scores).collect()) == [
+        (1, False), (2, False), (3, True), (4, True), (6, None)]
+    assert sorted(r.row_id for r in spark.read.parquet(alerts).collect()) == [3, 4]
+
+
+def test_alerts_lost_between_the_streams_come_with_the_next_run(spark, scratch):
+    landing, scores, alerts, ckpt = (f"{scratch}/{name}" for name in ("landing", "scores", "alerts", "ckpt"))
+    schema = spark.createDataFrame([], SCHEMA).schema
+    score = lambda df: df.select("row_id", F.lit(True).alias("alert"))
+    _land(spark, landing, "f1", [_row(1, 0)])
+    # A run that stopped after its scores were written: the same first stream without the second.
+    loads._use_rocksdb(spark)
+    rows = loads._source(spark, f"{landing}/f*", schema, "parquet", 1000).dropDuplicates(["row_id"])
+    loads._append(score(rows), scores, f"{ckpt}/scores")
+    stream_scores(spark, f"{landing}/f*", schema, score, scores, alerts, ckpt)
+    assert [r.row_id for r in spark.read.parquet(alerts).collect()] == [1]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import math
 import random
 
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def test_late_arrivals_match_brute_force_across_blocks(spark):
     rows = _random_events(400, seed=1)
     df = spark.createDataFrame(rows, f"row_id long, {TS} timestamp_ntz").repartition(3)
     got = {r["row_id"]: (r["seen_before"], r["late_seconds"]) for r in
-           tx.late_arrivals(df, 3600, max_blocks=8, min_width=16).collect()}
+           tx.late_arrivals(df, 3600, blocks=8).collect()}
     expected, seen = {}, None
     for row_id, ts in sorted(set(rows), key=lambda r: r[0]):
         if ts is not None and seen is not None and (seen - ts).total_seconds() >= 3600:
@@ -190,3 +191,60 @@ def test_roc_auc_of_empty_and_infinite_scores(spark):
                                "y int, s double")
     assert tuple(roc_auc(df, "y", "s").first()) == (0.75, 2, 2)
     assert tuple(roc_auc(df.limit(0), "y", "s").first()) == (None, 0, 0)
+
+
+def _purchases(rnd, n):
+    """Made-up purchases: card 'hot' makes most of them, some at one time, some without time or place."""
+    t0 = dt.datetime(2023, 1, 1)
+    rows = []
+    for i in range(n):
+        ts = None if i % 97 == 5 else t0 + dt.timedelta(days=rnd.choice([0, 3, 200, 201, 500]), seconds=rnd.randint(0, 9000) / 2)
+        place = (None, 1.0) if i % 11 == 3 else (rnd.uniform(-90, 90), rnd.uniform(-180, 180))
+        rows.append((i, rnd.choice(["hot"] * 8 + ["b", "c"]), ts, *place))
+    return rows
+
+
+def _km(a, b, c, d):
+    lat, lat_2 = math.radians(a), math.radians(c)
+    cosine = math.sin(lat) * math.sin(lat_2) + math.cos(lat) * math.cos(lat_2) * math.cos(math.radians(d - b))
+    return 6371 * math.acos(max(-1.0, min(1.0, cosine)))
+
+
+def test_travel_speed_equals_brute_force_for_a_hot_card(spark):
+    rows = _purchases(random.Random(8), 1200)
+    df = spark.createDataFrame([*rows, rows[7], rows[9]],
+                               "row_id long, cc_num string, trans_date_trans_time timestamp_ntz, merch_lat double, merch_long double")
+    got = {r.row_id: r for r in tx.card_travel_speed(df.repartition(5)).collect()}
+    last, want = {}, 0
+    for row in sorted(rows, key=lambda r: (r[2] is not None, r[2] or dt.datetime.min, r[0])):
+        before, last[row[1]] = last.get(row[1]), row
+        if before is None:
+            assert row[0] not in got
+            continue
+        want += 1
+        found = got[row[0]]
+        assert (found.cc_num, found.previous_row_id) == (row[1], before[0])
+        seconds = (row[2] - before[2]).total_seconds() if row[2] and before[2] else None
+        assert found.seconds == seconds
+        if None in (row[3], before[3]):
+            assert found.km is None and found.speed_kmh is None
+            continue
+        km = _km(before[3], before[4], row[3], row[4])
+        assert abs(found.km - km) < 1e-3
+        assert found.speed_kmh is None if not seconds else abs(found.speed_kmh - found.km / seconds * 3600) < 1e-6 * (1 + found.speed_kmh)
+    assert len(got) == want
+
+
+def test_very_near_places_are_not_at_one_place(spark):
+    near = spark.range(1).select(tx.kilometres(*(F.lit(x) for x in (10.0, 20.0, 10.0000001, 20.0)))).first()[0]
+    assert abs(near - 6371 * math.radians(1e-7)) < 1e-9
+
+
+def test_greatest_before_with_an_extreme_order(spark):
+    rnd = random.Random(2)
+    rows = [(rnd.randint(0, 300), rnd.randint(0, 99)) for _ in range(500)] + [(10**15, 5), (10**15, 200), (-10**15, 1)]
+    df = spark.createDataFrame(rows, "i long, v int")
+    for own in (False, True):
+        got = sorted((r.i, r.v, r.m) for r in tx.greatest_before(df, "i", "v", "m", own, blocks=8).collect() if r.m is not None)
+        want = [(i, v, max((w for j, w in rows if j < i or own and j == i), default=None)) for i, v in rows]
+        assert got == sorted(w for w in want if w[2] is not None)
