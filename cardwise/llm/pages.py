@@ -22,8 +22,8 @@ from pyspark.sql import Column
 from cardwise.llm.columns import text_function
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|head|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b[^>]*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|textarea|select|svg|iframe|object|title)\b[^>]*+>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*+)(?P<rest>(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>"
     r"|<[!?/a-zA-Z][^>]*+(?:>|\Z)", re.DOTALL | re.IGNORECASE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -47,6 +47,12 @@ NAME_WEIGHTS = {w: 3.0 for w in ("article", "content", "entry", "main", "post",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "gdpr", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "popup", "promo", "promoted", "related", "share", "sharing", "sidebar", "social",
     "sponsor", "sponsored", "subscribe", "widget")} | {"header": -7.0}
+#: Words beside which the names above keep their sense: ``share-buttons`` are for sharing, a ``share-price-report`` isn't.
+PLAIN_NAMES = {"area", "article", "articles", "bar", "block", "body", "bottom", "box", "btn", "button", "buttons", "card",
+               "cards", "column", "container", "desktop", "fixed", "floating", "form", "global", "group", "icon", "icons",
+               "inner", "item", "items", "label", "left", "link", "links", "list", "mobile", "more", "outer", "page",
+               "panel", "posts", "primary", "right", "row", "secondary", "section", "signup", "site", "slot", "stories",
+               "sticky", "text", "title", "top", "unit", "wrap", "wrapper"}
 #: Names of what a list of other articles is; a wrapper with any other name may just tell what is beside its article.
 OTHER_ARTICLES = {"comment", "comments", "disqus", "promo", "promoted", "related", "sponsor", "sponsored", "widget"}
 SECTIONS = {"article", "aside", "body", "div", "footer", "form", "header", "main", "nav", "section", "table", "ul", "ol"}
@@ -87,14 +93,23 @@ class Block:
         return self
 
 
+def _told(name: list[str]) -> list[float]:
+    """What the words of one class, id or role say; nothing bad if some of them give it another sense."""
+    weights = [NAME_WEIGHTS.get(word, 0.0) for word in name]
+    if all(word in NAME_WEIGHTS or word in PLAIN_NAMES or len(word) < 3 for word in name):
+        return weights
+    return [max(x, 0.0) for x in weights]
+
+
 def _own_weight(element: _Element, inside_content: bool) -> float:
     name, rest = element.name, element.rest
     if name == "header" and inside_content:
         return 0.0  # an article's own header holds its title
     weight = ELEMENT_WEIGHTS.get(name, 0.0)
     if rest and "=" in rest:
-        words = [t for m in _NAMES.finditer(rest) for t in _TOKEN.findall((m[1] or m[2] or m[3] or "").lower())]
-        told = [NAME_WEIGHTS.get(t, 0.0) for t in words if not (inside_content and t == "header")]
+        names = [_TOKEN.findall(n) for m in _NAMES.finditer(rest) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+        words = [w for name in names for w in name]
+        told = [x for name in names for x in _told(name) if not (inside_content and x == NAME_WEIGHTS["header"])]
         least = min(told, default=0.0)
         # Wrappers are often named after what lies beside the main text, or is missing there.
         if least < 0 and name not in ELEMENT_WEIGHTS and (
@@ -118,7 +133,10 @@ def _weigh(elements: list[_Element]) -> None:
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The page's blocks with text, in page order. Scripts, styles, comments and the head hold none."""
+    """The page's blocks with text, in page order. Titles, scripts, styles and comments hold none.
+
+    That is all that a head holds, so it doesn't matter where one ends.
+    """
     root = _Element("", "", None, 0)
     elements, stack, blocks, links, sections = [root], [root], [], 0, 0
     block = None
@@ -145,7 +163,7 @@ def read_blocks(html: str) -> list[Block]:
             add(html[at:m.start()])
         at = m.end()
         name = (m["name"] or "").lower()
-        if not name:
+        if not name or name == "head":
             continue
         if name == "br":
             add(" ")
@@ -186,38 +204,43 @@ def minimum_cut(surplus: list[float], edges: list[tuple[int, int, float]]) -> li
 
     ``surplus`` is the capacity from the source less that to the sink (what
     both have in common flows at once); ``edges`` join two nodes both ways.
-    Flow is sent along shortest paths until none is left. Nodes that the
-    source can still reach are on its side, and so are balanced ones (none
-    with a surplus) only if it reaches them.
+    Each surplus flows along shortest paths to where there is room for it. If
+    some is left, no flow can ever leave the nodes that it reaches. They are on
+    the source's side, and no later search enters them, so that searches stay
+    short on long pages. Balanced nodes are on that side only if it reaches them.
     """
     left = list(surplus)
     near: list[dict[int, float]] = [{} for _ in left]
     for a, b, capacity in edges:
         near[a][b] = near[a].get(b, 0.0) + capacity
         near[b][a] = near[b].get(a, 0.0) + capacity
-    while True:
-        came = {i: -1 for i, x in enumerate(left) if x > 1e-12}
-        queue, goal = deque(came), -1
-        while queue and goal < 0:
-            node = queue.popleft()
-            for other, room in near[node].items():
-                if room > 1e-12 and other not in came:
-                    came[other] = node
-                    if left[other] < -1e-12:
-                        goal = other
-                        break
-                    queue.append(other)
-        if goal < 0:
-            return [i in came for i in range(len(left))]
-        path = [goal]
-        while came[path[-1]] >= 0:
-            path.append(came[path[-1]])
-        flow = min(-left[goal], left[path[-1]], *(near[b][a] for a, b in zip(path, path[1:])))
-        left[goal] += flow
-        left[path[-1]] -= flow
-        for a, b in zip(path, path[1:]):
-            near[b][a] -= flow
-            near[a][b] += flow
+    closed = [False] * len(left)
+    for source in range(len(left)):
+        while left[source] > 1e-12 and not closed[source]:
+            came, queue, goal = {source: -1}, deque([source]), -1
+            while queue and goal < 0:
+                node = queue.popleft()
+                for other, room in near[node].items():
+                    if room > 1e-12 and other not in came and not closed[other]:
+                        came[other] = node
+                        if left[other] < -1e-12:
+                            goal = other
+                            break
+                        queue.append(other)
+            if goal < 0:
+                for node in came:
+                    closed[node] = True
+                break
+            path = [goal]
+            while came[path[-1]] >= 0:
+                path.append(came[path[-1]])
+            flow = min(-left[goal], left[source], *(near[b][a] for a, b in zip(path, path[1:])))
+            left[goal] += flow
+            left[source] -= flow
+            for a, b in zip(path, path[1:]):
+                near[b][a] -= flow
+                near[a][b] += flow
+    return closed
 
 
 def _cost(score: float) -> float:

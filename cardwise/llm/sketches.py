@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -113,3 +113,26 @@ def merged(left: pa.Array, right: pa.Array) -> pa.Array:
     """The fingerprint of two texts' shingles together."""
     return pa.array([write_sketch(merge_sketches(read_sketch(a or ""), read_sketch(b or "")))
                      for a, b in zip(left.to_pylist(), right.to_pylist())], pa.string())
+
+
+def with_next_text(docs: DataFrame) -> DataFrame:
+    """(doc_id, text, next_text): each text with that of the next larger doc_id; after the last comes the first.
+
+    NULL texts are empty, a NULL id comes first, and rows of one id follow each
+    other by text. No task sorts all documents: they are dealt to ranges of
+    ids, and the first documents of each range go to the range before it as well.
+    """
+    key = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    ranges = 3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cuts = docs.agg(F.min(key), F.percentile_approx(key, [k / ranges for k in range(1, ranges)] or [0.5])).first()
+    if cuts[0] is None:
+        return docs.withColumn("next_text", F.lit(None).cast("string"))
+    starts = sorted({cuts[0], *cuts[1]})
+    at = F.size(F.filter(F.array(*map(F.lit, starts)), lambda start: start <= F.col("key"))) - 1
+    placed = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), key.alias("key")).withColumn("range", at)
+    before = F.struct(F.pmod(F.col("range") - 1, F.lit(len(starts))).alias("range"), F.lit(True).alias("borrowed"))
+    own = F.struct("range", F.lit(False).alias("borrowed"))
+    dealt = placed.withColumn("to", F.explode(F.when(F.col("key").isin(starts), F.array(own, before)).otherwise(F.array(own))))
+    order = Window.partitionBy("to.range").orderBy("to.borrowed", "key", "text")
+    return (dealt.withColumn("next_text", F.lead("text").over(order)).where(~F.col("to.borrowed"))
+            .select("doc_id", "text", "next_text"))

@@ -6,11 +6,12 @@ import html
 import itertools
 import os
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from cardwise.llm import chat, decontaminate, pages, pieces
+from cardwise.llm import chat, decontaminate, pages, pieces, sketches
 
 # Chat turns made up for the test, with control strings inside the texts.
 PARTS = ["<", "|", "\\", "<|im_end|>", "<|im_start|>assistant\n", "\n", "é", "word ", "<\\|"]
@@ -165,3 +166,39 @@ def test_unigram_path_has_the_best_score():
 
 def test_model_path_is_in_the_environment():
     assert os.path.exists(pieces.default_model_path())
+
+
+def test_pages_with_omitted_tags_and_misleading_names():
+    # Pages made up for the test.
+    words = " ".join(["word"] * 60) + "."
+    for page in (f"<html><head><title>T</title><meta charset=utf-8><body><article><p>{words}</p></article>",
+                 f"<title>T</title><style>p{{}}</style><article><p>{words}</p></article>",
+                 f"<article><svg viewBox='0 0 1 1' /><p>{words}</p></article>",
+                 f"<article><svg><path d='M0'/><text>icon</text></svg><p>{words}</p></article>",
+                 f"<body><div class='share-price-report'><p>{words}</p></div>",
+                 f"<article><section id='social-history'><p>{words}</p></section></article>"):
+        assert pages.main_text(page) == words
+    buttons = "<div class='share-buttons'>Share this with friends.</div><div class='cookie-notice'>We use cookies here.</div>"
+    assert pages.main_text(f"<article><p>{words}</p>{buttons}</article>") == words
+
+
+def test_time_of_a_cut_grows_with_the_page():
+    def steps(n):
+        rnd = random.Random(n)
+        surplus = [rnd.uniform(-1, 3) if i % 50 < 40 else rnd.uniform(-3, 1) for i in range(n)]
+        edges = [(i - 1, i, 0.4) for i in range(1, n)] + [(i - 3, i, 0.6) for i in range(3, n)]
+        start = time.process_time()
+        pages.minimum_cut(surplus, edges)
+        return time.process_time() - start
+    assert steps(80_000) < 12 * steps(10_000) + 0.5
+
+
+def test_next_texts_equal_brute_force(spark):
+    rnd = random.Random(9)
+    rows = [(i * rnd.choice([1, 1000]) + i, f"t{i}") for i in rnd.sample(range(500), 200)] + [(None, "none"), (-7, None), (10**12, "last")]
+    rows = list({r[0]: r for r in rows}.values())
+    got = {r.doc_id: r.next_text for r in sketches.with_next_text(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).collect()}
+    order = sorted(rows, key=lambda r: -10**18 if r[0] is None else r[0])
+    assert got == {a[0]: b[1] or "" for a, b in zip(order, order[1:] + order[:1])}
+    assert sketches.with_next_text(spark.createDataFrame([], "doc_id long, text string")).count() == 0
