@@ -60,3 +60,8 @@ def struct_array(**columns: pa.Array) -> pa.Array:
 def hash_part(key: Column, parts: int) -> Column:
     """A reproducible part, 0 to ``parts`` - 1, of a row: the CRC-32 of its key's text."""
     return F.crc32(F.coalesce(key.cast("string"), F.lit("")).cast("binary")) % parts
+
+
+def drawn(number: Column, share: Column | float) -> Column:
+    """Whether a row whose key hashes to the 64-bit ``number`` is among a ``share`` of all keys, however small."""
+    return number / F.lit(2.0 ** 64) + 0.5 < share

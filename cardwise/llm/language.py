@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardwise.llm.columns import struct_array, text_function, with_fields
+from cardwise.llm.columns import drawn, struct_array, text_function, with_fields
 
 FIELDS = ["lang_pred", "score", "rejected"]
 UNDETERMINED = "und"
@@ -124,8 +124,9 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
     """Learn centroids from rows with a language.
 
     N-gram statistics cover all rows. Centroids are clustered from about
-    ``texts_per_language`` texts of each language, chosen by a hash of the
-    text; these texts and their beginnings also show which cosine a text of some
+    ``texts_per_language`` different texts of each language (all, if fewer),
+    chosen by a hash of the text, so that a text with very many copies counts
+    once here; these texts and their beginnings also show which cosine a text of some
     length reaches at least. Rows without language or letters teach nothing.
     """
     texts = labelled.where(F.col(lang_column).isNotNull()).select(
@@ -135,12 +136,12 @@ def fit_languages(labelled: DataFrame, text_column: str = "text", lang_column: s
                     .groupBy("slot").agg(F.sum("texts")).collect()):
         seen[slot] = n
     weights = np.log((1 + seen[-1]) / (1 + seen[:-1]))
-    sizes = dict(texts.groupBy("lang").count().collect())
+    texts = texts.withColumn("number", F.xxhash64("text"))
+    sizes = dict(texts.select("lang", "number").distinct().groupBy("lang").count().collect())
     if not sizes:
         return LanguageModel([], np.zeros((0, SLOTS), np.float32), weights, np.zeros(1))
-    share = F.create_map(*(F.lit(x) for name, n in sizes.items()
-                           for x in (name, int(1_000_000 * min(1.0, texts_per_language / n)))))
-    sample = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")])
+    share = F.create_map(*(F.lit(x) for name, n in sizes.items() for x in (name, texts_per_language / n)))
+    sample = texts.where(drawn(F.col("number"), share[F.col("lang")])).dropDuplicates(["lang", "number"])
 
     scale = weights.astype(np.float32)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardwise.llm import (alignment, decontaminate, language, lines, pages, pieces, quality, simhash, toxicity,
                           wordmodel)
-from cardwise.llm.columns import hash_part
+from cardwise.llm.columns import drawn, hash_part
 from cardwise.session import materialize
 
 #: Labelled texts that a classifier is fitted on, at most about.
@@ -33,8 +33,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most: int = LABELLED_TEX
     than shuffling the texts.
     """
     labels = labels.where(F.col("doc_id").isNotNull()).dropDuplicates(["doc_id"])
-    share = min(1.0, most / max(1, labels.count()))
-    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    share = most / max(1, labels.count())
+    chosen = labels.where(drawn(F.xxhash64("doc_id"), share))
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return materialize(texts.repartition(4 * docs.sparkSession.sparkContext.defaultParallelism), "labelled")
 

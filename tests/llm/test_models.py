@@ -148,3 +148,15 @@ def test_word_order_counts_among_words_of_one_ending(spark, rnd):
     df = spark.createDataFrame([(step, in_order(k, step)) for k in range(len(words)) for step in (1, -1)], "step int, text string")
     mean = dict(wordmodel.score_texts(df, model, counts).groupBy("step").agg(F.avg("score")).collect())
     assert mean[1] > mean[-1] + 10
+
+
+def test_language_made_of_copies_is_learned(spark, rnd):
+    # One language has a single text, made up for the test, with very many copies.
+    copied = "zzaq vvoq kkuz jjix qquv zzaq wwoj kkuz xxuq"
+    df = (spark.range(10_000).select(F.lit(copied).alias("text"), F.lit("copies").alias("lang"))
+          .unionByName(spark.range(2000).select(F.concat_ws(" ", *(F.element_at(F.array(*map(F.lit, (
+              "the", "ship", "and", "night", "other", "thing", "with", "where"))), (F.pmod(F.xxhash64("id", F.lit(k)), F.lit(8)) + 1).cast("int"))
+              for k in range(30))).alias("text"), F.lit("en").alias("lang"))))
+    model = language.fit_languages(df, texts_per_language=200)
+    assert set(model.languages) == {"copies", "en"}
+    assert language.identify_language(df.where("lang = 'copies'").limit(1), model).first().lang_pred == "copies"
