@@ -1,13 +1,12 @@
 """SentencePiece encoding and decoding by shortest paths.
 
-A vocabulary file is compiled into a weighted transducer. Its arcs read the
-letters of a piece and write the piece's id; a character that no piece covers
-is written as its bytes. Composed with a text this gives a lattice, and the
-encoding is the lattice's path of least weight. In a unigram vocabulary an arc
-weighs the piece's negated log probability. In a pair-merging (BPE) vocabulary
-an arc weighs nothing after a piece that merging would leave apart from it and
-infinitely much after any other, which leaves exactly the path that merging
-the best-ranked pairs first would reach.
+The pieces that fit a text form a lattice, and an encoding is a path through
+it; a character that no piece covers is written as its bytes. In a unigram
+vocabulary a piece weighs its negated log probability, and the path of least
+weight is found step by step. In a pair-merging (BPE) vocabulary a piece may
+only follow pieces that merging would leave apart from it. One path is left,
+the one that merging the best-ranked pairs first would reach; a search that
+tries longer pieces first finds it.
 
 No piece crosses certain boundaries, such as that between a word and the next
 space. The text is cut there, and the paths of frequent parts are remembered.
