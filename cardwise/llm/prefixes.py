@@ -3,9 +3,9 @@
 Conversations that start with the same turns can share what a model computes
 for them. A node of the trie is a distinct sequence of first turns. Starting
 with the longest conversations, each step joins the conversations that end at
-a depth with the nodes that are left over from the depth below, groups equal
-sequences, and takes off the last turn. So each node's figures are complete
-when it is found, and a step moves nodes, not turns or texts.
+some depths with the nodes left over from below them, takes off one turn after
+the other, and groups equal sequences. So each node's figures are complete when
+it is found, and a step moves nodes, not texts.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from cardwise.session import materialize, scratch_path
 
 #: A turn's key: 16 bytes of digest and 4 bytes with the number of words in its text.
 DIGEST_BYTES, TURN_BYTES = 16, 20
+#: Turns taken off in one step. A step is a job, so that a very long conversation takes few of them.
+TURNS_AT_ONCE = 32
 #: Nodes with more than this share of all nodes as children are few, and are sent to all tasks.
 WIDE_SHARE = 1 / 1000
 
@@ -48,7 +50,7 @@ def conversation_paths(rows: DataFrame) -> DataFrame:
 
 def first_turns(path: Column, n: Column | int) -> Column:
     """The path's first ``n`` turns, or all if it has fewer."""
-    return F.substring(path, F.lit(1), (F.lit(n) if isinstance(n, int) else n) * TURN_BYTES)
+    return F.substring(path, F.lit(1), F.lit(n) * TURN_BYTES)
 
 
 def later_turns(path: Column, n: Column) -> Column:
@@ -90,7 +92,7 @@ def _distinct_paths(paths: DataFrame) -> DataFrame:
         F.array_join(F.sort_array(F.collect_list("conv_id")), ",").alias("members"))
     found = parts.repartition("path").sortWithinPartitions("path", "range").mapInArrow(
         _digest_members, "path binary, conv_id long, n_convs long, ends_sha256 string")
-    return found.withColumn("depth", F.expr(f"length(path) div {TURN_BYTES}"))
+    return found.withColumn("depth", F.expr(f"length(path) div {TURN_BYTES}").cast("long"))
 
 
 def prefix_trie(paths: DataFrame) -> DataFrame:
@@ -107,47 +109,64 @@ def prefix_trie(paths: DataFrame) -> DataFrame:
 
     A conversation without turns (an empty path) ends at the root. Equal
     conversations are members of the same nodes. No conversations give no
-    nodes, not even a root. Each depth is one job, whose result is written to
-    the shared folder, so the time grows with the longest conversation.
+    nodes, not even a root. What a step finds is written to the shared folder.
     """
     spark = paths.sparkSession
     ended = materialize(_distinct_paths(paths.select(F.col("conv_id").cast("long"), "path")), "conversations")
     folder = scratch_path(spark, "prefixes")
-    deepest = ended.agg(F.max("depth")).first()[0]
-    figures = ["path", "conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
-    none = F.lit(0).cast("long")
-    if deepest is None:
-        return _with_parents(ended.withColumns({"n_children": none, "n_leaves": none, "saved_tokens": none}))
-    left = None
-    for depth in range(deepest, -1, -1):
-        here = ended.where(F.col("depth") == depth).select(
-            "path", "conv_id", "n_convs", none.alias("n_children"), none.alias("n_leaves"), none.alias("saved_tokens"), "ends_sha256")
-        merged = (here if left is None else here.unionByName(left)).groupBy("path").agg(
-            F.min("conv_id").alias("conv_id"), *(F.sum(c).alias(c) for c in figures[2:-1]),
-            F.max("ends_sha256").alias("ends_sha256"))
-        words = F.conv(F.hex(F.substring("path", (depth - 1) * TURN_BYTES + DIGEST_BYTES + 1, 4)), 16, 10).cast("long")
-        nodes = merged.withColumns({
-            "n_leaves": F.when(F.col("n_children") == 0, F.lit(1)).otherwise(F.col("n_leaves")).cast("long"),
-            "saved_tokens": F.col("saved_tokens") + ((F.col("n_convs") - 1) * words if depth else none),
-            "ends_sha256": F.coalesce("ends_sha256", F.sha2(F.lit("").cast("binary"), 256))})
-        nodes.write.parquet(f"{folder}/depth={depth}")
-        left = spark.read.schema(nodes.schema).parquet(f"{folder}/depth={depth}").select(
-            first_turns(F.col("path"), depth - 1).alias("path"), "conv_id", "n_convs", F.lit(1).cast("long").alias("n_children"),
-            "n_leaves", "saved_tokens", F.lit(None).cast("string").alias("ends_sha256"))
-    return _with_parents(spark.read.parquet(folder))
-
-
-def _with_parents(nodes: DataFrame) -> DataFrame:
-    """Adds each node's parent.
+    deepest = ended.agg(F.max("depth")).first()[0] or 0
+    number = lambda value, name: F.lit(value).cast("long").alias(name)
+    found, left = [], None
+    for least in range(deepest - deepest % TURNS_AT_ONCE, -1, -TURNS_AT_ONCE):
+        here = ended.where(F.col("depth").between(least, least + TURNS_AT_ONCE - 1)).select(
+            "path", "depth", "conv_id", "n_convs", F.col("n_convs").alias("n_ended"),
+            *(number(0, name) for name in ("n_children", "n_leaves", "saved_tokens")))
+        found.append(f"{folder}/{least}")
+        _take_off(here if left is None else here.unionByName(left), least).write.parquet(found[-1])
+        left = spark.read.parquet(found[-1]).where(F.col("depth") == least).select(
+            first_turns(F.col("path"), least - 1).alias("path"), number(least - 1, "depth"), "conv_id", "n_convs",
+            number(0, "n_ended"), number(1, "n_children"), "n_leaves", "saved_tokens")
+    nobody = F.sha2(F.lit("").cast("binary"), 256)
+    nodes = spark.read.parquet(*found).join(ended.select("path", "ends_sha256"), "path", "left")
+    return _with_parents(nodes.withColumn("ends_sha256", F.coalesce("ends_sha256", nobody)), spark.read.parquet(*found))
+
+
+def _take_off(rows: DataFrame, least: int) -> DataFrame:
+    """All nodes with ``least`` turns or more that ``rows`` start with.
+
+    A row is a whole conversation or, with one child and no end, what a deeper
+    node hands to its parent. Rows first make nodes; these then add what they
+    have of their own to every node above them.
+    """
+    starts = F.explode(F.sequence(F.col("depth"), F.lit(least).cast("long"), F.lit(-1).cast("long"))).alias("at")
+    group = (first_turns(F.col("path"), F.col("at").cast("int")).alias("path"), F.col("at").alias("depth"))
+    own = lambda name: F.sum(F.when(F.col("at") == F.col("depth"), F.col(name)).otherwise(0)).alias(name)
+    nodes = rows.select("*", starts).groupBy(*group).agg(
+        F.min("conv_id").alias("conv_id"), F.sum("n_convs").alias("n_convs"),
+        *map(own, ("n_ended", "n_children", "n_leaves", "saved_tokens")))
+    words = F.coalesce(F.conv(F.hex(F.substring(F.col("path"), F.length("path") - 3, F.lit(4))), 16, 10).cast("long"), F.lit(0))
+    nodes = nodes.withColumns({
+        # Where all members end, nothing follows.
+        "n_leaves": F.col("n_leaves") + (F.col("n_ended") == F.col("n_convs")).cast("long"),
+        "saved_tokens": F.col("saved_tokens") + (F.col("n_convs") - 1) * words})
+    # Nodes below have no more members than their ancestor, and no smaller one.
+    return nodes.select("*", starts).groupBy(*group).agg(
+        F.min("conv_id").alias("conv_id"), F.max("n_convs").alias("n_convs"),
+        F.sum(F.when(F.col("at") == F.col("depth"), F.col("n_children")).otherwise((F.col("at") == F.col("depth") - 1).cast("long"))).alias("n_children"),
+        F.sum("n_leaves").alias("n_leaves"), F.sum("saved_tokens").alias("saved_tokens"))
+
+
+def _with_parents(nodes: DataFrame, parents: DataFrame) -> DataFrame:
+    """Adds each node's parent; ``parents`` are the same nodes.
 
     At most a thousand nodes can be parent of over a thousandth of all nodes.
     These are sent to all tasks; the others are joined by path, where none of
     them weighs much.
     """
-    wide = F.col("n_children") > nodes.count() * WIDE_SHARE
-    parents = nodes.select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
+    wide = F.col("n_children") > parents.count() * WIDE_SHARE
+    parents = parents.select(F.col("path").alias("parent"), F.col("conv_id").alias("parent_conv_id"), "n_children")
     few = F.broadcast(parents.where(wide).drop("n_children"))
-    below = nodes.where("depth > 0").withColumn("parent", first_turns(F.col("path"), F.col("depth") - 1))
+    below = nodes.where("depth > 0").withColumn("parent", first_turns(F.col("path"), (F.col("depth") - 1).cast("int")))
     joined = (below.join(few, "parent").unionByName(
         below.join(few.select("parent"), "parent", "left_anti").join(parents.where(~wide).drop("n_children"), "parent"))
         .drop("parent").unionByName(nodes.where("depth = 0").withColumn("parent_conv_id", F.lit(None).cast("long"))))
