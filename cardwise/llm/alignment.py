@@ -15,8 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 import uuid
-from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +25,19 @@ from pyspark.sql import functions as F
 from cardwise.llm.columns import limit_batches
 from cardwise.session import materialize
 
-#: A block is closed at this many documents or parts of texts.
-BLOCK_DOCS, BLOCK_PARTS = 4096, 1_000_000
-#: Parts of texts whose tokens a task remembers from one block to the next.
-REMEMBERED = 200_000
+#: A block is closed at this many documents, which its bitmaps have room for, or bytes of text.
+BLOCK_DOCS, BLOCK_BYTES = 4096, 8 << 20
+DOC_BITS = BLOCK_DOCS.bit_length() - 1
 #: Bitmap words expanded at once.
 WORDS_AT_ONCE = 100_000
+#: The faster of two equal byte-level encoders fails on hundreds of thousands of spaces in a row.
+LONG_TEXT = 100_000
 
-#: No token of either vocabulary goes on from a letter to a space, so a text is cut at such spaces.
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
+#: How byte-level vocabularies split a text before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _BYTE_PIECE = re.compile(r"<0x([0-9A-F]{2})>")
+#: What follows a token's id in the text of the groups.
+WITHIN, BETWEEN, GROUP_END, TEXT_END = range(4)
 
 
 def _byte_letters() -> dict[str, int]:
@@ -45,86 +47,97 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def link_tokens(first: list[int], second: list[int], first_sizes: list[int],
-                second_sizes: list[int]) -> tuple[list[tuple[int, int]], str, int]:
-    """Links of two token sequences over the same bytes, and their groups as text and number.
+class Spelling:
+    """The bytes of each token of a vocabulary, by id."""
+
+    def __init__(self, tokens: list[bytes]):
+        self.sizes = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        sizes = self.sizes[ids]
+        return self.bytes[np.repeat(self.starts[ids] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
 
-    A group ends where a token of both ends: ``1,2|7;3|8,9`` has two.
-    """
-    links, groups = [], []
-    i = j = group_i = group_j = 0
-    end_i, end_j = first_sizes[0], second_sizes[0]
-    while True:
-        links.append((first[i], second[j]))
-        ends_i, ends_j = end_i <= end_j, end_j <= end_i
-        i, j = i + ends_i, j + ends_j
-        if ends_i and ends_j:
-            groups.append(f"{','.join(map(str, first[group_i:i]))}|{','.join(map(str, second[group_j:j]))}")
-            group_i, group_j = i, j
-        if i == len(first) or j == len(second):
-            return links, ";".join(groups), len(groups)
-        if ends_i:
-            end_i += first_sizes[i]
-        if ends_j:
-            end_j += second_sizes[j]
-
-
-class TokenLinks:
-    """Links of the parts of texts, each worked out once and then known by its number."""
+
+class Encoders:
+    """A byte-level BPE vocabulary and a SentencePiece model, both reading a text after a space."""
 
     def __init__(self, byte_vocabulary: str, piece_vocabulary: str):
         from sentencepiece import SentencePieceProcessor
+        from tiktoken import Encoding
         from tokenizers import Tokenizer
 
-        self.bytewise = Tokenizer.from_file(byte_vocabulary)
-        self.bytewise.encode_special_tokens = True
-        self.pieces = SentencePieceProcessor(model_file=piece_vocabulary)
+        self.patient = Tokenizer.from_file(byte_vocabulary)
+        self.patient.encode_special_tokens = True
         letters = _byte_letters()
-        self.first_bytes = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.bytewise.get_vocab().items()}
-        self.second_bytes = [self._piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())]
-        self.forget()
+        vocabulary = self.patient.get_vocab(with_added_tokens=False)
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()}
+        self.quick = Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        by_id = {i: token for token, i in ranks.items()}
+        self.first = Spelling([by_id.get(i, b"") for i in range(max(by_id) + 1)])
+        self.pieces = SentencePieceProcessor(model_file=piece_vocabulary)
+        self.second = Spelling([self._piece_bytes(self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size())])
+        ends = {WITHIN: ",", BETWEEN: "|", GROUP_END: ";", TEXT_END: ""}
+        self.written = [f"{i}{ends[k]}" for i in range(max(len(self.first.sizes), len(self.second.sizes))) for k in range(4)]
 
     @staticmethod
     def _piece_bytes(piece: str) -> bytes:
         as_byte = _BYTE_PIECE.fullmatch(piece)
         return bytes([int(as_byte[1], 16)]) if as_byte else piece.replace("▁", " ").encode()
 
-    def forget(self) -> None:
-        self.numbers: dict[str, int] = {}
-        self.counts: list[tuple[int, int, int]] = []  #: tokens of either vocabulary, and groups
-        self.groups: list[str | None] = []  #: None if the bytes of the tokens aren't those of the text
-        self.starts, self.links = array("q", [0]), array("q")
-
-    def learn(self, parts: Iterable[str]) -> None:
-        """Works out the parts not known yet. Each stands for itself after a space."""
-        new = [p for p in dict.fromkeys(parts) if p not in self.numbers]
-        first = self.bytewise.encode_batch([" " + p for p in new], add_special_tokens=False) if new else []
-        second = self.pieces.encode(new, num_threads=1) if new else []
-        for part, a, b in zip(new, first, second):
-            self.numbers[part] = len(self.numbers)
-            a = a.ids
-            a_bytes, b_bytes = [self.first_bytes[i] for i in a], [self.second_bytes[i] for i in b]
-            if b"".join(a_bytes) == b"".join(b_bytes) == b" " + part.encode():
-                links, groups, n_groups = link_tokens(a, b, list(map(len, a_bytes)), list(map(len, b_bytes)))
-                self.links.extend(x << 32 | y for x, y in links)
-                self.groups.append(groups)
-                self.counts.append((len(a), len(b), n_groups))
-            else:
-                self.groups.append(None)
-                self.counts.append((0, 0, 0))
-            self.starts.append(len(self.links))
-
-
-def _parts_of(text: bytes | None) -> list[str]:
-    try:
-        return _BETWEEN_WORDS.split(text.decode()) if text else []
-    except UnicodeDecodeError:
-        return []
-
-
-def _planes(pair: np.ndarray, doc: np.ndarray, times: np.ndarray, width: int) -> list[dict[str, bytes]]:
-    """Bitmaps of ``width`` documents a pair, one for each binary digit of ``times``; rows are in order, none twice."""
-    place = pair * width + doc
+    def encode(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of both vocabularies; none unless each gives back the text's bytes after a space."""
+        none = np.empty(0, np.int64), np.empty(0, np.int64)
+        try:
+            plain = text.decode() if text else ""
+        except UnicodeDecodeError:
+            return none
+        if not plain:
+            return none
+        first = (self.quick.encode_ordinary(" " + plain) if len(plain) < LONG_TEXT else
+                 self.patient.encode(" " + plain, add_special_tokens=False).ids)
+        first, second = np.array(first, np.int64), np.array(self.pieces.encode(plain), np.int64)
+        want = b" " + text
+        same = self.first.spell(first).tobytes() == want == self.second.spell(second).tobytes()
+        return (first, second) if same else none
+
+
+def _follow(first_group: np.ndarray, second_group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of both kinds of tokens when written group by group, those of the first vocabulary before the others."""
+    groups = int(first_group[-1]) + 1 if len(first_group) else 0
+    first_counts, second_counts = np.bincount(first_group, minlength=groups), np.bincount(second_group, minlength=groups)
+    return (np.arange(len(first_group)) + (np.cumsum(second_counts) - second_counts)[first_group],
+            np.arange(len(second_group)) + np.cumsum(first_counts)[second_group])
+
+
+def link_tokens(encoders: Encoders, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, str]:
+    """Links of two token sequences over the same bytes, their number of groups, and the groups as text.
+
+    Every place where a token of either vocabulary ends closes one link, and a
+    group if tokens of both end there: ``1,2|7;3|8,9`` has two groups.
+    """
+    if not len(first):
+        return first, second, 0, ""
+    first_ends, second_ends = np.cumsum(encoders.first.sizes[first]), np.cumsum(encoders.second.sizes[second])
+    ends = np.zeros(first_ends[-1] + 1, np.uint8)
+    ends[first_ends] = 1
+    ends[second_ends] += 2
+    ends = ends[ends > 0]
+    ends_first, ends_second, ends_both = ends & 1, ends >> 1, ends == 3
+    before = lambda flags: np.cumsum(flags, dtype=np.int64) - flags
+    group = before(ends_both)
+    at_first, at_second = _follow(group[ends_first == 1], group[ends_second == 1])
+    order = np.empty(len(first) + len(second), np.int64)
+    order[at_first] = first * 4 + np.where(ends_both[ends_first == 1], BETWEEN, WITHIN)
+    order[at_second] = second * 4 + np.where(ends_both[ends_second == 1], GROUP_END, WITHIN)
+    order[-1] += TEXT_END - GROUP_END
+    return (first[before(ends_first)], second[before(ends_second)], int(ends_both.sum()),
+            "".join(map(encoders.written.__getitem__, order.tolist())))
+
+
+def _planes(place: np.ndarray, times: np.ndarray) -> list[dict[str, bytes]]:
+    """Bitmaps with one bit for each place, one for each binary digit of ``times``; places rise."""
     planes = []
     for digit in range(int(times.max(initial=0)).bit_length()):
         some = place[(times >> digit) & 1 == 1]
@@ -139,34 +152,24 @@ def _read_planes(planes: list[dict[str, bytes]]) -> list[tuple[np.ndarray, np.nd
     return [(np.frombuffer(p["at"], np.uint32).astype(np.int64), np.frombuffer(p["bits"], np.uint64)) for p in planes]
 
 
-def _index_block(memory: TokenLinks, ids: list, texts: list[list[str]]) -> dict:
+def _index_block(encoders: Encoders, ids: list, texts: list[bytes | None]) -> dict:
     """One row of the index: the documents' own figures, the pairs in them, and their bitmaps."""
-    numbers, counts, digests = [], [], []
-    for parts in texts:
-        known = [memory.numbers[p] for p in parts]
-        groups = [memory.groups[n] for n in known]
-        if None in groups:
-            known, groups = [], []
-        numbers.append(np.array(known, np.int64))
-        counts.append([sum(memory.counts[n][k] for n in known) for k in range(3)])
-        digests.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
-    n_docs, width = len(ids), len(ids) + -len(ids) % 64
-    doc = np.repeat(np.arange(n_docs), [len(n) for n in numbers])
-    part_doc, times = np.unique(np.concatenate(numbers) * width + doc, return_counts=True)
-    part, doc = part_doc // width, part_doc % width
-    starts = np.array(memory.starts)
-    sizes = starts[part + 1] - starts[part]
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    link = np.array(memory.links)[np.repeat(starts[part], sizes) + within] if len(within) else np.empty(0, np.int64)
-    pairs, pair = np.unique(link, return_inverse=True)
-    place = pair * width + np.repeat(doc, sizes)
-    order = np.argsort(place, kind="stable")
-    place, times = place[order], np.repeat(times, sizes)[order]
-    first = np.flatnonzero(np.diff(place, prepend=-1))
-    times = np.add.reduceat(times, first) if len(first) else times
-    place = place[first]
-    return {"block": uuid.uuid4().hex, "doc_id": ids, **{name: [c[k] for c in counts] for k, name in enumerate(("n_a", "n_b", "n_groups"))},
-            "groups_sha256": digests, "pairs": pairs.tobytes(), "planes": _planes(place // width, place % width, times, width)}
+    figures, links = [], []
+    for doc, text in enumerate(texts):
+        first, second = encoders.encode(text)
+        linked_first, linked_second, n_groups, groups = link_tokens(encoders, first, second)
+        links.append((linked_first * len(encoders.second.sizes) + linked_second) << DOC_BITS | doc)
+        figures.append((len(first), len(second), n_groups, hashlib.sha256(groups.encode()).hexdigest() if groups else ""))
+    found = np.sort(np.concatenate(links))
+    starts = np.flatnonzero(np.diff(found, prepend=-1))
+    times, found = np.diff(starts, append=len(found)), found[starts]
+    pair = found >> DOC_BITS
+    new = np.diff(pair, prepend=-1) != 0
+    n_a, n_b, n_groups, digests = map(list, zip(*figures))
+    first, second = np.divmod(pair[new], len(encoders.second.sizes))
+    return {"block": uuid.uuid4().hex, "doc_id": ids, "n_a": n_a, "n_b": n_b, "n_groups": n_groups, "groups_sha256": digests,
+            "pairs": (first << 32 | second).tobytes(),
+            "planes": _planes((np.cumsum(new) - 1) << DOC_BITS | found & (BLOCK_DOCS - 1), times)}
 
 
 def index_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) -> DataFrame:
@@ -185,24 +188,15 @@ def index_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
               "planes": pa.list_(pa.struct([("at", pa.binary()), ("bits", pa.binary())]))}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = TokenLinks(byte_vocabulary, piece_vocabulary)
+        encoders = Encoders(byte_vocabulary, piece_vocabulary)
         ids, texts, size = [], [], 0
-
-        def close() -> pa.RecordBatch:
-            row = pa.RecordBatch.from_pylist([_index_block(memory, ids, texts)], pa.schema(list(fields.items())))
-            if len(memory.numbers) > REMEMBERED:
-                memory.forget()
-            return row
-
+        close = lambda: pa.RecordBatch.from_pylist([_index_block(encoders, ids, texts)], pa.schema(list(fields.items())))
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                parts = _parts_of(text.as_py())
-                if any(p not in memory.numbers for p in parts):
-                    memory.learn(parts)
                 ids.append(doc_id)
-                texts.append(parts)
-                size += len(parts)
-                if len(ids) >= BLOCK_DOCS or size >= BLOCK_PARTS:
+                texts.append(text.as_py())
+                size += len(texts[-1] or b"")
+                if len(ids) >= BLOCK_DOCS or size >= BLOCK_BYTES:
                     yield close()
                     ids, texts, size = [], [], 0
         if ids:
@@ -214,24 +208,19 @@ def index_links(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: str) ->
     return materialize(found, "token-links")
 
 
-def _count_block(pairs: bytes, planes: list[dict[str, bytes]], n_docs: int) -> dict[str, np.ndarray]:
+def _count_block(pairs: bytes, planes: list[dict[str, bytes]]) -> dict[str, np.ndarray]:
     """Documents and links of each pair of a block."""
     codes = np.frombuffer(pairs, np.int64)
-    per_pair = -(-n_docs // 64)
     planes = _read_planes(planes)
-    links = np.zeros(len(codes), np.int64)
-    for digit, (at, bits) in enumerate(planes):
-        links += np.bincount(at // per_pair, np.bitwise_count(bits), len(codes)).astype(np.int64) << digit
-    at = np.concatenate([a for a, _ in planes] or [np.empty(0, np.int64)])
+    count = lambda at, bits: np.bincount(at >> DOC_BITS - 6, np.bitwise_count(bits), len(codes)).astype(np.int64)
+    links = sum((count(at, bits) << digit for digit, (at, bits) in enumerate(planes)), np.zeros(len(codes), np.int64))
+    at = np.concatenate([np.empty(0, np.int64), *(a for a, _ in planes)])
     order = np.argsort(at, kind="stable")
     at = at[order]
     first = np.flatnonzero(np.diff(at, prepend=-1))
-    docs = np.zeros(len(codes), np.int64)
-    if len(first):
-        union = np.bitwise_or.reduceat(np.concatenate([b for _, b in planes])[order], first)
-        docs = np.bincount(at[first] // per_pair, np.bitwise_count(union), len(codes)).astype(np.int64)
+    union = np.bitwise_or.reduceat(np.concatenate([b for _, b in planes])[order], first) if len(first) else np.empty(0, np.uint64)
     return {"place": np.arange(len(codes), dtype=np.int32), "a_id": (codes >> 32).astype(np.int32),
-            "b_id": (codes & 0xFFFFFFFF).astype(np.int32), "n_docs": docs, "n_links": links}
+            "b_id": (codes & 0xFFFFFFFF).astype(np.int32), "n_docs": count(at[first], union), "n_links": links}
 
 
 def _block_pairs(index: DataFrame) -> DataFrame:
@@ -239,10 +228,10 @@ def _block_pairs(index: DataFrame) -> DataFrame:
         for batch in batches:
             for i in range(len(batch)):
                 row = batch.slice(i, 1).to_pylist()[0]
-                found = _count_block(row["pairs"], row["planes"], row["n_docs"])
-                yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(found["place"])), **found})
+                found = _count_block(row["pairs"], row["planes"])
+                yield pa.RecordBatch.from_pydict({"block": pa.array([row["block"]] * len(found["place"]), pa.string()), **found})
 
-    return index.select("block", "pairs", "planes", F.size("doc_id").alias("n_docs")).mapInArrow(
+    return index.select("block", "pairs", "planes").mapInArrow(
         run, "block string, place int, a_id int, b_id int, n_docs long, n_links long")
 
 
@@ -265,24 +254,23 @@ _SCORES = ("n_links", "n_best", "count_sum")
 def _score_block(index: pa.Table, totals: pa.Table) -> pa.Table:
     """Adds up the totals of the pairs that each of a block's documents has."""
     row = index.to_pylist()[0]
-    n_docs = len(row["doc_id"])
-    per_pair = -(-n_docs // 64)
     place = totals["place"].to_numpy()
     weights = np.zeros((len(_SCORES), len(place)), np.int64)
     weights[0] = 1
     weights[1, place], weights[2, place] = totals["best"].to_numpy(), totals["n_docs"].to_numpy()
-    sums = np.zeros((len(_SCORES), per_pair * 64), np.int64)
+    sums = np.zeros((len(_SCORES), BLOCK_DOCS), np.int64)
     for digit, (at, bits) in enumerate(_read_planes(row["planes"])):
         for start in range(0, len(at), WORDS_AT_ONCE):
             some = at[start:start + WORDS_AT_ONCE]
             words, bit = np.nonzero(np.unpackbits(
                 bits[start:start + WORDS_AT_ONCE].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
-            pair, doc = some[words] // per_pair, some[words] % per_pair * 64 + bit
+            place = some[words] * 64 + bit
+            pair, doc = place >> DOC_BITS, place & (BLOCK_DOCS - 1)
             for k, weight in enumerate(weights):
                 # Sums of one slice stay far below 2^53, up to which floats count exactly.
-                sums[k] += np.bincount(doc, weight[pair], per_pair * 64).astype(np.int64) << digit
+                sums[k] += np.bincount(doc, weight[pair], BLOCK_DOCS).astype(np.int64) << digit
     own = {name: row[name] for name in ("doc_id", "n_a", "n_b", "n_groups", "groups_sha256")}
-    return pa.table({**own, **{name: sums[k, :n_docs] for k, name in enumerate(_SCORES)}}).cast(_DOCUMENT)
+    return pa.table({**own, **{name: sums[k, :len(row["doc_id"])] for k, name in enumerate(_SCORES)}}).cast(_DOCUMENT)
 
 
 _DOCUMENT = pa.schema([(n, pa.string() if n == "groups_sha256" else pa.int64())

@@ -112,6 +112,10 @@ def vocabularies():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
+def spelled(vocabulary, token):
+    return vocabulary.spell(np.array([token])).tobytes()
+
+
 def _ends(sizes):
     return np.cumsum(sizes).tolist()
 
@@ -120,9 +124,9 @@ def _aligned(text, links):
     """Tokens, links and groups by comparing every token with every other."""
     if not text:
         return [], [], [], ""
-    a = links.bytewise.encode(" " + text, add_special_tokens=False).ids
+    a = links.patient.encode(" " + text, add_special_tokens=False).ids
     b = links.pieces.encode(text)
-    a_bytes, b_bytes = [links.first_bytes[i] for i in a], [links.second_bytes[i] for i in b]
+    a_bytes, b_bytes = [spelled(links.first, i) for i in a], [spelled(links.second, i) for i in b]
     if not b"".join(a_bytes) == b"".join(b_bytes) == (" " + text).encode():
         return [], [], [], ""
     spans = lambda parts: [(end - len(p), end) for p, end in zip(parts, _ends(list(map(len, parts))))]
@@ -146,11 +150,11 @@ def test_linked_tokens_equal_brute_force(spark, vocabularies):
     index = alignment.index_links(df.repartition(3), *vocabularies)
     totals = alignment.pair_totals(index)
     got = {r.doc_id: r for r in alignment.document_alignment(index, totals).collect()}
-    links = alignment.TokenLinks(*vocabularies)
+    links = alignment.Encoders(*vocabularies)
     want = [_aligned(t if t is None or len(t) < 4000 else t[:400], links) for t in texts]
     long = texts.index("the " * 5000)
-    want[long] = ([], [], [(links.bytewise.encode(" the").ids[0], links.pieces.encode("the")[0])] * 5000 +
-                  [(links.bytewise.encode(" ").ids[0], links.pieces.encode("a ")[-1])], "")
+    want[long] = ([], [], [(links.patient.encode(" the").ids[0], links.pieces.encode("the")[0])] * 5000 +
+                  [(links.patient.encode(" ").ids[0], links.pieces.encode("a ")[-1])], "")
     n_docs = Counter(pair for _, _, pairs, _ in want for pair in set(pairs))
     n_links = Counter(pair for _, _, pairs, _ in want for pair in pairs)
     assert {(r.a_id, r.b_id): (r.n_docs, r.n_links) for r in totals.collect()} == {p: (n, n_links[p]) for p, n in n_docs.items()}
@@ -166,6 +170,10 @@ def test_linked_tokens_equal_brute_force(spark, vocabularies):
             assert (row.n_a, row.n_b, row.n_groups, row.groups_sha256) == (
                 len(a), len(b), groups.count(";") + bool(groups), digest), texts[i]
     assert not got[texts.index("a▁b")].n_a and not got[texts.index(None)].n_a
+    # Both encoders of the first vocabulary agree; the one for long texts bears any run of spaces.
+    assert all(links.quick.encode_ordinary(t) == links.patient.encode(t, add_special_tokens=False).ids for t in texts if t)
+    first, second = links.encode(b"a" + b" " * 1_500_000)
+    assert len(first) == 1_500_001 and len(second)
 
 
 def test_alignment_of_no_documents(spark, vocabularies):
@@ -176,8 +184,8 @@ def test_alignment_of_no_documents(spark, vocabularies):
 def test_blocks_of_documents_add_up(spark, vocabularies, monkeypatch):
     df = spark.createDataFrame([(i, f"the word {i % 7} the end") for i in range(100)], "doc_id long, text string").coalesce(1)
     rows = []
-    for size in (4096, 7):
-        monkeypatch.setattr(alignment, "BLOCK_DOCS", size)
+    for size in (1 << 20, 100):
+        monkeypatch.setattr(alignment, "BLOCK_BYTES", size)
         index = alignment.index_links(df, *vocabularies)
         rows.append(sorted(alignment.document_alignment(index, alignment.pair_totals(index)).collect()))
     assert rows[0] == rows[1]
