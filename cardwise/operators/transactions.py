@@ -23,6 +23,8 @@ from cardwise.operators.relational import top_k, top_k_distinct
 from cardwise.session import materialize
 
 EVENT_TIME = "trans_date_trans_time"
+#: A sketch of distinct cards has two to the power of this many counters, a few bits each.
+SKETCH_BITS = 14
 
 
 def _is_fraud(col: str = "is_fraud") -> Column:
@@ -338,6 +340,29 @@ def card_velocity(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
                       F.col("day_count").alias("txns_24h"), F.col("day_sum").alias("spend_24h"))
 
 
+def daily_card_summaries(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
+    """Per calendar date: exact ``transactions`` (distinct ``row_id``) and a mergeable sketch of its ``cards``."""
+    rows = txns.filter(F.col(ts).isNotNull()).select(event_date(ts).alias("date"), "row_id", "cc_num").distinct()
+    return rows.groupBy("date").agg(F.count(F.lit(1)).alias("transactions"),
+                                    F.hll_sketch_agg("cc_num", F.lit(SKETCH_BITS)).alias("cards"))
+
+
+def active_cards(summaries: DataFrame, periods: Sequence[tuple[str, int | None]]) -> DataFrame:
+    """Estimated different cards in the days that end with each date, from daily summaries alone.
+
+    ``periods`` lists (column, number of days), None for all days so far. A
+    card active on several days counts once. The estimates' relative standard
+    error is below 1%. There is one row per day, whatever the transactions, so
+    a single task can order them.
+    """
+    day = Window.orderBy(_day_number(F.col("date")))
+    found = summaries
+    for name, days in periods:
+        start = Window.unboundedPreceding if days is None else 1 - days
+        found = found.withColumn(name, F.hll_sketch_estimate(F.hll_union_agg("cards").over(day.rangeBetween(start, 0))))
+    return found.select("date", "transactions", *(name for name, _ in periods))
+
+
 def fraud_rate_by_hour(txns: DataFrame, ts: str = EVENT_TIME) -> DataFrame:
     """Transactions, frauds and fraud rate per hour of day and cleaned category."""
     per_txn = (txns.filter(F.col(ts).isNotNull())

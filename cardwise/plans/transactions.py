@@ -12,6 +12,8 @@ from cardwise.operators.relational import count_rows as count_rows_op
 from cardwise.operators.relational import distinct_values, union_all, union_distinct
 from cardwise.operators.tables import key_violations as key_violations_op
 from cardwise.plans.tables import load
+from cardwise.session import scratch_database
+from cardwise.sources.targets import CatalogTarget
 
 EVENT_TIME = "trans_date_trans_time"
 
@@ -249,6 +251,13 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.withColumnRenamed("_g", "category")
 
 
+def active_cards_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated active cards per day, week, month and since the start, from stored daily summaries."""
+    stored = CatalogTarget(spark, f"{scratch_database(spark, 'activity')}.daily_cards")
+    stored.overwrite(tx.daily_card_summaries(load(spark, data_dir, "card_txns")))
+    return tx.active_cards(stored.read(), [("cards_1", 1), ("cards_7", 7), ("cards_30", 30), ("cards_all", None)])
+
+
 def card_travel_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distance and speed from the card's previous purchase; spots cards used in two distant places."""
     return tx.card_travel_speed(load(spark, data_dir, "card_txns"))

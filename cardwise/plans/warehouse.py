@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
@@ -15,7 +16,7 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
-from cardwise.operators import loads
+from cardwise.operators import loads, tables
 from cardwise.plans.tables import load, table_path
 from cardwise.session import scratch_database
 from cardwise.sources.files import EmptyInputError
@@ -186,3 +187,40 @@ SELECT cc_num, {_RECORD}, last_updated AS valid_from,
        lead(last_updated) OVER (PARTITION BY cc_num ORDER BY last_updated) IS NULL AS is_current
 FROM p
 """
+
+
+def cardholder_table_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card's current record, kept up to date month by month from the change log.
+
+    Batch 0 holds all changes before 2024, batch n those of the n-th month from then on.
+    """
+    changes = load(spark, data_dir, "cardholders")
+    name = f"{scratch_database(spark, 'cards')}.cardholders_current"
+    tables.keyed_table(spark, name, changes.schema, "cc_num")
+    last = changes.agg(F.max("last_updated")).first()[0]
+    start, number = None, 0
+    while last is not None and (start is None or start <= last):
+        end = dt.datetime(2024 + number // 12, number % 12 + 1, 1)
+        batch = changes.filter(F.col("last_updated") < F.lit(end))
+        tables.merge_batch(batch if start is None else batch.filter(F.col("last_updated") >= F.lit(start)),
+                           name, "last_updated", number)
+        start, number = end, number + 1
+    return spark.table(name).drop("part")
+
+
+CARDHOLDER_TABLE_UPKEEP_SQL = """
+WITH b AS (SELECT *, CASE WHEN last_updated < TIMESTAMP '2024-01-01' THEN 0
+                          ELSE (year(last_updated) - 2024) * 12 + month(last_updated) END AS batch FROM cardholders),
+p AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY cc_num, batch ORDER BY last_updated DESC,
+        "first" NULLS FIRST, "last" NULLS FIRST, gender NULLS FIRST, street NULLS FIRST, city NULLS FIRST,
+        state NULLS FIRST, zip NULLS FIRST, lat NULLS FIRST, long NULLS FIRST, city_pop NULLS FIRST,
+        job NULLS FIRST, dob NULLS FIRST) = 1),
+r AS (SELECT *, row("first", "last", gender, street, city, state, zip, lat, long, city_pop, job, dob) AS record FROM p),
+c AS (SELECT *, lag(batch) OVER w IS NOT NULL AND record IS DISTINCT FROM lag(record) OVER w AS changed
+      FROM r WINDOW w AS (PARTITION BY cc_num ORDER BY batch)),
+m AS (SELECT *, min(batch) OVER (PARTITION BY cc_num) AS inserted_in,
+             max(CASE WHEN changed THEN batch END) OVER (PARTITION BY cc_num) AS changed_last,
+             row_number() OVER (PARTITION BY cc_num ORDER BY batch DESC) AS age FROM c)
+SELECT cc_num, "first", "last", gender, street, city, state, zip, lat, long, city_pop, job, dob, last_updated,
+       inserted_in, coalesce(changed_last, inserted_in) AS changed_in FROM m WHERE age = 1
+"""
