@@ -14,61 +14,109 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import aggregate_literals
+from cardwise.operators.relational import value_positions
+from cardwise.session import materialize
 
 
-def density_by_class(df: DataFrame, value: str, by: str, points: int = 200) -> DataFrame:
+def density_by_class(df: DataFrame, value: str, by: str, points: int = 200, reach: float | None = None) -> DataFrame:
     """Gaussian kernel density of ``value`` per class, scaled by class share.
 
     Bandwidth ``h = s * n^(-1/5)`` (Scott's rule, sample standard deviation);
     ``points`` grid points from ``min - 3h`` to ``max + 3h`` of the class.
-    Equal values are counted once with a weight and meet the grid (classes x
-    points rows) in a join, which Spark broadcasts if the grid is small.
+    Equal values are counted once with a weight. Each adds to the grid points
+    at most ``reach`` bandwidths away, or to all: beyond 14 it adds less than
+    1e-42 of what it adds to its own place.
     """
-    rows = df.filter(F.col(value).isNotNull()).select(by, F.col(value).cast("double").alias("_v"))
-    total = aggregate_literals(rows, n=F.count(F.lit(1)))["n"]
-    stats = (rows.groupBy(by)
-             .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_sd"),
-                  F.min("_v").alias("_min"), F.max("_v").alias("_max"))
-             .filter((F.col("_n") >= 2) & (F.col("_sd") > 0))
-             .withColumn("_h", F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))))
-    lo = F.col("_min") - 3 * F.col("_h")
-    hi = F.col("_max") + 3 * F.col("_h")
-    grid = stats.select(by, "_h", lo.alias("_lo"), hi.alias("_hi"),
-                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
-    grid = grid.withColumn("x", F.col("_lo") + F.col("point") * (F.col("_hi") - F.col("_lo"))
-                           / F.lit(points - 1))
-    weights = rows.groupBy(by, "_v").agg(F.count(F.lit(1)).alias("_w"))
-    z = (F.col("x") - F.col("_v")) / F.col("_h")
-    contrib = weights.join(grid, by).select(
-        by, "point", "x", "_h", (F.col("_w") * F.exp(-0.5 * z * z)).alias("_k"))
-    norm = F.lit(1.0 / math.sqrt(2 * math.pi))
-    return (contrib.groupBy(by, "point", "x", "_h").agg(F.sum("_k").alias("_s"))
-            .select(by, F.col("point").cast("int").alias("point"), "x",
-                    (F.col("_s") * norm / (F.col("_h") * total)).alias("density")))
+    rows = df.filter(F.col(value).isNotNull()).select(F.col(by).alias("_c"), F.col(value).cast("double").alias("_v"))
+    stats = (rows.groupBy("_c")
+             .agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("_v").alias("_sd"), F.min("_v").alias("_min"), F.max("_v").alias("_max")))
+    stats = materialize(stats, "class-statistics")  # a row per class, read several times
+    total = aggregate_literals(stats, n=F.sum("_n"))["n"]
+    h = F.col("_sd") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
+    curves = stats.filter((F.col("_n") >= 2) & (F.col("_sd") > 0)).select(
+        "_c", h.alias("_h"), (F.col("_min") - 3 * h).alias("_lo"), (F.col("_max") + 3 * h).alias("_hi"))
+    span = F.col("_hi") - F.col("_lo")
+    x = F.col("_lo") + F.col("point") * span / F.lit(points - 1)
+    first, last = F.lit(0), F.lit(points - 1)
+    if reach is not None:
+        place, width = ((points - 1) * c / span for c in (F.col("_v") - F.col("_lo"), reach * F.col("_h")))
+        first = F.greatest(first, F.ceil(place - width).cast("int"))
+        last = F.least(last, F.floor(place + width).cast("int"))
+    near = F.when(first <= last, F.sequence(first, last))
+    z = (x - F.col("_v")) / F.col("_h")
+    weights = rows.groupBy("_c", "_v").agg(F.count(F.lit(1)).alias("_w"))
+    sums = (weights.join(curves, "_c").select("*", F.explode(near).alias("point"))
+            .groupBy(F.col("_c").alias("_of"), F.col("point").alias("_at"))
+            .agg(F.sum(F.col("_w") * F.exp(-0.5 * z * z)).alias("_s")))
+    grid = curves.select("*", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
+    density = F.coalesce("_s", F.lit(0.0)) * F.lit(1.0 / math.sqrt(2 * math.pi)) / (F.col("_h") * total)
+    return (grid.join(sums, (F.col("_c") == F.col("_of")) & (F.col("point") == F.col("_at")), "left")
+            .select(F.col("_c").alias(by), F.col("point").cast("int").alias("point"), x.alias("x"),
+                    density.alias("density")))
 
 
 def box_stats(df: DataFrame, value: str, by: str) -> DataFrame:
     """Box-plot figures per class: n, quartiles (linear interpolation),
     Tukey whiskers (furthest values within 1.5 IQR) and outlier count.
 
-    Quartiles use Spark's exact percentile, which keeps one counter per
-    distinct value of a group. The per-class fences are joined back.
+    All are exact and come from where each distinct value stands in its
+    class; no task holds all values of a class. Rows without a class are left out.
     """
-    rows = df.filter(F.col(value).isNotNull()).select(by, value)
-    q = (rows.groupBy(by)
-         .agg(F.count(F.lit(1)).alias("n"),
-              F.percentile(F.col(value), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"))
-         .select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                 F.col("_q")[2].alias("q3")))
-    fences = q.select(by, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lf"),
-                      (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hf"))
-    v = F.col(value)
-    whiskers = (rows.join(fences, by).groupBy(by)
-                .agg(F.min(F.when(v >= F.col("_lf"), v)).alias("lower_whisker"),
-                     F.max(F.when(v <= F.col("_hf"), v)).alias("upper_whisker"),
-                     F.count_if((v < F.col("_lf")) | (v > F.col("_hf"))).alias("outliers")))
-    return q.join(whiskers, by).select(by, "n", "q1", "median", "q3", "lower_whisker",
-                                        "upper_whisker", "outliers")
+    places = value_positions(df.filter(F.col(by).isNotNull()), value, [by])
+    v, up_to = F.col(value), F.col("before") + F.col("rows")
+    sizes = places.groupBy(F.col(by).alias("_c")).agg(F.sum("rows").alias("n"))
+
+    def quartile(p: float) -> Column:
+        at = p * (F.col("n") - 1)
+        low = F.min(F.when(up_to > F.floor(at), v))
+        return low + (F.min(F.when(up_to > F.ceil(at), v)) - low) * F.first(at - F.floor(at))
+
+    quartiles = (places.join(sizes, F.col(by) == F.col("_c")).groupBy("_c", "n")
+                 .agg(quartile(0.25).alias("q1"), quartile(0.5).alias("median"), quartile(0.75).alias("q3")))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = v.between(F.col("q1") - reach, F.col("q3") + reach)
+    return (places.join(quartiles, F.col(by) == F.col("_c")).groupBy(by, "n", "q1", "median", "q3")
+            .agg(F.min(F.when(inside, v)).alias("lower_whisker"), F.max(F.when(inside, v)).alias("upper_whisker"),
+                 F.sum(F.when(inside, 0).otherwise(F.col("rows"))).alias("outliers")))
+
+
+def feature_drift(df: DataFrame, features: Sequence[str], ts: str, days: int = 100, parts: int = 10,
+                  least: float = 0.0001) -> DataFrame:
+    """How far numeric features have moved, month by month: the population stability index.
+
+    The first ``days`` days are the baseline. Each feature is cut there into
+    ``parts`` bins that hold equally many rows; NULL is a bin of its own. ``psi``
+    sums (m - b) * ln(m / b) over the bins, with the bin's shares of the month's
+    and the baseline's rows, each ``least`` at least. Below 0.1 little has
+    changed, above 0.25 much. Rows without a time are left out.
+    """
+    start = aggregate_literals(df, start=F.min(ts))["start"]
+    values = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features))
+    rows = (df.filter(F.col(ts).isNotNull())
+            .select(F.trunc(ts, "month").alias("month"), (F.col(ts) < start + F.make_dt_interval(F.lit(days))).alias("_base"),
+                    F.explode(values).alias("_f")).select("month", "_base", "_f.*"))
+    places = value_positions(rows.filter("_base"), "value", ["feature"])
+    sizes = places.groupBy(F.col("feature").alias("_of")).agg(F.sum("rows").alias("_n"))
+    reached = (F.col("before") + F.col("rows")) * parts
+    cuts = (places.join(sizes, F.col("feature") == F.col("_of")).groupBy("_of")
+            .agg(F.array(*(F.min(F.when(reached >= k * F.col("_n"), F.col("value"))) for k in range(1, parts))).alias("_cuts")))
+    below = F.array_size(F.filter("_cuts", lambda cut: cut < F.col("value")))
+    bins = F.when(F.col("value").isNull(), parts).otherwise(F.coalesce(below, F.lit(0)))
+    # A row per feature, so the cuts can be sent to all tasks.
+    binned = rows.join(F.broadcast(cuts), F.col("feature") == F.col("_of"), "left").groupBy("month", "feature", bins.alias("_bin"))
+    counts = materialize(binned.agg(F.count(F.lit(1)).alias("_rows"), F.count_if("_base").alias("_base_rows")), "bins")
+
+    def per_bin(rows: str, name: str) -> list[Column]:
+        return [F.sum(rows).alias(name), *(F.sum(F.when(F.col("_bin") == k, F.col(rows)).otherwise(0)).alias(f"{name}_{k}")
+                                           for k in range(parts + 1))]
+
+    months = counts.groupBy("month", "feature").agg(*per_bin("_rows", "rows"))
+    base = counts.groupBy("feature").agg(*per_bin("_base_rows", "base"))
+    psi = F.lit(0.0)
+    for k in range(parts + 1):
+        m, b = (F.greatest(F.col(f"{name}_{k}") / F.col(name), F.lit(least)) for name in ("rows", "base"))
+        psi = psi + (m - b) * F.ln(m / b)
+    return months.join(base, "feature").select("month", "feature", "rows", psi.alias("psi"))
 
 
 def _bin(c: Column, lo: Column, hi: Column, bins: int) -> Column:

@@ -1,17 +1,22 @@
-"""Evaluation metrics of a binary fraud prediction, as one-row DataFrames."""
+"""Evaluation metrics of a binary fraud prediction, as small DataFrames."""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from cardwise.operators.relational import running_totals
 
 
-def confusion_matrix(df: DataFrame, label: str, prediction: str) -> DataFrame:
-    """``tp, fp, fn, tn``; rows with a NULL or a value outside {0, 1} count nowhere."""
+def confusion_matrix(df: DataFrame, label: str, prediction: str, by: Sequence[str] = ()) -> DataFrame:
+    """``tp, fp, fn, tn``, in one row or one per group of ``by``.
+
+    Rows with a NULL or a value outside {0, 1} count nowhere.
+    """
     lab, pred = F.col(label), F.col(prediction)
-    return df.agg(
+    return df.groupBy(*by).agg(
         F.count_if((lab == 1) & (pred == 1)).alias("tp"),
         F.count_if((lab == 0) & (pred == 1)).alias("fp"),
         F.count_if((lab == 1) & (pred == 0)).alias("fn"),
@@ -36,37 +41,23 @@ def prediction_agreement(df: DataFrame, actual: str, predicted: str) -> DataFram
     return df.agg(F.count_if(a == p).alias("matching"), F.count_if(a != p).alias("non_matching"))
 
 
-def roc_auc(df: DataFrame, label: str, score: str, blocks: int = 1024) -> DataFrame:
+def roc_auc(df: DataFrame, label: str, score: str, blocks: int = 1024, by: Sequence[str] = ()) -> DataFrame:
     """Area under the ROC curve by the rank-sum rule, ties counting one half.
 
-    One row: ``auc``, ``positives``, ``negatives``; ``auc`` is NULL when a
-    class is empty. Rows are first reduced to one per distinct score; the
-    running count of negatives below each score is computed per score range
-    (ranges cut at approximate quantiles, so they hold similar numbers of
-    scores) and the range totals are added as offsets. No step sorts all
-    scores in one task.
+    ``auc``, ``positives`` and ``negatives``, in one row or one per group of
+    ``by``; ``auc`` is NULL when a class is empty. Rows are first reduced to
+    one per distinct score, and the negatives below each score are counted
+    range by range, so no step sorts all scores in one task.
     """
     lab = F.col(label)
     per_score = (df.filter(lab.isin(0, 1) & F.col(score).isNotNull())
-                 .groupBy(F.col(score).cast("double").alias("_s"))
+                 .groupBy(*by, F.col(score).cast("double").alias("_s"))
                  .agg(F.count_if(lab == 1).alias("_pos"), F.count_if(lab == 0).alias("_neg")))
-    probs = [i / blocks for i in range(1, blocks)]
-    cuts = per_score.approxQuantile("_s", probs, 1.0 / (4 * blocks)) if blocks > 1 else []
-    finite = {c for c in cuts if abs(c) < float("inf")} or {0.0}  # NaN isn't below infinity
-    splits = [float("-inf"), *sorted(finite), float("inf")]
-    bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_blk",
-                          handleInvalid="keep").transform(per_score)
-    within = (Window.partitionBy("_blk").orderBy("_s")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    bucketed = bucketed.withColumn("_in", F.coalesce(F.sum("_neg").over(within), F.lit(0)))
-    totals = bucketed.groupBy("_blk").agg(F.sum("_neg").alias("_bn"))
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_blk", F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
-    ranked = bucketed.join(F.broadcast(offsets), "_blk")
-    wins = F.col("_pos") * (F.col("_off") + F.col("_in") + F.lit(0.5) * F.col("_neg"))
-    agg = ranked.agg(F.sum(wins).alias("_w"), F.sum("_pos").alias("positives"),
-                     F.sum("_neg").alias("negatives"))
+    ranked = running_totals(per_score, "_s", "_neg", by, "_below", blocks)
+    wins = F.col("_pos") * (F.col("_below") + F.lit(0.5) * F.col("_neg"))
+    agg = ranked.groupBy(*by).agg(F.sum(wins).alias("_w"), F.sum("_pos").alias("positives"),
+                                  F.sum("_neg").alias("negatives"))
     p = F.coalesce(F.col("positives"), F.lit(0)).cast("long")
     n = F.coalesce(F.col("negatives"), F.lit(0)).cast("long")
     auc = F.when((p > 0) & (n > 0), F.col("_w") / (p.cast("double") * n.cast("double")))
-    return agg.select(auc.alias("auc"), p.alias("positives"), n.alias("negatives"))
+    return agg.select(*by, auc.alias("auc"), p.alias("positives"), n.alias("negatives"))

@@ -7,9 +7,13 @@ model scores any DataFrame with the feature columns.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
@@ -19,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from cardwise.functions.columns import key_hash
+from cardwise.operators import metrics
+from cardwise.session import materialize, scratch_path
 
 FEATURES = ("amt", "zip", "population", "Age")
 LABEL = "is_fraud"
@@ -204,9 +210,6 @@ def fraud_pipeline(spark: SparkSession, clean: DataFrame, features: Sequence[str
     confusion counts, precision, recall, F1 and ROC AUC of the fraud
     probability); ``scored`` holds every rebalanced row with its prediction.
     """
-    from cardwise.operators import metrics
-    from cardwise.session import materialize
-
     prepared = materialize(cap_majority_class(drop_incomplete(clean, features), label, key, cap),
                            "fraud-prepared")
     train, test = train_test_split(prepared, key, (1 - test_fraction, test_fraction), seed)
@@ -224,3 +227,53 @@ def fraud_pipeline(spark: SparkSession, clean: DataFrame, features: Sequence[str
         [(c.tp + c.fp + c.fn + c.tn, c.tp, c.fp, c.fn, c.tn, q.precision, q.recall, q.f1, a.auc)],
         schema)
     return FraudPipelineResult(fitted, score_table(fitted, prepared, key, label), evaluation)
+
+
+def monthly_backtest(df: DataFrame, features: Sequence[str] = FEATURES, label: str = LABEL, ts: str = "trans_date_trans_time",
+                     max_iter: int = 10, parallelism: int = 4) -> DataFrame:
+    """How the classifier would have done: each month scored by a model of all earlier rows.
+
+    One row per calendar month but the first, with the training and test rows
+    and frauds, the confusion counts and the ROC AUC. Both classes weigh the
+    same in each fit. Where the earlier rows lack a class there is no model,
+    and these figures are NULL. Rows with a NULL feature, label or time are left out.
+
+    The rows are stored by month, so a fit or a score reads no month it doesn't
+    need. ``parallelism`` fits run at a time.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "months")
+    number = F.year(ts) * 12 + F.month(ts) - 1
+    rows = drop_incomplete(df, [*features, label, ts]).select(label, *features, number.alias("_month"))
+    # Months are brought together for few files, but large ones stay spread.
+    rows.hint("rebalance", "_month").write.partitionBy("_month").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    found = (stored.groupBy("_month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds"))
+             .orderBy("_month").collect())  # a row per calendar month
+    months, models = [], []
+    train_rows = train_frauds = 0
+    for month in found:
+        if months or train_rows:
+            months.append((dt.date(month["_month"] // 12, month["_month"] % 12 + 1, 1), month["_month"],
+                           train_rows, train_frauds, month["rows"], month["frauds"]))
+            if 0 < train_frauds < train_rows:
+                models.append(month["_month"])
+        train_rows, train_frauds = train_rows + month["rows"], train_frauds + month["frauds"]
+
+    def score(month: int) -> DataFrame:
+        train = equal_class_weights(stored.filter(F.col("_month") < month), label)
+        fitted = train_classifier(train, features, label, max_iter, weight="weight")
+        return fraud_probability(fitted, stored.filter(F.col("_month") == month)).select(
+            "_month", label, "prediction", "probability")
+
+    with ThreadPool(parallelism) as pool:
+        scores = [task.get() for task in [pool.apply_async(inheritable_thread_target(spark)(score), (m,)) for m in models]]
+    schema = "month date, _month int, train_rows long, train_frauds long, test_rows long, test_frauds long"
+    result = spark.createDataFrame(months, schema)
+    if not scores:
+        return result.drop("_month").selectExpr("*", *(f"CAST(NULL AS BIGINT) AS {c}" for c in ("tp", "fp", "fn", "tn")),
+                                                "CAST(NULL AS DOUBLE) AS auc")
+    scored = materialize(reduce(DataFrame.union, scores), "month-scores")
+    counts = metrics.confusion_matrix(scored, label, "prediction", ["_month"])
+    auc = metrics.roc_auc(scored, label, "probability", by=["_month"]).select("_month", "auc")
+    return result.join(counts, "_month", "left").join(auc, "_month", "left").drop("_month")

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 from pyspark.sql.window import Window
 
 from cardwise.functions.columns import aggregate_literals
+from cardwise.session import materialize
 
 
 def _on(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> Column:
@@ -240,39 +242,60 @@ def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool
                          (F.col("_off") + F.col("_in")).cast("long").alias("position"))
 
 
+def running_totals(df: DataFrame, value: str, total: str, by: Sequence[str] = (), name: str = "before",
+                   blocks: int = 1024) -> DataFrame:
+    """Add ``name``: the sum of ``total`` over the group's rows with a smaller ``value``.
+
+    ``value`` is a number, never NULL, that occurs once in a group (``by``;
+    one group without). One order over a whole group would run in a single
+    task. Instead the values are cut at approximate quantiles: each range sums
+    on its own, the ranges' sums (at most ``blocks`` + 2 per group) are summed
+    in order, and the two are added. ``df`` is read several times.
+    """
+    number = F.col(value).cast("double")
+    probs = [i / blocks for i in range(1, blocks)]
+    cuts = df.select(number.alias("_x")).approxQuantile("_x", probs, 1.0 / (4 * blocks)) if probs else []
+    finite = {c for c in cuts if abs(c) < float("inf")} or {0.0}  # NaN isn't below infinity
+    splits = [float("-inf"), *sorted(finite), float("inf")]
+    ranged = Bucketizer(splits=splits, inputCol="_x", outputCol="_blk", handleInvalid="keep").transform(
+        df.withColumn("_x", number))
+    so_far = (Window.unboundedPreceding, -1)
+    within = Window.partitionBy(*by, "_blk").orderBy(value).rowsBetween(*so_far)
+    ranged = ranged.withColumn("_in", F.coalesce(F.sum(total).over(within), F.lit(0)))
+    sums = ranged.groupBy(*by, "_blk").agg(F.sum(total).alias("_sum"))
+    before = Window.partitionBy(*by).orderBy("_blk").rowsBetween(*so_far)
+    offsets = sums.select(F.col("_blk").alias("_range"), *(F.col(c).alias(f"_of_{c}") for c in by),
+                          F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    same = F.col("_blk") == F.col("_range")
+    for c in by:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    joined = ranged.join(offsets, same)
+    return joined.select(*(F.col(f"`{c}`") for c in df.columns), (F.col("_off") + F.col("_in")).alias(name))
+
+
+def value_positions(df: DataFrame, value: str, by: Sequence[str] = (), blocks: int = 1024) -> DataFrame:
+    """Where each value stands in the order of its group, one row per distinct value that isn't NULL.
+
+    ``rows`` have the value and ``before`` have a smaller one, so it takes the
+    places ``before`` to ``before + rows - 1``, counted from 0. That gives exact
+    ranks and quantiles without a buffer of all values. Written to the shared folder.
+    """
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count(F.lit(1)).alias("rows"))
+    return materialize(running_totals(materialize(counts, "value-counts"), value, "rows", by, blocks=blocks), "positions")
+
+
 def rank_by(df: DataFrame, col: str, descending: bool = True, out: str = "rank",
             max_blocks: int = 1024) -> DataFrame:
     """SQL ``rank()`` over the whole table by numeric ``col``, NULL last.
 
-    A row's rank is 1 plus the number of rows ahead of it (ties share a
-    rank; NULLs share the rank after all values). Rows are first counted per
-    distinct value (a partial aggregate, so a heavily tied value costs one
-    row), the distinct values are cut into at most ``max_blocks`` equal
-    value ranges whose running counts are taken in parallel, the range
-    totals (at most ``max_blocks`` rows, broadcast) give each range its
-    offset, and the ranks are joined back on the value.
+    A row's rank is 1 plus the number of rows ahead of it: ties share a rank,
+    and NULLs share the one after all values. Values are put in order once
+    each, however often they occur, and the ranks are joined back.
     """
-    counts = df.groupBy(F.col(col).alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
-    bounds = aggregate_literals(counts, lo=F.min(F.col("_v").cast("double")),
-                                hi=F.max(F.col("_v").cast("double")))
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = F.greatest((hi - lo) / F.lit(max_blocks), F.lit(1e-300))
-    x = F.col("_v").cast("double")
-    distance = (hi - x) if descending else (x - lo)
-    blk = F.least(F.floor(distance / width), F.lit(max_blocks - 1))
-    values = counts.filter(F.col("_v").isNotNull()).withColumn("_blk", blk)
-    order = F.desc("_v") if descending else F.asc("_v")
-    within = Window.partitionBy("_blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-    values = values.withColumn("_in", F.coalesce(F.sum("_n").over(within), F.lit(0)))
-    totals = values.groupBy("_blk").agg(F.sum("_n").alias("_bn"))
-    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(F.col("_blk").alias("_ob"),
-                            F.coalesce(F.sum("_bn").over(before), F.lit(0)).alias("_off"))
-    ranked = (values.join(F.broadcast(offsets), values["_blk"] == offsets["_ob"])
-              .select("_v", (F.lit(1) + F.col("_off") + F.col("_in")).alias("_r")))
-    non_null = counts.filter(F.col("_v").isNotNull()).agg(F.sum("_n")).scalar()
-    null_rank = counts.filter(F.col("_v").isNull()).select(
-        F.col("_v"), (F.lit(1) + F.coalesce(non_null, F.lit(0))).alias("_r"))
-    ranks = ranked.unionByName(null_rank)
-    joined = df.join(ranks, df[col].eqNullSafe(ranks["_v"]))
-    return joined.select(*[df[c] for c in df.columns], F.col("_r").cast("long").alias(out))
+    found = value_positions(df.select(col), col, blocks=max_blocks)
+    values = aggregate_literals(found, n=F.coalesce(F.sum("rows"), F.lit(0)))["n"]
+    ahead = values - F.col("before") - F.col("rows") if descending else F.col("before")
+    ranks = found.select(F.col(col).alias("_v"), ahead.alias("_ahead"))
+    joined = df.join(ranks, df[col] == ranks["_v"], "left")
+    return joined.select(*[df[c] for c in df.columns],
+                         (F.coalesce("_ahead", values) + 1).cast("long").alias(out))

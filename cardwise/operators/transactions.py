@@ -154,6 +154,27 @@ def late_arrivals(txns: DataFrame, min_lag_seconds: int = 3600, ts: str = EVENT_
             .dropDuplicates([order_col]))
 
 
+def daily_totals_restated(txns: DataFrame, ts: str = EVENT_TIME, order_col: str = "row_id") -> DataFrame:
+    """Each day's transactions and amount as first reported and as they ended up.
+
+    Rows arrive in the order of ``order_col``. A delivery ends when an event of
+    a later day arrives, and bears the latest date seen until then. A day is
+    first reported from the delivery of its own date; ``settled_on`` is the
+    date of the last delivery that changed it. Copies count once, rows without
+    a time don't.
+    """
+    rows = txns.filter(F.col(ts).isNotNull()).select(order_col, ts, "amt").dropDuplicates([order_col])
+    seen = greatest_before(materialize(rows, "arrivals"), order_col, ts, "_seen", own=True)
+    parts = seen.groupBy(event_date(ts).alias("date"), event_date("_seen").alias("_delivery")).agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("amt").alias("_amount"))
+    first = F.col("_delivery") == F.col("date")
+    return parts.groupBy("date").agg(
+        F.sum(F.when(first, F.col("_rows")).otherwise(0)).alias("reported_transactions"),
+        F.sum(F.when(first, F.col("_amount")).otherwise(0)).alias("reported_amount"),
+        F.sum("_rows").alias("final_transactions"), F.sum("_amount").alias("final_amount"),
+        F.max("_delivery").alias("settled_on"))
+
+
 def _day_number(c: Column) -> Column:
     return F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date"))
 

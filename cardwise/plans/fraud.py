@@ -9,7 +9,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwise.operators import explore, loads, metrics, model
+from cardwise.operators import explore, investigation, loads, metrics, model
 from cardwise.operators import transactions as tx
 from cardwise.plans.tables import load
 from cardwise.plans.warehouse import AS_OF, CLEAN_TRANSACTIONS_SQL
@@ -285,7 +285,7 @@ def _over_all_rows(sql: str) -> str:
 
 def full_amount_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kernel density of amount per fraud class over all transactions; next to nothing (below 1e-30) reads 0."""
-    curve = explore.density_by_class(_all_transactions(spark, data_dir), "amt", "is_fraud")
+    curve = explore.density_by_class(_all_transactions(spark, data_dir), "amt", "is_fraud", reach=14)
     return curve.withColumn("density", F.when(F.col("density") < 1e-30, 0.0).otherwise(F.col("density")))
 
 
@@ -335,3 +335,80 @@ SELECT row_id, is_fraud, CAST(dense_rank() OVER (ORDER BY is_fraud) - 1 AS DOUBL
        CAST(place AS DOUBLE) AS category_index
 FROM t JOIN c USING (category)
 """
+
+
+def compromise_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants where cards shopped unusually often in the 30 days before their first fraud."""
+    return investigation.compromise_points(load(spark, data_dir, "card_txns"))
+
+
+COMPROMISE_POINTS_SQL = """
+WITH t AS (SELECT row_id, any_value(cc_num) AS cc_num, max(merchant) AS merchant, any_value(is_fraud) AS is_fraud,
+                  any_value(trans_date_trans_time) AS ts FROM card_txns GROUP BY row_id),
+f AS (SELECT cc_num, min(ts) AS fraud FROM t WHERE is_fraud = 1 GROUP BY cc_num),
+v AS (SELECT merchant, t.cc_num, coalesce(fraud > ts AND fraud <= ts + INTERVAL 720 HOUR, false) AS exposed
+      FROM t LEFT JOIN f USING (cc_num) WHERE is_fraud = 0 AND merchant IS NOT NULL)
+SELECT merchant, count(*) AS visits, count(DISTINCT cc_num) AS cards, count(*) FILTER (WHERE exposed) AS exposed_visits,
+       count(DISTINCT cc_num) FILTER (WHERE exposed) AS exposed_cards,
+       count(*) FILTER (WHERE exposed) / count(*) / (SELECT nullif(count(*) FILTER (WHERE exposed), 0) / count(*) FROM v) AS lift
+FROM v GROUP BY merchant
+"""
+
+
+def fraud_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds connected through cards and merchants as cases; the case of each fraud is written to a table."""
+    table = CatalogTarget(spark, f"{scratch_database(spark, 'cases')}.fraud_cases")
+    table.overwrite(investigation.with_fraud_case(load(spark, data_dir, "card_txns")))
+    return investigation.case_summary(table.read())
+
+
+FRAUD_CASES_SQL = """
+WITH RECURSIVE f AS (SELECT row_id, any_value(cc_num) AS cc_num, max(merchant) AS merchant, any_value(amt) AS amt,
+                            any_value(trans_date_trans_time) AS ts FROM card_txns WHERE is_fraud = 1 GROUP BY row_id),
+link AS (SELECT DISTINCT a.cc_num AS a, b.cc_num AS b FROM f a JOIN f b ON a.cc_num = b.cc_num
+         OR (a.merchant = b.merchant AND a.ts <= b.ts + INTERVAL 24 HOUR AND b.ts <= a.ts + INTERVAL 24 HOUR)),
+reach AS (SELECT a, b FROM link UNION SELECT reach.a, link.b FROM reach JOIN link ON reach.b = link.a),
+c AS (SELECT a AS cc_num, min(row_id) AS case_id FROM reach JOIN f ON f.cc_num = reach.b GROUP BY a)
+SELECT case_id, count(*) AS transactions, count(DISTINCT cc_num) AS cards, count(DISTINCT merchant) AS merchants,
+       sum(amt) AS amount, min(ts) AS first_time, max(ts) AS last_time
+FROM f JOIN c USING (cc_num) GROUP BY case_id
+"""
+
+
+def _clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions, copies once."""
+    return loads.clean_transactions(load(spark, data_dir, "card_txns").dropDuplicates(["row_id"]), as_of=AS_OF)
+
+
+def fraud_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month by month, how far the model's features have moved away from the first 100 days."""
+    rows = _clean_once(spark, data_dir).select(loads.EVENT_TIME, *model.FEATURES)
+    return explore.feature_drift(materialize(rows, "features"), model.FEATURES, loads.EVENT_TIME)
+
+
+FRAUD_FEATURE_DRIFT_SQL = f"""
+WITH c AS (SELECT DISTINCT ON (id) * FROM ({CLEAN_TRANSACTIONS_SQL})),
+u AS (SELECT date_trunc('month', trans_date_trans_time)::DATE AS month, feature, value,
+             trans_date_trans_time < (SELECT min(trans_date_trans_time) FROM card_txns) + INTERVAL 100 DAY AS base
+      FROM (SELECT trans_date_trans_time, unnest(['amt', 'zip', 'population', 'Age']) AS feature,
+                   unnest([amt, zip, population, Age]::DOUBLE[]) AS value FROM c)),
+o AS (SELECT feature, value, count(*) OVER (PARTITION BY feature ORDER BY value) AS up_to, count(*) OVER (PARTITION BY feature) AS n
+      FROM u WHERE base AND value IS NOT NULL),
+cuts AS (SELECT feature, k, min(value) AS cut FROM o, range(1, 10) r(k) WHERE up_to * 10 >= k * n GROUP BY feature, k),
+b AS (SELECT month, u.feature, base, CASE WHEN value IS NULL THEN 10 ELSE
+             (SELECT count(*) FROM cuts WHERE cuts.feature = u.feature AND cut < value) END AS bin FROM u),
+g AS (SELECT month, feature, count(*) AS total FROM b GROUP BY month, feature),
+bt AS (SELECT feature, count(*) AS base_total FROM b WHERE base GROUP BY feature),
+m AS (SELECT month, feature, bin, count(*) AS n FROM b GROUP BY month, feature, bin),
+bb AS (SELECT feature, bin, count(*) AS n FROM b WHERE base GROUP BY feature, bin),
+s AS (SELECT g.month, g.feature, total, greatest(coalesce(m.n, 0) / total, 0.0001) AS m, greatest(coalesce(bb.n, 0) / base_total, 0.0001) AS b
+      FROM g JOIN bt USING (feature), range(11) r(k)
+      LEFT JOIN m ON m.month = g.month AND m.feature = g.feature AND m.bin = k
+      LEFT JOIN bb ON bb.feature = g.feature AND bb.bin = k)
+SELECT month, feature, total AS rows, sum((m - b) * ln(m / b)) AS psi FROM s GROUP BY month, feature, total
+"""
+
+
+def fraud_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, the fraud model trained on all earlier transactions and tested on that month."""
+    return model.monthly_backtest(_clean_once(spark, data_dir))

@@ -331,3 +331,18 @@ SELECT merchant, category, transactions,
        frauds / transactions AS fraud_rate
 FROM m
 """
+
+
+def daily_totals_restated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's totals as first reported and in the end, and when late transactions stopped changing them."""
+    return tx.daily_totals_restated(load(spark, data_dir, "card_txns"))
+
+
+DAILY_TOTALS_RESTATED_SQL = """
+WITH t AS (SELECT row_id, any_value(trans_date_trans_time) AS ts, any_value(amt) AS amt FROM card_txns GROUP BY row_id),
+s AS (SELECT CAST(ts AS DATE) AS date, amt, CAST(max(ts) OVER (ORDER BY row_id) AS DATE) AS delivery FROM t)
+SELECT date, count(*) FILTER (WHERE delivery = date) AS reported_transactions,
+       coalesce(sum(amt) FILTER (WHERE delivery = date), 0) AS reported_amount,
+       count(*) AS final_transactions, sum(amt) AS final_amount, max(delivery) AS settled_on
+FROM s GROUP BY date
+"""
