@@ -178,35 +178,29 @@ def windowed_backfill(source: DataFrame, target: LoadTarget, ts: str = EVENT_TIM
     window is empty but later rows exist it becomes ``[t, t + days]`` with t
     the first later time. Every row with a time is loaded exactly once.
 
-    Each batch costs one append and one aggregate over the rows above its
-    cursor (a scan the cursor filter prunes), which yields both the next
-    batch's cursor and, across a gap, the next start.
-    The returned rows carry the number of the batch that loaded them.
+    The windows are planned from the source's different times, which are read
+    from it once and stored in order, so that each step reads one window's
+    times alone. The returned rows carry the number of the batch that loaded them.
     """
     dtype = source.schema[ts].dataType
     col = F.col(ts)
-    start = typed_literal(_require_source(source, ts), dtype)
+    times = materialize(source.select(ts).filter(col.isNotNull()).distinct().sort(ts), "times")
+    start = typed_literal(_require_source(times, ts), dtype)
     window = (col >= start) & (col < _plus_days(start, first_days))
-    end = source.filter(window).agg(F.max(ts)).first()[0]
     ends: list[object] = []
-    while end is not None:
-        target.write(source.filter(window), "overwrite" if not ends else "append")
-        ends.append(end)
-        hwm = typed_literal(end, dtype)
-        # One pass gives both the next batch's cursor (the greatest time in
-        # the next window) and, for a gap, the first time after it.
-        following = source.filter(col > hwm).agg(
-            F.min(ts).alias("nxt"),
-            F.max(F.when(col <= _plus_days(hwm, days), col)).alias("within")).first()
-        if following["nxt"] is None:
-            break
-        if following["within"] is not None:
+    while True:
+        end = times.filter(window).agg(F.max(ts)).first()[0]
+        if end is not None:
+            target.write(source.filter(window), "append" if ends else "overwrite")
+            ends.append(end)
+            hwm = typed_literal(end, dtype)
             window = (col > hwm) & (col <= _plus_days(hwm, days))
-            end = following["within"]
-        else:
-            t = typed_literal(following["nxt"], dtype)
-            window = (col >= t) & (col <= _plus_days(t, days))
-            end = source.filter(window).agg(F.max(ts)).first()[0]
+            continue
+        following = times.filter(col > hwm).agg(F.min(ts)).first()[0]  # across a gap
+        if following is None:
+            break
+        t = typed_literal(following, dtype)
+        window = (col >= t) & (col <= _plus_days(t, days))
     batch = None
     for number, end in enumerate(ends, start=1):
         cond = col <= typed_literal(end, dtype)
