@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardwise.llm.columns import text_function
-from cardwise.llm.components import connected_components, merge_labels
+from cardwise.llm.components import merge_labels
+from cardwise.operators.links import connected_components
 from cardwise.session import materialize
 
 HASH_SEED = 42
