@@ -9,6 +9,7 @@ import pytest
 
 from cardwise.sources.files import (
     EmptyInputError,
+    SkippedFilesError,
     export_json_records,
     directory_totals,
     file_inventory,
@@ -120,3 +121,20 @@ def test_directory_totals_count_files_at_any_depth(spark, scratch):
     got = {r.directory: (r.files, r.bytes) for r in directory_totals(spark, f"{root}/").collect()}
     assert got["/"] == (3, 13) and got["/a"] == (2, 12)
     assert got["/a/b c"] == got["/a/b c/x"] == (1, 5) and got["/d"] == (1, 1)
+
+
+def test_files_that_spark_would_skip_are_refused(spark, tmp_path):
+    deep = tmp_path / "a" / "b"
+    deep.mkdir(parents=True)
+    for name in ("_SUCCESS", ".x.txt.crc", "x.txt"):
+        (deep / name).write_text("one\ntwo\n")
+    root = f"file://{tmp_path}"
+    assert read_lines(spark, root, with_path=True).count() == 2
+    assert {(r.directory, r.files) for r in directory_totals(spark, root).collect()} == {("/", 1), ("/a", 1), ("/a/b", 1)}
+    for hidden in (deep / "_draft.txt", tmp_path / ".old"):
+        hidden.write_text("three\n")
+        for read in (lambda: read_lines(spark, root, with_path=True), lambda: file_inventory(spark, root),
+                     lambda: directory_totals(spark, root)):
+            with pytest.raises(SkippedFilesError, match=hidden.name):
+                read()
+        hidden.unlink()
