@@ -8,8 +8,9 @@ words is a hit, and so is a whole item that is shorter than that.
 
 from __future__ import annotations
 
+import pickle
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from itertools import repeat
 
 import numpy as np
@@ -18,10 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cardwise.llm.columns import struct_array, text_function, with_fields
+from cardwise.llm.columns import struct_array, text_function
+from cardwise.operators.relational import running_totals, union_all
+from cardwise.session import materialize
 
 #: ASCII letters and digits and everything beyond ASCII belong to words.
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: The same words before they are lower-cased, as Spark's functions take it.
+_WORD_IN_SQL = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _TO_WORDS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in bytes(range(256)).lower())
 
 FIELDS = ["n_words", "n_hit", "items", "contaminated"]
@@ -145,19 +150,37 @@ def _cover(spans: list[tuple[int, int]], start: int, end: int) -> None:
     spans.append((start, end))
 
 
-def item_automata(items: DataFrame, window: int, words_at_once: int, text_column: str,
-                  id_column: str) -> Iterator[ItemAutomaton]:
-    """Automata over all items, each of about ``words_at_once`` words, so that none outgrows a task."""
-    some, size = [], 0
-    for name, text in items.select(F.col(id_column).cast("string"), F.col(text_column).cast("binary")).toLocalIterator():
-        words = words_of(text)
-        some.append(("" if name is None else name, words))
-        size += len(words)
-        if size >= words_at_once:
-            yield ItemAutomaton(some, window)
-            some, size = [], 0
-    if some or not size:
-        yield ItemAutomaton(some, window)
+class _Packed:
+    """A pickled object that sits in memory as bytes and is unpacked where it is received."""
+
+    def __init__(self, data: bytes):
+        self.data = data
+
+    def __reduce__(self):
+        return pickle.loads, (self.data,)
+
+
+def item_blocks(items: DataFrame, words_at_once: int) -> list[DataFrame]:
+    """The ``items`` (name, text) in blocks of at most ``words_at_once`` words and one more item."""
+    items = items.withColumn("words", F.regexp_count("text", F.lit(_WORD_IN_SQL)))
+    if (items.agg(F.sum("words")).first()[0] or 0) <= words_at_once:
+        return [items]
+    some = items.where("words > 0").distinct().withColumn("place", F.xxhash64("name", "text"))
+    placed = running_totals(materialize(some, "items"), "place", "words")
+    placed = placed.withColumn("block", F.floor(F.col("before") / words_at_once))
+    placed = materialize(placed.repartitionByRange("block"), "item-blocks")
+    return [placed.where(F.col("block") == row.block) for row in placed.select("block").distinct().collect()]
+
+
+def _automaton(items: DataFrame, window: int) -> _Packed:
+    """The automaton of one block of items, built by a task."""
+    def build(batches):
+        sequences = [(name or "", words_of(text)) for batch in batches
+                     for name, text in zip(batch["name"].to_pylist(), batch["text"].to_pylist())]
+        yield pa.RecordBatch.from_pydict({"automaton": [pickle.dumps(ItemAutomaton(sequences, window))]})
+
+    texts = items.select("name", F.col("text").cast("binary").alias("text"))
+    return _Packed(bytes(texts.coalesce(1).mapInArrow(build, "automaton binary").first().automaton))
 
 
 def mark_contamination(df: DataFrame, items: DataFrame, text_column: str = "text", item_text: str = "text",
@@ -172,28 +195,38 @@ def mark_contamination(df: DataFrame, items: DataFrame, text_column: str = "text
 
     NULL and empty texts have no words and are not contaminated; items without
     words match nothing; an item without id counts as ''. Item sets beyond
-    ``words_at_once`` words are matched in several passes over the same rows.
+    ``words_at_once`` words are matched block by block: what a block finds is
+    written to the shared folder before the next one's automaton is built.
     """
     context = df.sparkSession.sparkContext
-    hits = "__hit_spans"
-    passes = []
-    for k, automaton in enumerate(item_automata(items, window, words_at_once, item_text, item_id)):
-        shared = context.broadcast(automaton)
-        passes.append(f"{hits}{k}")
-        df = df.withColumn(passes[-1], _scanner(shared)(F.col(text_column).cast("string")))
-    spans = F.flatten(F.array(*(F.col(f"{p}.spans") for p in passes)))
-    merged = _merged(spans) if len(passes) > 1 else spans
-    n_words = F.col(f"{passes[0]}.n_words")
-    n_hit = F.aggregate(merged, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    text = F.col(text_column).cast("string")
+    items = items.select(F.col(item_id).cast("string").alias("name"), F.col(item_text).cast("string").alias("text"))
+    *earlier, last = item_blocks(items, words_at_once)
+    row, found, hits = "__text_row", "__found", "__hit_spans"
+    spans, names = F.col(f"{found}.spans"), F.col(f"{found}.items")
+    if earlier:
+        df = materialize(df.withColumn(row, F.monotonically_increasing_id()), "texts")
+        written = []
+        for block in earlier:
+            shared = context.broadcast(_automaton(block, window))
+            result = df.select(row, _scanner(shared)(text).alias(found)).where(F.size(names) > 0)
+            written.append(materialize(result.select(row, spans.alias("spans"), names.alias("items")), "hits"))
+            shared.destroy()
+        before = union_all(*written).groupBy(row).agg(F.flatten(F.collect_list("spans")).alias("__spans_before"),
+                                                      F.flatten(F.collect_list("items")).alias("__items_before"))
+        df = df.join(before, row, "left")
+        spans = _merged(F.concat(spans, F.coalesce("__spans_before", F.array())))
+        names = F.array_distinct(F.concat(names, F.coalesce("__items_before", F.array())))
+    df = df.withColumn(found, _scanner(context.broadcast(_automaton(last, window)))(text)).withColumn(hits, spans)
     df = df.withColumns({
-        "n_words": n_words, "n_hit": n_hit,
-        "items": F.array_sort(F.array_distinct(F.flatten(F.array(*(F.col(f"{p}.items") for p in passes))))),
-    } | ({hits: merged} if remove else {}))
+        "n_words": F.col(f"{found}.n_words"),
+        "n_hit": F.aggregate(hits, F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"]),
+        "items": F.array_sort(names)})
     df = df.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= coverage * F.col("n_words")))
     if remove:
         df = df.withColumn(remove, F.when(F.col("n_hit") == 0, F.col(text_column))
-                           .otherwise(_without_words(F.col(text_column).cast("string"), F.col(hits)))).drop(hits)
-    return df.drop(*passes)
+                           .otherwise(_without_words(text, F.col(hits))))
+    return df.drop(row, found, hits, "__spans_before", "__items_before")
 
 
 def _scanner(shared):
