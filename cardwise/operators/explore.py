@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardwise.functions.columns import aggregate_literals
@@ -141,29 +141,43 @@ def scatter_bins(df: DataFrame, x: str, y: str, by: str, bins: int = 50) -> Data
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` (pairwise complete), long form.
 
-    One aggregate pass computes co-moments for each unordered pair; ``r`` is
-    NULL with fewer than two pairs or a constant variable, and 1 on a valid
-    diagonal.
+    One pass groups the rows by which columns are filled, so that all pairs
+    share the same counts and means; a pair then adds up the groups that have
+    both. ``r`` is NULL with fewer than two pairs or a constant variable, and
+    1 on a valid diagonal.
     """
-    d = {c: F.col(c).cast("double") for c in cols}
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            aggs += [F.regr_count(d[a], d[b]).alias(f"n_{tag}"),
-                     F.regr_sxx(d[a], d[b]).alias(f"xx_{tag}"),
-                     F.regr_syy(d[a], d[b]).alias(f"yy_{tag}"),
-                     F.regr_sxy(d[a], d[b]).alias(f"xy_{tag}")]
-    moments = df.agg(*aggs)
-    entries = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            tag = f"{lo}_{hi}"
-            n, xx, yy, xy = (F.col(f"{p}_{tag}") for p in ("n", "xx", "yy", "xy"))
-            valid = (n >= 2) & (xx > 0) & (yy > 0)
-            r = F.lit(1.0) if i == j else xy / F.sqrt(xx * yy)
-            entries.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                    F.when(valid, r).alias("r"),
-                                    F.coalesce(n, F.lit(0)).cast("long").alias("pairs")))
-    return moments.select(F.explode(F.array(*entries)).alias("_e")).select("_e.*")
+    places = range(len(cols))
+    rows = df.select(*(F.col(c).cast("double").alias(f"v{i}") for i, c in enumerate(cols)))
+    moments = rows.groupBy(*(F.isnotnull(f"v{i}").alias(f"has{i}") for i in places)).agg(
+        F.count(F.lit(1)).alias("n"),
+        *(f(f"v{i}").alias(f"{name}{i}") for i in places for name, f in (("mean", F.avg), ("low", F.min), ("high", F.max))),
+        *(F.covar_pop(f"v{i}", f"v{j}").alias(f"cov{i}_{j}") for i in places for j in places if i <= j))
+
+    def entry(i: int, j: int) -> Column:
+        both = F.col(f"has{i}") & F.col(f"has{j}")
+        parts = {"n": F.col("n"), "x": F.col(f"mean{i}"), "y": F.col(f"mean{j}"), "xx": F.col(f"cov{i}_{i}"),
+                 "yy": F.col(f"cov{j}_{j}"), "xy": F.col(f"cov{min(i, j)}_{max(i, j)}"),
+                 "x_low": F.col(f"low{i}"), "x_high": F.col(f"high{i}"), "y_low": F.col(f"low{j}"), "y_high": F.col(f"high{j}")}
+        return F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), *(F.when(both, c).alias(name) for name, c in parts.items()))
+
+    nothing = df.sparkSession.range(1).select(F.lit(False).alias("has0"))  # every pair is listed, also without rows
+    groups = (moments.unionByName(nothing, allowMissingColumns=True)
+              .select(F.explode(F.array(*(entry(i, j) for i in places for j in places if i <= j))).alias("_e")).select("_e.*"))
+    # Means are taken from one group's mean on, which keeps the digits that they differ in.
+    pair = Window.partitionBy("i", "j")
+    dx, dy = (F.col(c) - F.min(c).over(pair) for c in ("x", "y"))
+    groups = groups.withColumns({"dx": dx, "dy": dy})
+
+    def total(product: str, a: str, b: str) -> Column:
+        n, a, b = F.col("n"), F.col(a), F.col(b)
+        return F.sum(n * (F.col(product) + a * b)) - F.sum(n * a) * F.sum(n * b) / F.sum("n")
+
+    varies = (F.min("x_low") < F.max("x_high")) & (F.min("y_low") < F.max("y_high"))
+    r = F.when(F.col("i") == F.col("j"), 1.0).otherwise(
+        total("xy", "dx", "dy") / F.sqrt(total("xx", "dx", "dx") * total("yy", "dy", "dy")))
+    found = groups.groupBy("i", "j").agg(F.when(varies, r).alias("r"), F.coalesce(F.sum("n"), F.lit(0)).alias("pairs"))
+    names = F.array(*map(F.lit, cols))
+    sides = F.when(F.col("i") == F.col("j"), F.array(F.struct("i", "j"))).otherwise(
+        F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    return found.select(F.explode(sides).alias("_s"), "r", "pairs").select(
+        names[F.col("_s.i")].alias("col_a"), names[F.col("_s.j")].alias("col_b"), "r", "pairs")

@@ -190,13 +190,21 @@ def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column],
 
     Copies of a row share its key. ``order`` must identify a row (end it with
     a unique key). When ``order`` starts with the numeric column ``value``
-    descending, ``keys`` names the columns it sorts by; then rows beyond the
-    cut-off value are left out before one task ranks what remains.
+    descending, ``keys`` names the columns it sorts by. Rows beyond a cut-off
+    value, found by counting, are then left out before copies are removed, so
+    only the few rows above it are shuffled. If copies crowd out other keys
+    there, the cut-off moves down.
     """
-    cut = order_cut(df.select(*keys).distinct(), value, k, descending=True) if value and keys else None
-    w = Window.orderBy(*order)
-    ranked = (df if cut is None else df.filter(cut)).withColumn("rank", F.dense_rank().over(w)).filter(F.col("rank") <= k)
-    return ranked.dropDuplicates(["rank"]).withColumn("rank", F.col("rank").cast("int"))
+    if not (value and keys):
+        ranked = df.withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("rank") <= k)
+        return ranked.dropDuplicates(["rank"]).withColumn("rank", F.col("rank").cast("int"))
+    rows, top = 2 * k, df
+    while (cut := order_cut(df, value, rows, descending=True)) is not None:
+        top = df.filter(cut)
+        if top.select(*keys).distinct().limit(k).count() == k:
+            break
+        rows, top = 8 * rows, df
+    return top_k(top.dropDuplicates(list(keys)), k, order)
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
@@ -212,34 +220,25 @@ def union_distinct(*dfs: DataFrame) -> DataFrame:
     return union_all(*dfs).distinct()
 
 
-def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool = True,
-                     max_blocks_per_key: int = 1024, min_width: int = 65536) -> DataFrame:
+def ordered_position(df: DataFrame, key: str, id_col: str, key_descending: bool = True) -> DataFrame:
     """Add ``position``: 1-based place in the order (``key``, then ``id_col``).
 
     ``key`` sorts descending (or ascending) with NULL last; ``id_col`` breaks
     ties ascending and must be unique. A global row number would put every
-    row in one task. Here rows are cut into blocks of (key, id range): each
-    block numbers its own rows in parallel, the block sizes (at most
-    ``max_blocks_per_key`` rows per key value) are summed in order to give
-    each block its offset, and the two are added.
+    row in one task. Here one shuffle cuts the rows into ranges of about equal
+    size, wherever keys and ids crowd, and each range numbers its own rows. They
+    are written to the shared folder; a range's place is the sum of those before.
     """
-    bounds = aggregate_literals(df, lo=F.min(id_col), hi=F.max(id_col))
-    lo, hi = bounds["lo"], bounds["hi"]
-    width = F.greatest(F.lit(min_width), F.ceil((hi - lo + 1) / F.lit(max_blocks_per_key)))
-    blocked = df.withColumn("_blk", F.floor((F.col(id_col) - lo) / width))
-    key_order = F.desc_nulls_last(key) if key_descending else F.asc_nulls_last(key)
-    within = Window.partitionBy(key, "_blk").orderBy(id_col)
-    blocked = blocked.withColumn("_in", F.row_number().over(within))
-    sizes = blocked.groupBy(key, "_blk").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(key_order, F.asc("_blk")).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(F.col(key).alias("_okey"), F.col("_blk").alias("_oblk"),
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    # One offset row per (key value, block): small in practice but not bounded
-    # by construction, so adaptive execution picks the join from its size.
-    joined = blocked.join(offsets,
-                          F.col(key).eqNullSafe(F.col("_okey")) & (F.col("_blk") == F.col("_oblk")))
-    return joined.select(*[F.col(f"`{c}`") for c in df.columns],
-                         (F.col("_off") + F.col("_in")).cast("long").alias("position"))
+    order = [F.desc_nulls_last(key) if key_descending else F.asc_nulls_last(key), F.asc(id_col)]
+    # The upper bits of this id are the range, the lower 33 count its rows from 0.
+    numbered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_at", F.monotonically_increasing_id())
+    numbered = materialize(numbered, "ordered").withColumn("_range", F.shiftright("_at", 33))
+    sizes = numbered.groupBy(F.col("_range").alias("_of")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_of", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    joined = numbered.join(F.broadcast(offsets), F.col("_range") == F.col("_of"))  # a row per shuffle partition
+    within = F.col("_at").bitwiseAND(F.lit(2 ** 33 - 1))
+    return joined.select(*[F.col(f"`{c}`") for c in df.columns], (F.col("_off") + within + 1).alias("position"))
 
 
 def running_totals(df: DataFrame, value: str, total: str, by: Sequence[str] = (), name: str = "before",

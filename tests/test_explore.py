@@ -80,6 +80,8 @@ def test_correlation_matrix_matches_numpy_and_handles_constants(spark):
                 x, y = np.array(pairs, dtype=float).T
                 assert math.isclose(r, np.corrcoef(x, y)[0, 1], rel_tol=1e-9)
                 assert got[(b, a)][0] == r
+    empty = explore.correlation_matrix(spark.createDataFrame([], SCHEMA), cols).collect()
+    assert len(empty) == 25 and {(r.r, r.pairs) for r in empty} == {(None, 0)}
 
 
 def test_per_class_statistics_take_any_number_of_classes(spark):

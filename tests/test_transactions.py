@@ -133,11 +133,20 @@ def test_top_k_distinct_counts_copies_once(spark):
 def test_ordered_position_matches_sort(spark):
     rnd = random.Random(5)
     rows = [(i, rnd.choice([None, 1990, 1995, 2001, 2001, 2010])) for i in range(200)]
-    df = spark.createDataFrame(rows, "row_index long, founded int")
-    got = {r["row_index"]: r["position"] for r in
-           rel.ordered_position(df, "founded", "row_index", max_blocks_per_key=4, min_width=8).collect()}
-    order = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))
-    assert got == {r[0]: i + 1 for i, r in enumerate(order)}
+    rows += [(-2 ** 62, 2001), (2 ** 62, 2001), (2 ** 61, None)]  # ids far from all others
+    df = spark.createDataFrame(rows, "row_index long, founded int").repartition(5)
+    for descending, sign in ((True, -1), (False, 1)):
+        placed = rel.ordered_position(df, "founded", "row_index", key_descending=descending)
+        order = sorted(rows, key=lambda r: (r[1] is None, sign * (r[1] or 0), r[0]))
+        assert {r["row_index"]: r["position"] for r in placed.collect()} == {r[0]: i + 1 for i, r in enumerate(order)}
+    assert rel.ordered_position(df.limit(0), "founded", "row_index").count() == 0
+
+
+def test_top_k_distinct_finds_what_copies_crowd_out(spark):
+    rows = [(1, 9.0)] * 400 + [(i, float(i % 7)) for i in range(2, 60)]
+    df = spark.createDataFrame(rows, "row_id long, amt double").repartition(4)
+    top = rel.top_k_distinct(df, 4, [F.desc_nulls_last("amt"), F.asc("row_id")], value="amt", keys=["amt", "row_id"])
+    assert sorted((r["rank"], r["row_id"]) for r in top.collect()) == [(1, 1), (2, 6), (3, 13), (4, 20)]
 
 
 def test_duplicate_transactions_counts_copies_and_variants(spark):
