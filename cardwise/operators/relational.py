@@ -195,16 +195,16 @@ def top_k_distinct(df: DataFrame, k: int, order: Sequence[Column],
     only the few rows above it are shuffled. If copies crowd out other keys
     there, the cut-off moves down.
     """
-    if not (value and keys):
-        ranked = df.withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("rank") <= k)
-        return ranked.dropDuplicates(["rank"]).withColumn("rank", F.col("rank").cast("int"))
-    rows, top = 2 * k, df
-    while (cut := order_cut(df, value, rows, descending=True)) is not None:
-        top = df.filter(cut)
-        if top.select(*keys).distinct().limit(k).count() == k:
-            break
-        rows, top = 8 * rows, df
-    return top_k(top.dropDuplicates(list(keys)), k, order)
+    if value and keys:
+        rows, top = 2 * k, df
+        while (cut := order_cut(df, value, rows, descending=True)) is not None:
+            top = df.filter(cut)
+            if top.select(*keys).distinct().limit(k).count() == k:
+                break
+            rows, top = 8 * rows, df
+        df = top.dropDuplicates(list(keys))
+    ranked = df.withColumn("rank", F.dense_rank().over(Window.orderBy(*order))).filter(F.col("rank") <= k)
+    return ranked.dropDuplicates(["rank"]).withColumn("rank", F.col("rank").cast("int"))
 
 
 def union_all(*dfs: DataFrame) -> DataFrame:
