@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardwise.operators import loads
-from cardwise.session import scratch_database
+from cardwise.session import materialize, scratch_database
 from cardwise.sources.files import EmptyInputError
 from cardwise.sources.targets import CatalogTarget, PathTarget
 
@@ -262,3 +262,27 @@ def test_gap_repair_of_a_missing_table_loads_all(spark):
     source = spark.createDataFrame([(1,), (1,)], "row_id long")
     assert loads.repair_gaps(source.limit(0), target, "row_id").written == 0 and not target.exists()
     assert loads.repair_gaps(source, target, "row_id").written == 2
+
+
+@pytest.mark.parametrize("at_most", [10, 1])
+def test_gap_repair_sends_few_missing_keys_to_the_rows(spark, monkeypatch, at_most):
+    """Whole rows are shuffled only when very many keys are missing, whatever Spark would broadcast."""
+    plans = {}
+
+    def stored(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return materialize(df, purpose)
+
+    monkeypatch.setattr(loads, "materialize", stored)
+    monkeypatch.setattr(loads, "BROADCAST_KEYS", at_most)
+    target = CatalogTarget(spark, f"{scratch_database(spark, 'gaps')}.t")
+    source = spark.createDataFrame([(n // 2, str(n)) for n in range(20)] + [(None, "n")], "row_id long, v string")
+    target.overwrite(source.filter("row_id > 1"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert loads.repair_gaps(source, target, "row_id").written == 5
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert ("BroadcastHashJoin" in plans["missing-rows"]) == (at_most == 10)
+    assert sorted(map(tuple, target.read().collect()), key=repr) == sorted(map(tuple, source.collect()), key=repr)
