@@ -195,7 +195,9 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     equi-join on (key, bucket) with the range as a residual condition. A
     key's versions are therefore only compared with the rows of the same
     bucket, and a hot key is spread over as many buckets as its time span;
-    the next-stamp lookup is bucketed the same way.
+    the next-stamp lookup is bucketed the same way. A version has a copy in
+    each bucket of its range, which Spark's estimate of their size leaves out,
+    so both sides are sorted and merged and no task holds all versions.
     """
     dist = versions.distinct()
     # Each stamp's successor: within its (key, bucket) by a window, else the
@@ -228,7 +230,7 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     t = txns.select(*keep).withColumn("_b", F.floor(_day_number(F.col(ts)) / bucket_days))
     cond = ((t[key] == v["_vk"]) & (t["_b"] == v["_vb"]) & (v["version_time"] <= t[ts])
             & (v["_valid_to"].isNull() | (t[ts] < v["_valid_to"])))
-    joined = t.join(v, cond, "left")
+    joined = t.join(v.hint("merge"), cond, "left")
     return joined.select(*keep, "version_time", *[out for _, out in carry])
 
 
