@@ -67,6 +67,12 @@ def test_as_of_join_is_an_equi_join_on_card_and_bucket(spark, data_dir):
     assert "SinglePartition" not in plan
 
 
+def test_as_of_join_sends_no_versions_to_every_task(spark, data_dir):
+    """However small the version table is, its copies per bucket may not be."""
+    plan = _plan(transactions.txn_cardholder_asof(spark, data_dir))
+    assert not re.search(r"BroadcastHashJoin .*LeftOuter", plan) and re.search(r"SortMergeJoin .*LeftOuter", plan)
+
+
 @pytest.mark.parametrize("query", [
     transactions.daily_category_fraud_rate, transactions.late_arrivals, transactions.card_velocity,
     text.word_count_job, text.csv_sum_by_category, text.merge_partial_sums,
