@@ -97,16 +97,17 @@ def classifier_pipeline(features: Sequence[str] = FEATURES, max_iter: int = 10,
     penalty, standardized features, threshold 0.5.
 
     ``categories`` are whole numbers from 0 of which each gets a coefficient
-    of its own; ``weight`` names a column of row weights.
+    of its own; ``weight`` names a column of row weights. Without any feature
+    or category, the rows bring their assembled column ``features``.
     """
     encoded = [f"{c}_is" for c in categories]
     encoder = [OneHotEncoder(inputCols=list(categories), outputCols=encoded, handleInvalid="keep")] if encoded else []
-    assembler = VectorAssembler(inputCols=[*features, *encoded], outputCol="features",
-                                handleInvalid="error")
+    inputs = [*features, *encoded]
+    assembler = [VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="error")] if inputs else []
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
                             regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                             standardization=True, threshold=0.5, family="binomial")
-    return Pipeline(stages=[*encoder, assembler, lr.setWeightCol(weight) if weight else lr])
+    return Pipeline(stages=[*encoder, *assembler, lr.setWeightCol(weight) if weight else lr])
 
 
 def train_classifier(train: DataFrame, features: Sequence[str] = FEATURES,
@@ -117,12 +118,16 @@ def train_classifier(train: DataFrame, features: Sequence[str] = FEATURES,
     return classifier_pipeline(features, max_iter, categories, weight).fit(data)
 
 
-def equal_class_weights(df: DataFrame, label: str = LABEL, out: str = "weight") -> DataFrame:
-    """Row weights under which labels 0 and 1 weigh the same in total, and all rows as much as before."""
-    counts = df.agg(F.count_if(F.col(label) == 1).alias("ones"), F.count_if(F.col(label) == 0).alias("zeros")).first()
-    half = (counts.ones + counts.zeros) / 2
+def equal_class_weights(df: DataFrame, label: str = LABEL, out: str = "weight",
+                        counts: tuple[int, int] | None = None) -> DataFrame:
+    """Row weights under which labels 0 and 1 weigh the same in total, and all rows as much as before.
+
+    ``counts`` are the rows labelled 0 and 1; unless they are given, ``df`` is read to count them.
+    """
+    zeros, ones = counts or df.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
+    half = (ones + zeros) / 2
     share = lambda n: F.lit(half / max(n, 1))
-    return df.withColumn(out, F.when(F.col(label) == 1, share(counts.ones)).otherwise(share(counts.zeros)))
+    return df.withColumn(out, F.when(F.col(label) == 1, share(ones)).otherwise(share(zeros)))
 
 
 def coefficients(spark: SparkSession, model: PipelineModel,
@@ -239,30 +244,34 @@ def monthly_backtest(df: DataFrame, features: Sequence[str] = FEATURES, label: s
     and these figures are NULL. Rows with a NULL feature, label or time are left out.
 
     The rows are stored by month, so a fit or a score reads no month it doesn't
-    need. ``parallelism`` fits run at a time.
+    need. Their features are assembled once, before that, and not again in each
+    of the passes of all fits. ``parallelism`` fits run at a time.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "months")
     number = F.year(ts) * 12 + F.month(ts) - 1
     rows = drop_incomplete(df, [*features, label, ts]).select(label, *features, number.alias("_month"))
     # Months are brought together for few files, but large ones stay spread.
-    rows.hint("rebalance", "_month").write.partitionBy("_month").parquet(path)
+    rows = assemble_features(rows.hint("rebalance", "_month"), features).select(label, "features", "_month")
+    rows.write.partitionBy("_month").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    found = (stored.groupBy("_month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds"))
+    found = (stored.groupBy("_month").agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(label) == 1).alias("frauds"),
+                                          F.count_if(F.col(label) == 0).alias("others"))
              .orderBy("_month").collect())  # a row per calendar month
-    months, models = [], []
-    train_rows = train_frauds = 0
+    months, models = [], {}  # of each month with a model, its training rows labelled 0 and 1
+    train_rows = train_frauds = train_others = 0
     for month in found:
         if months or train_rows:
             months.append((dt.date(month["_month"] // 12, month["_month"] % 12 + 1, 1), month["_month"],
                            train_rows, train_frauds, month["rows"], month["frauds"]))
             if 0 < train_frauds < train_rows:
-                models.append(month["_month"])
+                models[month["_month"]] = train_others, train_frauds
         train_rows, train_frauds = train_rows + month["rows"], train_frauds + month["frauds"]
+        train_others += month["others"]
 
     def score(month: int) -> DataFrame:
-        train = equal_class_weights(stored.filter(F.col("_month") < month), label)
-        fitted = train_classifier(train, features, label, max_iter, weight="weight")
+        train = equal_class_weights(stored.filter(F.col("_month") < month), label, counts=models[month])
+        fitted = train_classifier(train, (), label, max_iter, weight="weight")
         return fraud_probability(fitted, stored.filter(F.col("_month") == month)).select(
             "_month", label, "prediction", "probability")
 

@@ -376,8 +376,11 @@ FROM f JOIN c USING (cc_num) GROUP BY case_id
 
 
 def _clean_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned transactions, copies once."""
-    return loads.clean_transactions(load(spark, data_dir, "card_txns").dropDuplicates(["row_id"]), as_of=AS_OF)
+    """Cleaned transactions, copies once.
+
+    Cleaning comes first: it turns texts into numbers, which Spark groups without sorting.
+    """
+    return loads.clean_transactions(load(spark, data_dir, "card_txns"), as_of=AS_OF).dropDuplicates(["id"])
 
 
 def fraud_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

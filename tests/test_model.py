@@ -95,6 +95,13 @@ def test_classes_of_equal_weight(spark):
     assert model.equal_class_weights(df.filter("is_fraud = 0")).count() == 9
 
 
+def test_known_class_counts_need_no_pass_over_the_rows(spark):
+    df = spark.createDataFrame([(1,)] * 3 + [(0,)] * 9, "is_fraud int")
+    assert sorted(model.equal_class_weights(df, counts=(9, 3)).collect()) == sorted(model.equal_class_weights(df).collect())
+    unreadable = df.select(F.raise_error(F.lit("read")).cast("int").alias("is_fraud"))
+    assert model.equal_class_weights(unreadable, counts=(9, 3)).columns == ["is_fraud", "weight"]
+
+
 def test_weighted_classifier_with_categories(spark):
     # Frauds happen at hour 3 only; they are rare, so that only weights make them likelier than not.
     rows = [(i, float(i % 7), 3 if i % 20 < 2 else i % 24, int(i % 20 == 0)) for i in range(2000)]

@@ -7,7 +7,8 @@ import re
 
 import pytest
 
-from cardwise.plans import customers, organizations, staff, text, transactions
+from cardwise.operators import loads, model
+from cardwise.plans import customers, fraud, organizations, staff, text, transactions
 from tests.helpers import plan_text
 
 
@@ -67,6 +68,12 @@ def test_as_of_join_is_an_equi_join_on_card_and_bucket(spark, data_dir):
     assert "SinglePartition" not in plan
 
 
+def test_copies_for_the_backtest_are_removed_without_sorting(spark, data_dir):
+    rows = fraud._clean_once(spark, data_dir).select(loads.EVENT_TIME, model.LABEL, *model.FEATURES)
+    plan = _plan(rows)
+    assert "HashAggregate" in plan and "Sort" not in plan
+
+
 def test_as_of_join_sends_no_versions_to_every_task(spark, data_dir):
     """However small the version table is, its copies per bucket may not be."""
     plan = _plan(transactions.txn_cardholder_asof(spark, data_dir))
