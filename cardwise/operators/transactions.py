@@ -196,8 +196,9 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     key's versions are therefore only compared with the rows of the same
     bucket, and a hot key is spread over as many buckets as its time span;
     the next-stamp lookup is bucketed the same way. A version has a copy in
-    each bucket of its range, which Spark's estimate of their size leaves out,
-    so both sides are sorted and merged and no task holds all versions.
+    each bucket of its range, which Spark's estimate of their size leaves out.
+    Compressed files make the versions themselves look small as well. So every
+    join here sorts and merges both sides, and no task holds all versions.
     """
     dist = versions.distinct()
     # Each stamp's successor: within its (key, bucket) by a window, else the
@@ -211,9 +212,9 @@ def asof_attach(txns: DataFrame, versions: DataFrame, key: str, ts: str, stamp:
     firsts = stamps.groupBy(key, "_sb").agg(F.min(stamp).alias("_first"))
     firsts = firsts.select(key, "_sb", F.lead("_first").over(
         Window.partitionBy(key).orderBy("_sb")).alias("_next_bucket"))
-    nxt = (stamps.join(firsts, [key, "_sb"])
+    nxt = (stamps.join(firsts.hint("merge"), [key, "_sb"])
            .select(key, stamp, F.coalesce("_next_in", "_next_bucket").alias("_valid_to")))
-    ranged = dist.join(nxt, [key, stamp])
+    ranged = dist.join(nxt.hint("merge"), [key, stamp])
 
     span = aggregate_literals(txns, lo=F.min(ts), hi=F.max(ts))
     lo_b = F.floor(_day_number(span["lo"]) / bucket_days)

@@ -80,6 +80,12 @@ def test_as_of_join_sends_no_versions_to_every_task(spark, data_dir):
     assert not re.search(r"BroadcastHashJoin .*LeftOuter", plan) and re.search(r"SortMergeJoin .*LeftOuter", plan)
 
 
+def test_as_of_join_finds_next_versions_without_sending_them_to_every_task(spark, data_dir):
+    """The times at which versions end are as many as the versions."""
+    plan = _plan(transactions.txn_cardholder_asof(spark, data_dir))
+    assert "Broadcast" not in plan and re.search(r"SortMergeJoin .*Inner", plan)
+
+
 @pytest.mark.parametrize("query", [
     transactions.daily_category_fraud_rate, transactions.late_arrivals, transactions.card_velocity,
     text.word_count_job, text.csv_sum_by_category, text.merge_partial_sums,
