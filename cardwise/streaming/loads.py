@@ -30,7 +30,13 @@ def _source(spark: SparkSession, landing: str, schema: StructType, fmt: str,
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
+    """Keep state in RocksDB, without a running count of its rows.
+
+    For that count the store looks up every key once more as it writes or
+    removes it. Without it, a query's progress gives 0 as ``numRowsTotal``.
+    """
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def _append(rows: DataFrame, sink: str, checkpoint: str) -> None:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from cardwise.streaming import (
     latest_totals,
@@ -76,6 +78,52 @@ def test_hourly_totals_count_late_rows_and_copies_once(spark, scratch):
     }
 
 
+@pytest.fixture()
+def lookups(monkeypatch):
+    """A function that gives, per stateful operator, how often the streams run so far have looked up a key."""
+    started, start = [], DataStreamWriter.start
+
+    def kept(self, *args):
+        started.append(start(self, *args))
+        return started[-1]
+
+    def found():
+        counts = {}
+        for state in (s for query in started for p in query.recentProgress for s in p["stateOperators"]):
+            name = state["operatorName"]
+            counts[name] = counts.get(name, 0) + state["customMetrics"]["rocksdbGetCount"]
+        return counts
+
+    monkeypatch.setattr(DataStreamWriter, "start", kept)
+    return found
+
+
+def test_streams_look_up_each_row_once(spark, scratch, lookups):
+    landing = f"{scratch}/landing"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _land(spark, landing, "f1", [_row(i, i) for i in range(50)] + [_row(3, 3), _row(60, 5, None)])
+    stream_dedup(spark, f"{landing}/f*", schema, f"{scratch}/sink", f"{scratch}/ckpt")
+    assert spark.read.parquet(f"{scratch}/sink").count() == 51
+    assert lookups() == {"dedupe": 51}  # the row without a number needs none
+    stream_hourly_totals(spark, f"{landing}/f*", schema, f"{scratch}/log", f"{scratch}/log-ckpt")
+    assert [r.transactions for r in latest_totals(spark, f"{scratch}/log").collect()] == [51]
+    assert lookups() == {"dedupe": 51, "dedupeWithinWatermark": 52, "stateStoreSave": 1}
+
+
+def test_streams_resume_from_state_whose_rows_were_counted(spark, scratch, monkeypatch):
+    landing, sink, ckpt = f"{scratch}/landing", f"{scratch}/sink", f"{scratch}/ckpt"
+    schema = spark.createDataFrame([], SCHEMA).schema
+    _land(spark, landing, "f1", [_row(1, 0), _row(2, 5)])
+    with monkeypatch.context() as before:
+        before.setattr(loads, "_use_rocksdb", lambda spark: spark.conf.set(
+            "spark.sql.streaming.stateStore.providerClass", loads.ROCKSDB))
+        spark.conf.unset("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows")
+        stream_dedup(spark, f"{landing}/f*", schema, sink, ckpt)
+    _land(spark, landing, "f2", [_row(2, 5), _row(3, 9), _row(1, 0)])
+    stream_dedup(spark, f"{landing}/f*", schema, sink, ckpt)
+    assert sorted(r.row_id for r in spark.read.parquet(sink).collect()) == [1, 2, 3]
+
+
 def test_scores_and_alerts_across_restarts(spark, scratch):
     landing, scores, alerts, ckpt = (f"{scratch}/{name}" for name in ("landing", "scores", "alerts", "ckpt"))
     schema = spark.createDataFrame([], SCHEMA).schema
